@@ -121,27 +121,32 @@ def _fresh_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf
 
 
-def new_key_rows(ring: DataFrame, names: DataFrame) -> DataFrame:
-    """New enabled KEK rows, one per distinct ``key_name`` of ``names``.
+def next_versions(ring: DataFrame, names: DataFrame) -> DataFrame:
+    """``key_name, key_version`` of the next version of each requested name.
 
-    Versions continue from each name's highest version (1 for a new name),
-    ids from the ring's highest id in ascending name order. Key material is
-    32 characters drawn from the operating system's CSPRNG on executors.
-    The result is random: write it once and read it back.
+    Versions continue from each name's highest version (1 for a new name).
     """
     wanted = names.select("key_name").where(F.col("key_name").isNotNull()).distinct()
     top = ring.groupBy("key_name").agg(F.max("key_version").alias("top_version"))
+    return wanted.join(top, "key_name", "left").select(
+        "key_name",
+        (F.coalesce(F.col("top_version"), F.lit(0)) + 1).cast("int").alias("key_version"),
+    )
+
+
+def new_key_rows(ring: DataFrame, versions: DataFrame) -> DataFrame:
+    """New enabled KEK rows for the given ``key_name, key_version`` pairs.
+
+    ids continue from the ring's highest id in ascending name order. Key
+    material is 32 characters from the operating system's CSPRNG, drawn on
+    executors. The result is random: write it once and read it back.
+    """
     max_id = ring.select(F.coalesce(F.max("id"), F.lit(0)).alias("m")).scalar()
     # The set of key names is small and bounded (a row per key name), so a
     # single ordered window over it is fine.
     order = Window.orderBy("key_name")
-    rows = (
-        wanted.join(top, "key_name", "left")
-        .select(
-            "key_name",
-            (F.coalesce(F.col("top_version"), F.lit(0)) + 1).cast("int").alias("key_version"),
-        )
-        .withColumn("id", (max_id + F.row_number().over(order)).cast("long"))
+    rows = versions.select("key_name", F.col("key_version").cast("int")).withColumn(
+        "id", (max_id + F.row_number().over(order)).cast("long")
     )
     with_keys = rows.mapInPandas(
         _fresh_keys, "key_name string, key_version int, id long, key string"
@@ -163,7 +168,7 @@ def new_key_rows(ring: DataFrame, names: DataFrame) -> DataFrame:
 
 def keyring_append(ring: DataFrame, names: DataFrame) -> DataFrame:
     """The ring plus one new enabled version for each requested name."""
-    return ring.select(*RING_COLUMNS).unionByName(new_key_rows(ring, names))
+    return ring.select(*RING_COLUMNS).unionByName(new_key_rows(ring, next_versions(ring, names)))
 
 
 def keyring_bootstrap_rows(ring: DataFrame, needed: DataFrame) -> DataFrame:
@@ -171,7 +176,7 @@ def keyring_bootstrap_rows(ring: DataFrame, needed: DataFrame) -> DataFrame:
     missing = needed.select("key_name").where(F.col("key_name").isNotNull()).distinct().join(
         ring.select("key_name").distinct(), "key_name", "left_anti"
     )
-    return new_key_rows(ring, missing)
+    return new_key_rows(ring, next_versions(ring, missing))
 
 
 def keyring_disable(ring: DataFrame) -> DataFrame:
