@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sealroll.functions.crypto import key_usable, unwrap, wrap
+from sealroll.functions.crypto import deterministic_iv_pads, key_usable, unwrap, wrap
 from sealroll.operators.keyring import RING_COLUMNS, active_kek_rows
 from sealroll.sources.storage import SnapshotTable
 
@@ -129,16 +129,21 @@ class KeyVault:
         """Unwrapped ``scope, key_name, key_version, dek, iv, aad`` (lazy)."""
         return unwrap_keys(self.wrapped.read(), self.ring.read(), strict=strict)
 
-    def scope_key(self, scope: str) -> Column:
+    def scope_key(self, scope: str, with_iv_pads: bool = False) -> Column:
         """Struct ``(dek, iv, aad)`` of one scope, as a scalar subquery.
 
         The key never appears as a literal in a plan. NULL when the scope
         has no stored key; call :meth:`require_scope` before writing.
+        ``with_iv_pads`` adds the HMAC blocks of the deterministic-IV key,
+        computed once inside the subquery.
         """
+        fields = [F.col("dek"), F.col("iv"), F.col("aad")]
+        if with_iv_pads:
+            fields.append(deterministic_iv_pads(F.col("dek")).alias("iv_pads"))
         return (
             self.keys()
             .where(F.col("scope") == F.lit(scope))
-            .select(F.struct("dek", "iv", "aad").alias("k"))
+            .select(F.struct(*fields).alias("k"))
             .scalar()
         )
 
