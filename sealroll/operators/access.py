@@ -74,7 +74,7 @@ def join_owners(df: DataFrame, owners: DataFrame, on: str = "employee_id") -> Da
     return df.join(owners.select(on, *OWNER_COLUMNS), on, "left")
 
 
-def _release_keys(rows: DataFrame, granted_scope: Column, keys: DataFrame,
+def release_keys(rows: DataFrame, granted_scope: Column, keys: DataFrame,
                   cols: Iterable[str], on_error: str) -> DataFrame:
     """Join keys on a scope that the ownership match released, then decrypt."""
     k = broadcast_if_bounded(key_table(keys))
@@ -101,7 +101,7 @@ def secure_view(enc: DataFrame, owners: DataFrame, keys: DataFrame, principal: s
     base = [c for c in enc.columns if c != SCOPE_COLUMN]
     rows = enc.join(owned, on, "inner")
     granted = F.when(owned_by("manager_email", principal), F.col(SCOPE_COLUMN))
-    out = _release_keys(rows, granted, keys, cols, on_error)
+    out = release_keys(rows, granted, keys, cols, on_error)
     return out.select(*base, *OWNER_COLUMNS)
 
 
@@ -149,7 +149,7 @@ def apply_policy(stored: DataFrame, keys: DataFrame, principal: str | None = Non
         raise ValueError("table has no recorded row filter")
     rows = stored.where(owned_by(owner_col, principal))
     granted = F.when(owned_by(owner_col, principal), F.col(SCOPE_COLUMN))
-    return _release_keys(rows, granted, keys, masked, "keep").drop(SCOPE_COLUMN)
+    return release_keys(rows, granted, keys, masked, "keep").drop(SCOPE_COLUMN)
 
 
 def protected_read(spark: SparkSession, path: str, keys: DataFrame,
@@ -169,7 +169,7 @@ def read_as_every_owner(stored: DataFrame, keys: DataFrame) -> DataFrame:
     owner_col, masked = table_policy(stored)
     rows = stored.where(F.col(owner_col).isNotNull())
     granted = F.when(F.col(owner_col).isNotNull(), F.col(SCOPE_COLUMN))
-    return _release_keys(rows, granted, keys, masked, "keep").drop(SCOPE_COLUMN)
+    return release_keys(rows, granted, keys, masked, "keep").drop(SCOPE_COLUMN)
 
 
 def masked_read(stored: DataFrame, keys: DataFrame) -> DataFrame:
