@@ -313,3 +313,91 @@ def approx_owner_salary_quantiles(spark: SparkSession, data_dir: str, scope: str
         F.percentile_approx("salary", [0.5, 0.9], QUANTILE_ACCURACY).alias("_q"),
     )
     return q.select("manager_email", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+# --- SQL surface and leak probes --------------------------------------------
+
+def sql_crypto_functions(spark: SparkSession, data_dir: str, principal: str = DEFAULT_READER,
+                         scope: str = DEFAULT_SCOPE) -> DataFrame:
+    """Plain SQL over persistent functions, through a persistent view.
+
+    Registers the functions in a per-run database, creates persistent
+    tables over the roster and owner map and a persistent view calling the
+    functions, and returns the view.
+    """
+    from sealroll.functions.sql import register_sql_functions
+
+    dep = Deployment(spark, data_dir, "sql_crypto_functions")
+    dep.vault.require_scope(scope)
+    db = "sealroll_" + dep.run_dir.rsplit("/", 1)[-1].replace("-", "_").lower()
+    register_sql_functions(spark, db, dep.vault, scope, principal, location=dep.path("catalog"))
+    for name in ("staff", "reporting_lines"):
+        spark.sql(f"CREATE TABLE `{db}`.{name} USING parquet LOCATION '{data_dir}/{name}.parquet'")
+    spark.sql(f"""
+CREATE VIEW `{db}`.payroll_round_trip AS
+SELECT s.employee_id, r.manager_email,
+       `{db}`.decrypt(`{db}`.encrypt(CAST(s.salary AS STRING))) AS round_trip,
+       `{db}`.owner_filter(r.manager_email) AS visible
+FROM `{db}`.staff s LEFT JOIN `{db}`.reporting_lines r ON s.employee_id = r.employee_id
+""")
+    return spark.table(f"`{db}`.payroll_round_trip")
+
+
+SQL_CRYPTO_FUNCTIONS_SQL = f"""
+SELECT s.employee_id, r.manager_email, CAST(s.salary AS VARCHAR) AS round_trip,
+       COALESCE(r.manager_email = '{_q(DEFAULT_READER)}', false) AS visible
+FROM staff s LEFT JOIN reporting_lines r ON s.employee_id = r.employee_id
+"""
+
+
+def secure_view_leak_resistance(spark: SparkSession, data_dir: str, principal: str = DEFAULT_READER,
+                                scope: str = DEFAULT_SCOPE) -> DataFrame:
+    """Probe the view and the policy for leaks of rows the reader does not own.
+
+    For a hidden row (an employee the reader does not own), each probe
+    runs a query whose predicate would raise an error quoting the
+    decrypted salary if decryption ever ran on that row before the
+    ownership check. A probe passes when it returns no hidden row and
+    raises nothing that contains the hidden value; the plans are also
+    checked to carry no key material.
+    """
+    dep = Deployment(spark, data_dir, "secure_view_leak_resistance")
+    keys = dep.vault.keys()
+    owners = dep.table("reporting_lines")
+    staff = dep.table("staff")
+    mine = owners.where(F.col("manager_email") == F.lit(principal)).select("employee_id")
+    hidden_row = (
+        staff.where(F.col("salary").isNotNull())
+        .join(mine, "employee_id", "left_anti")
+        .join(owners.select("employee_id").distinct(), "employee_id")
+        .agg(F.min_by(F.struct("employee_id", "salary"), F.col("employee_id")).alias("h"))
+        .first()["h"]
+    )
+    dek_text = dep.table("dek_material").where(F.col("scope") == F.lit(scope)).first()["dek"]
+    enc = dep.encrypted_staff(scope)
+    stored = dep.policy_table(scope)
+    readers = {
+        "view": lambda: view_rows(enc, owners, keys, principal),
+        "policy": lambda: apply_policy(stored, keys, principal),
+    }
+    probes = []
+    for label, read in readers.items():
+        rows = read()
+        attack = rows.where(
+            (F.col("employee_id") == F.lit(hidden_row.employee_id))
+            & F.col("salary").cast("date").isNotNull()
+        )
+        secret = str(hidden_row.salary)
+        error, leaked, returned = False, False, 0
+        try:
+            got = attack.collect()
+            returned = len(got)
+            leaked = any(secret == str(r["salary"]) for r in got)
+        except Exception as exc:
+            error = True
+            leaked = secret in str(exc)
+        plan = rows._jdf.queryExecution().toString()
+        probes.append((label, returned, error, leaked, dek_text in plan))
+    return spark.createDataFrame(
+        probes, "probe string, hidden_rows_returned int, error_raised boolean, leaked boolean, key_in_plan boolean"
+    )
