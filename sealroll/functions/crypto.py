@@ -44,6 +44,8 @@ def seal(value: Column | str, key: Column, aad: Column | None = None,
     ``iv=None`` draws a fresh random 12-byte IV per cell (the default and
     the only safe choice for GCM); a given ``iv`` column is used as is
     (fixed-IV and deterministic formats). NULL values give NULL cells.
+    Spark folds the encryption of a *literal* into one constant, so every
+    row would share that cell: encrypt columns, not literals.
     """
     iv_col = F.lit("").cast("binary") if iv is None else iv.cast("binary")
     aad_col = F.lit("").cast("binary") if aad is None else aad.cast("binary")
