@@ -50,7 +50,8 @@ SELECT change_id, r.employee_id, r.effective_at, r.ingested_at, r.source,
   SELECT change_id,
          arg_min({'employee_id': employee_id, 'effective_at': effective_at, 'ingested_at': ingested_at,
                   'source': source, 'salary': salary},
-                 (ingested_at, effective_at, employee_id, source, salary)) AS r
+                 (ingested_at IS NULL, ingested_at, effective_at IS NULL, effective_at,
+                  employee_id IS NULL, employee_id, source IS NULL, source, salary IS NULL, salary)) AS r
   FROM salary_changes GROUP BY change_id)
 """
 

@@ -36,10 +36,18 @@ def _earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame
     return done.where(F.col(BATCH_COLUMN) < F.lit(batch_id))
 
 
+def arrival_order() -> Column:
+    """Earliest ingested_at first; rows arriving together prefer filled values."""
+    keys = []
+    for c in ["ingested_at", "effective_at", "employee_id", "source", "salary"]:
+        keys += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*keys)
+
+
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """Per change_id the earliest-ingested row of a batch (repeats are one)."""
     others = [c for c in CHANGE_COLUMNS if c != "change_id"]
-    first = F.min_by(F.struct(*others), F.struct("ingested_at", "effective_at", "employee_id", "source", "salary"))
+    first = F.min_by(F.struct(*others), arrival_order())
     return batch.groupBy("change_id").agg(first.alias("r")).select(
         "change_id", *[F.col(f"r.{c}").alias(c) for c in others]
     )
