@@ -42,8 +42,12 @@ def principal_column(principal: str | None) -> Column:
 
 
 def owned_by(owner_col: str, principal: str | None) -> Column:
-    """Exact owner match; NULL owners never match."""
-    return F.coalesce(F.col(owner_col) == principal_column(principal), F.lit(False))
+    """Exact owner match; NULL owners never match.
+
+    A plain equality: NULL is not true in a filter or a CASE, and Spark
+    pushes the equality into the Parquet scan to skip row groups.
+    """
+    return F.col(owner_col) == principal_column(principal)
 
 
 def row_filter(df: DataFrame, owner_col: str = "manager_email",

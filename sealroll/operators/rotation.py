@@ -10,9 +10,10 @@ point in between:
    new snapshot unwraps to the same material, and only then let it stand;
 3. disable the other enabled versions of each rotated name.
 
-The plan (per name: old and new version) is written to a journal before
-stage 1. A rerun finds the unfinished plan, skips the stages already
-done and never adds a second new version.
+The plan (per name: old and new version) is written to a numbered
+journal before stage 1. A rerun finds the latest unfinished plan, skips
+the stages already done and never adds a second new version; a new
+rotation starts a new journal.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from sealroll.functions.crypto import wrap
 from sealroll.operators.keyring import RING_COLUMNS, active_kek_rows, new_key_rows
 from sealroll.operators.wrapping import MATERIAL_PARTS, WRAPPED_COLUMNS, KeyVault, unwrap_keys
-from sealroll.sources.storage import path_exists, write_text_file
+from sealroll.sources.storage import child_names, path_exists, write_text_file
 
 STAGES = ("keys_saved", "rewrapped", "disabled")
 
@@ -45,16 +46,30 @@ def rotation_plan(ring: DataFrame) -> DataFrame:
     )
 
 
-def _journal(vault: KeyVault) -> str:
-    return f"{vault.root}/rotation"
+JOURNAL_PREFIX = "r-"
+
+
+def _journals(vault: KeyVault) -> list[str]:
+    root = f"{vault.root}/rotations"
+    names = [n for n in child_names(vault.spark, root) if n.startswith(JOURNAL_PREFIX)]
+    return [f"{root}/{n}" for n in sorted(names)]
+
+
+def _pending(vault: KeyVault) -> tuple[str, DataFrame] | None:
+    """The journal and plan of the latest rotation, if started and unfinished."""
+    spark = vault.spark
+    for j in reversed(_journals(vault)):
+        if path_exists(spark, f"{j}/plan/_SUCCESS"):
+            if path_exists(spark, f"{j}/_FINISHED"):
+                return None
+            return j, spark.read.parquet(f"{j}/plan")
+    return None
 
 
 def pending_plan(vault: KeyVault) -> DataFrame | None:
     """The plan of a started, unfinished rotation, if any."""
-    j = _journal(vault)
-    if path_exists(vault.spark, f"{j}/plan/_SUCCESS") and not path_exists(vault.spark, f"{j}/_FINISHED"):
-        return vault.spark.read.parquet(f"{j}/plan")
-    return None
+    found = _pending(vault)
+    return None if found is None else found[1]
 
 
 def _missing_versions(plan: DataFrame, ring: DataFrame) -> DataFrame:
@@ -144,13 +159,13 @@ def rotate_kek(vault: KeyVault, verify: Callable[[KeyVault], None] | None = None
     stage, as a crash would. Returns the plan.
     """
     spark = vault.spark
-    plan = pending_plan(vault)
-    if plan is None:
-        j = _journal(vault)
-        if path_exists(spark, f"{j}/plan"):
-            raise RotationError(f"a finished rotation already used the journal at {j}")
+    found = _pending(vault)
+    if found is None:
+        j = f"{vault.root}/rotations/{JOURNAL_PREFIX}{len(_journals(vault)) + 1:06d}"
         rotation_plan(vault.ring.read()).write.parquet(f"{j}/plan")
         plan = spark.read.parquet(f"{j}/plan")
+    else:
+        j, plan = found
     done = rotation_stage(vault, plan)
     steps = [_save_new_versions, _rewrap, _disable_old]
     for stage in range(done, 3):
@@ -159,5 +174,5 @@ def rotate_kek(vault: KeyVault, verify: Callable[[KeyVault], None] | None = None
             verify(vault)
         if stop_after is not None and stage + 1 >= stop_after:
             return plan
-    write_text_file(spark, f"{_journal(vault)}/_FINISHED", "done\n")
+    write_text_file(spark, f"{j}/_FINISHED", "done\n")
     return plan

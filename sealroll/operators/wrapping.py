@@ -105,21 +105,33 @@ class KeyVault:
     that only exists inside query execution.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ring_base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.ring = SnapshotTable(spark, f"{self.root}/keyring")
+        self.ring = SnapshotTable(spark, f"{self.root}/keyring", base=ring_base)
         self.wrapped = SnapshotTable(spark, f"{self.root}/wrapped_keys")
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, ring: DataFrame,
                material: DataFrame) -> KeyVault:
-        """Import a key ring and wrap every scope's material under it."""
+        """Import a key ring (copied) and wrap every scope's material under it."""
         vault = cls(spark, root)
         vault.ring.write(ring.select(*RING_COLUMNS))
         vault.provision(material)
         return vault
 
+    @classmethod
+    def over_ring(cls, spark: SparkSession, root: str, ring_path: str,
+                  material: DataFrame) -> KeyVault:
+        """A vault whose first ring snapshot is the Parquet table at ``ring_path``.
+
+        The ring is used in place, never modified; changes to it are
+        written as new snapshots under ``root``.
+        """
+        vault = cls(spark, root, ring_base=ring_path)
+        vault.provision(material)
+        return vault
+
     def provision(self, material: DataFrame) -> None:
         """Wrap material under the active KEKs and store the wrapped rows."""
         wrapped = wrap_keys(material, self.ring.read())

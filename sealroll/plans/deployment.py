@@ -37,8 +37,9 @@ class Deployment:
 
     @cached_property
     def vault(self) -> KeyVault:
-        return KeyVault.create(
-            self.spark, self.path("keys"), self.table("kek_ring"), self.table("dek_material")
+        return KeyVault.over_ring(
+            self.spark, self.path("keys"), f"{self.data_dir.rstrip('/')}/kek_ring.parquet",
+            self.table("dek_material"),
         )
 
     def write(self, df: DataFrame, name: str) -> DataFrame:

@@ -56,14 +56,20 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 
 class SnapshotTable:
-    """A table kept as numbered, immutable Parquet snapshots."""
+    """A table kept as numbered, immutable Parquet snapshots.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``base`` optionally names an existing Parquet table that serves, read
+    only, as snapshot 0, so importing a table costs no copy; later
+    snapshots are written under ``path``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = base
 
     def versions(self) -> list[int]:
-        done = []
+        done = [0] if self.base else []
         for name in child_names(self.spark, self.path):
             if name.startswith(SNAPSHOT_PREFIX) and path_exists(
                 self.spark, f"{self.path}/{name}/_SUCCESS"
@@ -76,6 +82,8 @@ class SnapshotTable:
         return versions[-1] if versions else None
 
     def snapshot_path(self, version: int) -> str:
+        if version == 0 and self.base:
+            return self.base
         return f"{self.path}/{SNAPSHOT_PREFIX}{version:06d}"
 
     def exists(self) -> bool:

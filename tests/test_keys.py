@@ -145,26 +145,24 @@ def _all_decrypt(vault, stored, data):
 
 
 def test_two_rotations_keep_data_files_and_readability(spark, scratch_dir):
+    from sealroll.functions.crypto import unwrap
+
     vault, stored, data = _vault_with_data(spark, scratch_dir)
-    before = {p: _digest(p) for p in _listing_files(spark, f"{scratch_dir}/data") if p.endswith(".parquet")}
-    old_ring = vault.ring.read().collect()
-    rotation.rotate_kek(vault)
-    # A second rotation needs a fresh journal.
-    vault2 = KeyVault(spark, vault.root)
-    spark_path = f"{vault.root}/rotation"
-    assert rotation.pending_plan(vault2) is None
-    vault3 = KeyVault(spark, vault.root)
-    vault3_root_ring = vault3.ring.read()
-    assert vault3_root_ring.where("key_name = 'alpha' AND key_enabled").count() == 1
-    after = {p: _digest(p) for p in _listing_files(spark, f"{scratch_dir}/data") if p.endswith(".parquet")}
-    assert before == after
-    assert _all_decrypt(vault, stored, data)
-    # The KEK active before the rotation no longer opens the stored material.
-    old_alpha = [r.key for r in old_ring if r.key_name == "alpha" and r.key_version == 2][0]
+    files = lambda: {p: _digest(p) for p in _listing_files(spark, f"{scratch_dir}/data") if p.endswith(".parquet")}
+    before = files()
+    retired = []
+    for _ in range(2):
+        active = vault.ring.read().where("key_name = 'alpha' AND key_enabled").orderBy(F.col("key_version").desc()).first()
+        retired.append(active.key)
+        rotation.rotate_kek(vault)
+        assert rotation.pending_plan(vault) is None
+        assert _all_decrypt(vault, stored, data)
+    assert files() == before
+    enabled = vault.ring.read().where("key_name = 'alpha' AND key_enabled").collect()
+    assert [r.key_version for r in enabled] == [4]
     w = vault.wrapped.read().where("scope = 'S-A'")
-    from sealroll.functions.crypto import unwrap
-    assert w.select(unwrap("wrapped_dek", F.lit(old_alpha), strict=False)).first()[0] is None
-    assert spark_path
+    for old in retired:
+        assert w.select(unwrap("wrapped_dek", F.lit(old), strict=False)).first()[0] is None
 
 
 @pytest.mark.parametrize("stop", [1, 2, 3])
