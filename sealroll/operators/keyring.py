@@ -12,8 +12,6 @@ highest ``id``. It is *usable* when its key is 16, 24 or 32 bytes.
 
 from __future__ import annotations
 
-import base64
-import secrets
 from collections.abc import Iterator
 
 import pandas as pd
@@ -111,16 +109,6 @@ def kek_version_history(ring: DataFrame) -> DataFrame:
     )
 
 
-def _fresh_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        pdf = pdf.copy()
-        pdf["key"] = [
-            base64.b64encode(secrets.token_bytes(NEW_KEY_RANDOM_BYTES)).decode("ascii")
-            for _ in range(len(pdf))
-        ]
-        yield pdf
-
-
 def next_versions(ring: DataFrame, names: DataFrame) -> DataFrame:
     """``key_name, key_version`` of the next version of each requested name.
 
@@ -148,9 +136,23 @@ def new_key_rows(ring: DataFrame, versions: DataFrame) -> DataFrame:
     rows = versions.select("key_name", F.col("key_version").cast("int")).withColumn(
         "id", (max_id + F.row_number().over(order)).cast("long")
     )
-    with_keys = rows.mapInPandas(
-        _fresh_keys, "key_name string, key_version int, id long, key string"
-    )
+    random_bytes = NEW_KEY_RANDOM_BYTES
+
+    # Defined here so that it travels to executors by value: they need no
+    # copy of this package to draw keys.
+    def fresh_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import base64
+        import secrets
+
+        for pdf in batches:
+            pdf = pdf.copy()
+            pdf["key"] = [
+                base64.b64encode(secrets.token_bytes(random_bytes)).decode("ascii")
+                for _ in range(len(pdf))
+            ]
+            yield pdf
+
+    with_keys = rows.mapInPandas(fresh_keys, "key_name string, key_version int, id long, key string")
     return with_keys.select(
         F.col("id"),
         F.current_date().alias("created_date"),

@@ -21,6 +21,7 @@ from sealroll.functions.crypto import seal
 from sealroll.sources.storage import path_exists
 
 BATCH_COLUMN = "batch_id"
+MAX_BROADCAST_IDS = 5_000_000
 CHANGE_COLUMNS = ["change_id", "employee_id", "salary", "effective_at", "ingested_at", "source"]
 
 
@@ -71,7 +72,13 @@ def encrypt_change_stream(changes: DataFrame, key: Column, sink: str, checkpoint
         rows = first_arrivals(batch)
         earlier = _earlier_batches(spark, sink, batch_id)
         if earlier is not None:
-            rows = rows.join(earlier.select("change_id"), "change_id", "left_anti")
+            # The batch is small and the sink large: probe the sink's id
+            # column with the batch's ids (broadcast when their number is
+            # within bounds) instead of shuffling the whole sink.
+            ids = rows.select("change_id")
+            ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+            seen = earlier.select("change_id").join(ids, "change_id", "left_semi")
+            rows = rows.join(seen, "change_id", "left_anti")
         sealed = rows.withColumn("salary", seal(F.col("salary"), key["dek"], key["aad"]))
         sealed.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
         if after_write is not None:
