@@ -34,6 +34,19 @@ IV_DETERMINISTIC = "deterministic"
 IV_FORMATS = (IV_RANDOM, IV_FIXED, IV_DETERMINISTIC)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (encryption, parsing) every core.
+
+    A small input read from one file is a single partition and would be
+    encrypted by one task; such an input is redistributed round-robin to
+    the cluster's default parallelism. Inputs that already have at least
+    that many partitions (any large table) pass through untouched, so no
+    shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is within ``max_rows``."""
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealroll.operators.access import join_owners, with_policy
-from sealroll.operators.cells import encrypt_by_scope, encrypt_columns
+from sealroll.operators.cells import encrypt_by_scope, encrypt_columns, spread
 from sealroll.operators.wrapping import KeyVault
 from sealroll.session import new_run_dir
 from sealroll.sources.tables import read_table
@@ -53,7 +53,7 @@ class Deployment:
                         columns: list[str] | None = None) -> DataFrame:
         """Staff with salary encrypted under one scope: names in clear."""
         self.vault.require_scope(scope)
-        staff = self.table("staff").select(*(columns or STAFF_COLUMNS))
+        staff = spread(self.table("staff").select(*(columns or STAFF_COLUMNS)))
         enc = encrypt_columns(staff, ["salary"], self.vault.scope_key(scope), scope)
         return self.write(enc, name)
 
@@ -61,15 +61,15 @@ class Deployment:
         """Staff LEFT JOIN owners, salary encrypted, owners frozen, policy recorded."""
         self.vault.require_scope(scope)
         joined = join_owners(self.table("staff").select(*STAFF_COLUMNS), self.table("reporting_lines"))
-        joined = joined.select(
+        joined = spread(joined.select(
             "employee_id", "first_name", "last_name", "manager_id", "manager_email", "salary"
-        )
+        ))
         enc = encrypt_columns(joined, ["salary"], self.vault.scope_key(scope), scope)
         return self.write(with_policy(enc, "manager_email", ["salary"]), name)
 
     def unit_scoped_staff(self, name: str = "payroll_by_unit") -> tuple[DataFrame, DataFrame]:
         """Staff salary encrypted under each row's unit scope, plus quarantine."""
-        staff = self.table("staff").select("employee_id", "first_name", "last_name", "salary", "unit")
+        staff = spread(self.table("staff").select("employee_id", "first_name", "last_name", "salary", "unit"))
         stored, quarantine = encrypt_by_scope(staff, "unit", self.vault.keys(), ["salary"])
         return self.write(stored, name), self.write(quarantine, f"{name}_quarantine")
 

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sealroll.operators.cells import spread
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 QUOTED = r'\s*"(?:[^"]|"")*"\s*'
@@ -69,6 +70,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType = ROSTER_SCHEMA,
     the raw ``line``.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
+    lines = spread(lines)
     body = lines.where(F.col("line_no") > 1).withColumn("_text", text).where(F.col("_text") != "")
     n = len(schema.fields)
     fields = F.transform(
