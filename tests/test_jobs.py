@@ -45,6 +45,7 @@ JOBS = [
     (keys.stale_wrap_report, keys.STALE_WRAP_REPORT_SQL),
     (keys.kek_dependency_report, keys.KEK_DEPENDENCY_REPORT_SQL),
     (keys.kek_rotation, keys.KEK_ROTATION_SQL),
+    (keys.kek_rotation_resume, keys.KEK_ROTATION_SQL),
     (keys.rotation_verify, keys.ROTATION_VERIFY_SQL),
     (cells.column_encrypt, cells.COLUMN_ENCRYPT_SQL),
     (cells.multi_column_encrypt, cells.MULTI_COLUMN_ENCRYPT_SQL),
@@ -121,3 +122,75 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     got = sorted((tuple(_norm(x) for x in r) for r in job(spark, path).collect()), key=_sort_key)
     want = sorted((tuple(_norm(x) for x in r) for r in _duck(path).execute(sql).fetchall()), key=_sort_key)
     assert got == want
+
+
+# --- jobs without a SQL statement of their result: checked by their laws ---
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_protected_preview(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    rows = payroll.protected_preview(spark, path).collect()
+    con = _duck(path)
+    want_ids = [r[0] for r in con.execute(
+        "SELECT s.employee_id FROM staff s LEFT JOIN reporting_lines r ON s.employee_id = r.employee_id "
+        "ORDER BY 1 LIMIT 5").fetchall()]
+    assert sorted(r.employee_id for r in rows) == sorted(want_ids)
+    assert all(r.salary_hidden for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_approx_owner_salary_quantiles(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    got = {r.manager_email: r for r in payroll.approx_owner_salary_quantiles(spark, path).collect()}
+    con = _duck(path)
+    values = {}
+    for email, salary in con.execute(
+            "SELECT r.manager_email, s.salary FROM staff s JOIN reporting_lines r ON s.employee_id = r.employee_id "
+            "WHERE r.manager_email IS NOT NULL AND s.salary IS NOT NULL").fetchall():
+        values.setdefault(email, []).append(salary)
+    assert set(got) == set(values)
+    for email, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        r = got[email]
+        assert r.n == n
+        tol = math.ceil(0.01 * n)
+        for q, p in ((r.p50, 0.5), (r.p90, 0.9)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert ranks and min(abs(k - target) for k in ranks) <= tol, (email, p)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_approx_changed_employees_per_unit(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    got = {r.unit: (r.changes, r.employees) for r in changes.approx_changed_employees_per_unit(spark, path).collect()}
+    want = {u: (c, e) for u, c, e in _duck(path).execute(changes.EXACT_CHANGED_EMPLOYEES_PER_UNIT_SQL).fetchall()}
+    assert set(got) == set(want)
+    for unit, (c, e) in want.items():
+        assert got[unit][0] == c
+        if e < 100:
+            assert got[unit][1] == e
+        elif e >= 1000:
+            assert abs(got[unit][1] - e) <= 0.05 * e
+
+
+def test_leak_probes(spark, small_dir):
+    rows = payroll.secure_view_leak_resistance(spark, small_dir).collect()
+    assert {r.probe for r in rows} == {"view", "policy"}
+    assert not any(r.leaked or r.key_in_plan or r.hidden_rows_returned for r in rows)
+
+
+def test_stream_exactly_once_drill(spark, small_dir):
+    row = streams.stream_encrypt_exactly_once(spark, small_dir).first()
+    assert row.restarts == 2 and row.exactly_once and row.duplicates == 0 and row.missing == 0
+
+
+def test_unknown_scope_writes_nothing(spark, small_dir):
+    with pytest.raises(LookupError):
+        payroll.payroll_view_protection(spark, small_dir, scope="NO-SUCH-SCOPE")
+
+
+def test_strict_decrypt_fails_on_sealed_cells(spark, small_dir):
+    with pytest.raises(Exception):
+        cells.column_decrypt_raise(spark, small_dir, with_sealed=True).collect()
