@@ -78,6 +78,18 @@ def join_owners(df: DataFrame, owners: DataFrame, on: str = "employee_id") -> Da
     return df.join(owners.select(on, *OWNER_COLUMNS), on, "left")
 
 
+def encrypt_with_owners(df: DataFrame, owners: DataFrame, key: Column, scope: str,
+                        cols: Iterable[str] = ("salary",), on: str = "employee_id") -> DataFrame:
+    """Left join to the ownership map, then encrypt ``cols`` under one scope.
+
+    The stored form of a policy table: unowned rows are kept with NULL
+    owners, and each owner line of a row gives a row.
+    """
+    from sealroll.operators.cells import encrypt_columns
+
+    return encrypt_columns(join_owners(df, owners, on), list(cols), key, scope)
+
+
 def release_keys(rows: DataFrame, granted_scope: Column, keys: DataFrame,
                   cols: Iterable[str], on_error: str) -> DataFrame:
     """Join keys on a scope that the ownership match released, then decrypt."""

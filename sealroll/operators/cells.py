@@ -106,6 +106,16 @@ def encrypt_columns(df: DataFrame, cols: Iterable[str], key: Column, scope: str,
     return df.withColumns(replaced).withColumn(SCOPE_COLUMN, F.lit(scope))
 
 
+def encrypt_deterministic(df: DataFrame, cols: Iterable[str], key: Column, scope: str) -> DataFrame:
+    """Opt-in deterministic cells: equal values in a scope give equal cells.
+
+    ``key`` must carry ``iv_pads`` (``KeyVault.scope_key(scope,
+    with_iv_pads=True)``). It reveals which values are equal, by design;
+    use it only for columns that must be compared without decrypting.
+    """
+    return encrypt_columns(df, cols, key, scope, IV_DETERMINISTIC)
+
+
 def key_table(keys: DataFrame, prefix: str = "_k_") -> DataFrame:
     """Rename a key table's columns so they can be joined without clashes."""
     return keys.select(

@@ -181,15 +181,22 @@ def keyring_bootstrap_rows(ring: DataFrame, needed: DataFrame) -> DataFrame:
     return new_key_rows(ring, next_versions(ring, missing))
 
 
-def keyring_disable(ring: DataFrame) -> DataFrame:
-    """Disable every enabled row that is not its name's active row.
+def keyring_disable(ring: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """Disable key versions, stamping the modification time.
 
-    Returns the whole ring with a ``changed`` flag for rows disabled now,
-    whose ``last_modified_time`` is set to the run time.
+    With ``versions`` (``key_name, key_version`` rows) exactly those
+    enabled versions are disabled; without, every enabled row that is not
+    its name's active row. Returns the whole ring with a ``changed`` flag
+    for rows disabled now.
     """
-    active_ids = active_kek_rows(ring).select(F.col("id").alias("_active_id"), F.lit(True).alias("_is_active"))
-    joined = ring.join(active_ids, ring["id"] == active_ids["_active_id"], "left")
-    changed = F.col("key_enabled") & F.col("_is_active").isNull()
+    if versions is None:
+        keep = active_kek_rows(ring).select(F.col("id").alias("_active_id"), F.lit(True).alias("_is_active"))
+        joined = ring.join(keep, ring["id"] == keep["_active_id"], "left")
+        changed = F.col("key_enabled") & F.col("_is_active").isNull()
+    else:
+        target = versions.select("key_name", "key_version").distinct().withColumn("_target", F.lit(True))
+        joined = ring.join(target, ["key_name", "key_version"], "left")
+        changed = F.col("key_enabled") & F.col("_target").isNotNull()
     return joined.select(
         *[
             F.when(changed, F.lit(False)).otherwise(F.col("key_enabled")).alias("key_enabled")

@@ -55,6 +55,13 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def preview_table(df: DataFrame, n: int = 5, order_by: str | list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order for a repeatable result."""
+    if order_by is not None:
+        df = df.orderBy(order_by)
+    return df.limit(n)
+
+
 class SnapshotTable:
     """A table kept as numbered, immutable Parquet snapshots.
 

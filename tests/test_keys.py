@@ -182,3 +182,11 @@ def test_rotation_resumes_after_stop(spark, scratch_dir, stop):
     enabled = vault.ring.read().where("key_enabled AND key_name IN ('alpha', 'beta')").collect()
     assert sorted((r.key_name, r.key_version) for r in enabled) == [("alpha", 3), ("beta", 3)]
     assert os.path.basename(scratch_dir)
+
+
+def test_disable_given_versions(spark):
+    versions = spark.createDataFrame([("alpha", 1), ("gamma", 1)], "key_name string, key_version int")
+    out = {r.id: (r.key_enabled, r.changed) for r in keyring.keyring_disable(_ring(spark), versions).collect()}
+    assert out[1] == (False, True)
+    assert out[2] == (True, False)
+    assert out[5] == (False, False)
