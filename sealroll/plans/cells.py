@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealroll.functions.crypto import cell_bytes, cell_iv, unseal
+from sealroll.functions.crypto import cell_bytes, cell_iv, open_cell, seal, unseal
 from sealroll.operators.audit import ciphertext_audit as audit_cells, classify_cells, iv_reuse
 from sealroll.operators.cells import (
-    IV_DETERMINISTIC, IV_FIXED, SCOPE_COLUMN, decrypt_by_scope, decrypt_columns, encrypt_by_scope,
-    encrypt_columns,
+    IV_DETERMINISTIC, IV_FIXED, SCOPE_COLUMN, broadcast_if_bounded, decrypt_by_scope, decrypt_columns,
+    encrypt_by_scope, encrypt_columns, key_table,
 )
 from sealroll.operators.changes import latest_changes
 from sealroll.plans.deployment import DEFAULT_SCOPE, Deployment
@@ -370,3 +370,46 @@ WITH w AS (
 SELECT s.employee_id, s.salary FROM staff s JOIN w ON s.employee_id = w.employee_id
 WHERE s.salary = w.salary
 """
+
+
+def legacy_cell_reseal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-seal legacy fixed-IV cells with a fresh random IV per cell.
+
+    The legacy format reuses one IV for every cell of a scope, which leaks
+    the XOR of plaintexts. Each cell is opened with its own scope's key
+    and sealed again under the same key with a random IV, in one pass that
+    never writes plaintext. Reports per unit: cells before, cells re-sealed
+    that open to the same text, and distinct IVs before and after.
+    """
+    dep = Deployment(spark, data_dir, "legacy_cell_reseal")
+    legacy = _fixed_iv_cells(dep)
+    k = broadcast_if_bounded(key_table(dep.vault.keys()))
+    joined = legacy.join(k, legacy[SCOPE_COLUMN] == k["_k_scope"], "left")
+    opened = unseal("salary", F.col("_k_dek"), F.col("_k_aad"), on_error="raise", label="salary")
+    resealed = joined.select(
+        "employee_id", "unit", SCOPE_COLUMN, F.col("salary").alias("old_cell"),
+        seal(opened, F.col("_k_dek"), F.col("_k_aad")).alias("salary"),
+    )
+    stored = dep.write(resealed, "salary_resealed")
+    check = stored.join(k, stored[SCOPE_COLUMN] == k["_k_scope"], "left").select(
+        "unit", "old_cell", "salary",
+        F.coalesce(
+            open_cell("salary", F.col("_k_dek"), F.col("_k_aad"))
+            == open_cell("old_cell", F.col("_k_dek"), F.col("_k_aad")),
+            F.lit(False),
+        ).alias("same"),
+    ).where(F.col("old_cell").isNotNull())
+    return check.groupBy("unit").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if("same").alias("resealed"),
+        F.countDistinct(cell_iv("old_cell")).alias("ivs_before"),
+        F.countDistinct(cell_iv("salary")).alias("ivs_after"),
+    )
+
+
+LEGACY_CELL_RESEAL_SQL = f"""
+SELECT s.unit, count(s.salary) AS cells, count(s.salary) AS resealed,
+       CAST(1 AS BIGINT) AS ivs_before, count(s.salary) AS ivs_after
+FROM staff s JOIN ({PROVISIONED_SQL}) p ON s.unit = p.scope AND p.stored
+GROUP BY s.unit HAVING count(s.salary) > 0
+"""

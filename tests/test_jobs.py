@@ -64,6 +64,7 @@ JOBS = [
     (cells.unkeyed_rows_report, cells.UNKEYED_ROWS_REPORT_SQL),
     (cells.unit_payroll_summary, cells.UNIT_PAYROLL_SUMMARY_SQL),
     (cells.deterministic_equality_join, cells.DETERMINISTIC_EQUALITY_JOIN_SQL),
+    (cells.legacy_cell_reseal, cells.LEGACY_CELL_RESEAL_SQL),
     (ownership.unowned_rows_report, ownership.UNOWNED_ROWS_REPORT_SQL),
     (ownership.ownership_fanout_report, ownership.OWNERSHIP_FANOUT_REPORT_SQL),
     (ownership.orphan_ownership_report, ownership.ORPHAN_OWNERSHIP_REPORT_SQL),
