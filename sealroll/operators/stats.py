@@ -17,19 +17,46 @@ QUANTILE_BUCKET_WIDTH = 1024
 TOP_K_SALT = 64
 
 
-def exact_median(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def value_counts(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """``groups, value, _m``: how often each non-NULL value occurs per group.
+
+    A partial aggregation, so a hot group is pre-counted on every map task
+    and shuffled as at most one row per distinct value and task.
+    """
+    return (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*groups, value)
+        .agg(F.count(F.lit(1)).alias("_m"))
+    )
+
+
+def basic_stats(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Min, max and mean per group from :func:`value_counts`."""
+    v = F.col(value)
+    return counts.groupBy(*groups).agg(
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        (F.sum(v.cast("long") * F.col("_m")) / F.sum("_m")).cast("double").alias("mean"),
+    )
+
+
+def exact_median(df: DataFrame, groups: Sequence[str], value: str,
+                 counts: DataFrame | None = None) -> DataFrame:
     """Exact median of ``value`` per group (NULLs ignored, repeats counted).
 
     The middle value, or the mean of the two middle values for an even
-    count, as double. Two passes: counts per coarse bucket find the bucket
-    holding each middle rank; counts per distinct value inside those
-    buckets find the value. Window partitions hold at most one group's
-    buckets, or one bucket's distinct values, never a group's rows.
+    count, as double. Works on per-value counts (pass ``counts`` from
+    :func:`value_counts` to share them): counts per coarse bucket find the
+    bucket holding each middle rank, then counts per distinct value inside
+    those buckets find the value. Window partitions hold at most one
+    group's buckets, or one bucket's distinct values, never a group's rows.
     """
     groups = list(groups)
-    v = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
-    v = v.withColumn("_b", F.floor(F.col("_v") / QUANTILE_BUCKET_WIDTH))
-    per_value = v.groupBy(*groups, "_b", "_v").agg(F.count(F.lit(1)).alias("_m"))
+    if counts is None:
+        counts = value_counts(df, groups, value)
+    per_value = counts.select(*groups, F.col(value).alias("_v"), "_m").withColumn(
+        "_b", F.floor(F.col("_v") / QUANTILE_BUCKET_WIDTH)
+    )
     per_bucket = per_value.groupBy(*groups, "_b").agg(F.sum("_m").alias("_n"))
     g = Window.partitionBy(*groups)
     running = g.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -16,7 +16,7 @@ from sealroll.operators.access import (
     visible_count as count_visible,
 )
 from sealroll.operators.cells import decrypt_by_scope
-from sealroll.operators.stats import band_of, exact_median, top_k_per_group
+from sealroll.operators.stats import band_of, basic_stats, exact_median, top_k_per_group, value_counts
 from sealroll.plans.deployment import DEFAULT_READER, DEFAULT_SCOPE, Deployment, salary_int
 
 PAYROLL_COLUMNS = ["employee_id", "first_name", "last_name", "manager_id", "manager_email", "salary"]
@@ -191,15 +191,15 @@ GROUP BY r.manager_email
 def owner_salary_stats(spark: SparkSession, data_dir: str, scope: str = DEFAULT_SCOPE) -> DataFrame:
     """Exact min, max, mean and median of the salaries each owner sees."""
     dep = Deployment(spark, data_dir, "owner_salary_stats")
-    rows = _owner_view(dep, scope).where(F.col("salary").isNotNull())
-    basic = rows.groupBy("manager_email").agg(
-        F.min("salary").alias("min_salary"),
-        F.max("salary").alias("max_salary"),
-        F.avg(F.col("salary").cast("double")).alias("mean_salary"),
-    )
-    median = exact_median(rows, ["manager_email"], "salary").withColumnRenamed("median", "median_salary")
+    counts = value_counts(_owner_view(dep, scope), ["manager_email"], "salary")
+    basic = basic_stats(counts, ["manager_email"], "salary")
+    median = exact_median(None, ["manager_email"], "salary", counts=counts)
     return basic.join(median, "manager_email").select(
-        "manager_email", "min_salary", "max_salary", "mean_salary", "median_salary"
+        "manager_email",
+        F.col("min").alias("min_salary"),
+        F.col("max").alias("max_salary"),
+        F.col("mean").alias("mean_salary"),
+        F.col("median").alias("median_salary"),
     )
 
 
