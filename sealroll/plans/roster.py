@@ -18,7 +18,10 @@ ROSTER_COLUMNS = ["employee_id", "first_name", "last_name", "salary", "unit"]
 
 
 def _load(dep: Deployment) -> DataFrame:
-    """Parse once, write ok rows (replacing the roster) and the quarantine."""
+    """Parse once, write ok rows (replacing the roster) and the quarantine.
+
+    Both tables are snapshot tables: a rerun replaces their content.
+    """
     parsed = dep.write(parse_csv_lines(dep.table("roster_lines")), "roster_parsed")
     replace_table(parsed.where(F.col("status") == "ok").select(*PARSED_COLUMNS[:7]), dep.path("roster"))
     replace_table(

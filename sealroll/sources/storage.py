@@ -46,13 +46,15 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Materialize ``df`` at ``path``, replacing earlier content whole.
+    """Materialize ``df`` as the table at ``path``, replacing its content whole.
 
-    The create-or-replace of a single path; use :class:`SnapshotTable`
-    when the new content is read from the table being replaced.
+    Create-or-replace without deleting anything: the new content becomes
+    the table's next snapshot, readers of the table see only it, and the
+    new content may be read from the table itself.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = SnapshotTable(df.sparkSession, path)
+    table.write(df)
+    return table.read()
 
 
 def preview_table(df: DataFrame, n: int = 5, order_by: str | list[str] | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """Streaming jobs: encrypted change sink, latest-salary upserts, reader activity.
 
 Every sink is written by ``foreachBatch`` into a folder named after the
-micro-batch id, with overwrite. Spark replays a batch whose commit was not
-recorded (the job died after writing, before committing) with the same
-input and the same id, so the replay replaces its own earlier output:
-the sinks get each row exactly once across kills and restarts. Only
+micro-batch id. Spark replays a batch whose commit was not recorded (the
+job died after writing, before committing) with the same input and the
+same id; the replay finds the batch folder already committed and writes
+nothing, so the sinks get each row exactly once across kills and
+restarts. Only
 offsets and, for the activity count, aggregation state are checkpointed;
 salaries are encrypted before anything is written.
 """
@@ -29,6 +30,20 @@ def _batch_path(sink: str, batch_id: int) -> str:
     return f"{sink}/{BATCH_COLUMN}={batch_id}"
 
 
+def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one micro-batch's rows into its own folder, at most once.
+
+    A batch that Spark replays after a crash has the same id and input. If
+    its folder was already committed (``_SUCCESS`` present) the replay
+    writes nothing; otherwise it writes the folder (leftovers of a failed
+    attempt sit in ``_temporary`` and are never read). Nothing is deleted.
+    """
+    path = _batch_path(sink, batch_id)
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").parquet(path)
+
+
 def _earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
     """Sink rows written by batches before ``batch_id`` (partition-pruned)."""
     if not path_exists(spark, sink):
@@ -80,7 +95,7 @@ def encrypt_change_stream(changes: DataFrame, key: Column, sink: str, checkpoint
             seen = earlier.select("change_id").join(ids, "change_id", "left_semi")
             rows = rows.join(seen, "change_id", "left_anti")
         sealed = rows.withColumn("salary", seal(F.col("salary"), key["dek"], key["aad"]))
-        sealed.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+        write_batch_once(sealed, sink, batch_id)
         if after_write is not None:
             after_write(batch_id)
 
@@ -109,7 +124,7 @@ def latest_salary_stream(changes: DataFrame, key: Column, table: str, checkpoint
             .select("employee_id", "w.change_id", "w.salary", "w.effective_at", "w.ingested_at")
             .withColumn("salary", seal(F.col("salary"), key["dek"], key["aad"]))
         )
-        winners.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+        write_batch_once(winners, table, batch_id)
 
     return (
         changes.writeStream.foreachBatch(write_batch)
@@ -149,10 +164,11 @@ def reader_activity_stream(sessions: DataFrame, sink: str, checkpoint: str,
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        rows = batch.select(
             utc_day(F.col("w.start")).alias("day"), "principal", "sessions",
             F.size("_clients").cast("long").alias("clients"),
-        ).write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+        )
+        write_batch_once(rows, sink, batch_id)
 
     return (
         counts.writeStream.outputMode("update").foreachBatch(write_batch)

@@ -25,7 +25,7 @@ def test_csv_round_trip_and_replace(spark, small_dir, scratch_dir):
     assert inferred.count() == customer.count()
     replace_table(typed, f"{scratch_dir}/t")
     replace_table(typed.where("c_nationkey = 1"), f"{scratch_dir}/t")
-    after = spark.read.parquet(f"{scratch_dir}/t")
+    after = SnapshotTable(spark, f"{scratch_dir}/t").read()
     assert after.count() == customer.where("c_nationkey = 1").count()
 
 
