@@ -36,11 +36,14 @@ def register_sql_functions(spark: SparkSession, database: str, vault: KeyVault,
     loc = f" LOCATION {_q(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{loc}")
     for name, table in (("kek_ring", vault.ring), ("wrapped_keys", vault.wrapped)):
-        spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-        spark.sql(
-            f"CREATE TABLE {db}.{name} USING parquet LOCATION "
-            f"{_q(table.snapshot_path(table.current_version()))}"
-        )
+        location = _q(table.snapshot_path(table.current_version()))
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            if spark.catalog.getTable(f"{database}.{name}").tableType != "EXTERNAL":
+                raise ValueError(f"{database}.{name} exists and is not an external key table")
+            spark.sql(f"ALTER TABLE {db}.{name} SET LOCATION {location}")
+            spark.sql(f"REFRESH TABLE {db}.{name}")
+        else:
+            spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION {location}")
     spark.sql(f"""
 CREATE OR REPLACE FUNCTION {db}.unwrap_key(wrapped STRING, name STRING, version INT)
 RETURNS STRING
