@@ -37,7 +37,9 @@ IV_FORMATS = (IV_RANDOM, IV_FIXED, IV_DETERMINISTIC)
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy row work (encryption, parsing) every core.
 
-    A small input read from one file is a single partition and would be
+    Call it on a table as read, before any join or aggregation (counting
+    the partitions of a plan with a shuffle would run that shuffle). A
+    small input read from one file is a single partition and would be
     encrypted by one task; such an input is redistributed round-robin to
     the cluster's default parallelism. Inputs that already have at least
     that many partitions (any large table) pass through untouched, so no

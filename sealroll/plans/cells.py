@@ -44,7 +44,7 @@ def multi_column_encrypt(spark: SparkSession, data_dir: str, scope: str = DEFAUL
     dep = Deployment(spark, data_dir, "multi_column_encrypt")
     dep.vault.require_scope(scope)
     cols = ["first_name", "last_name", "salary"]
-    staff = dep.table("staff").select("employee_id", *cols)
+    staff = dep.staff().select("employee_id", *cols)
     stored = dep.write(encrypt_columns(staff, cols, dep.vault.scope_key(scope), scope), "roster_encrypted")
     return decrypt_columns(stored, cols, dep.vault.scope_key(scope), on_error="null").select(
         "employee_id", *cols
@@ -79,7 +79,7 @@ def deterministic_encrypt(spark: SparkSession, data_dir: str, scope: str = DEFAU
     dep = Deployment(spark, data_dir, "deterministic_encrypt")
     dep.vault.require_scope(scope)
     key = dep.vault.scope_key(scope, with_iv_pads=True)
-    staff = dep.table("staff").select("employee_id", "salary")
+    staff = dep.staff().select("employee_id", "salary")
     stored = dep.write(encrypt_columns(staff, ["salary"], key, scope, IV_DETERMINISTIC), "salary_deterministic")
     opened = stored.where(F.col("salary").isNotNull()).select(
         F.col("salary").alias("cell"),
@@ -187,7 +187,7 @@ FROM staff WHERE salary IS NOT NULL
 
 
 def _fixed_iv_cells(dep: Deployment) -> DataFrame:
-    staff = dep.table("staff").select("employee_id", "salary", "unit")
+    staff = dep.staff().select("employee_id", "salary", "unit")
     stored, _ = encrypt_by_scope(staff, "unit", dep.vault.keys(), ["salary"], iv_format=IV_FIXED)
     return dep.write(stored, "salary_fixed_iv")
 
@@ -241,7 +241,7 @@ def table_replace(spark: SparkSession, data_dir: str, scope: str = DEFAULT_SCOPE
     dep = Deployment(spark, data_dir, "table_replace")
     dep.vault.require_scope(scope)
     table = SnapshotTable(spark, dep.path("payroll_table"))
-    staff = dep.table("staff").select("employee_id", "salary", "unit")
+    staff = dep.staff().select("employee_id", "salary", "unit")
     table.write(encrypt_columns(staff, ["salary"], dep.vault.scope_key(scope), scope))
     table.write(table.read().where(F.col("unit") == F.lit(keep_unit)))
     return decrypt_columns(table.read(), ["salary"], dep.vault.scope_key(scope), on_error="null").select(

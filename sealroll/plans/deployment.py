@@ -32,6 +32,10 @@ class Deployment:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def staff(self) -> DataFrame:
+        """The roster as read, spread over the cores for encryption work."""
+        return spread(self.table("staff"))
+
     def path(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
 
@@ -53,23 +57,23 @@ class Deployment:
                         columns: list[str] | None = None) -> DataFrame:
         """Staff with salary encrypted under one scope: names in clear."""
         self.vault.require_scope(scope)
-        staff = spread(self.table("staff").select(*(columns or STAFF_COLUMNS)))
+        staff = self.staff().select(*(columns or STAFF_COLUMNS))
         enc = encrypt_columns(staff, ["salary"], self.vault.scope_key(scope), scope)
         return self.write(enc, name)
 
     def policy_table(self, scope: str = DEFAULT_SCOPE, name: str = "payroll_data") -> DataFrame:
         """Staff LEFT JOIN owners, salary encrypted, owners frozen, policy recorded."""
         self.vault.require_scope(scope)
-        joined = join_owners(self.table("staff").select(*STAFF_COLUMNS), self.table("reporting_lines"))
-        joined = spread(joined.select(
+        joined = join_owners(self.staff().select(*STAFF_COLUMNS), self.table("reporting_lines"))
+        joined = joined.select(
             "employee_id", "first_name", "last_name", "manager_id", "manager_email", "salary"
-        ))
+        )
         enc = encrypt_columns(joined, ["salary"], self.vault.scope_key(scope), scope)
         return self.write(with_policy(enc, "manager_email", ["salary"]), name)
 
     def unit_scoped_staff(self, name: str = "payroll_by_unit") -> tuple[DataFrame, DataFrame]:
         """Staff salary encrypted under each row's unit scope, plus quarantine."""
-        staff = spread(self.table("staff").select("employee_id", "first_name", "last_name", "salary", "unit"))
+        staff = self.staff().select("employee_id", "first_name", "last_name", "salary", "unit")
         stored, quarantine = encrypt_by_scope(staff, "unit", self.vault.keys(), ["salary"])
         return self.write(stored, name), self.write(quarantine, f"{name}_quarantine")
 
