@@ -1,4 +1,4 @@
-"""CSV line parsing against a brute-force reference parser."""
+"""CSV line parsing against a brute-force parser."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ INT64 = (-(2**63), 2**63 - 1)
 INT32 = (-(2**31), 2**31 - 1)
 
 
-def reference_fields(text: str):
+def brute_force_fields(text: str):
     """Split by the grammar, char by char: quoted fields or quote-free ones."""
     fields, i, n = [], 0, len(text)
     while True:
@@ -62,11 +62,11 @@ def _int(text, bounds):
     return (bounds[0] <= v <= bounds[1]), v
 
 
-def reference_parse(line: str):
+def brute_force_parse(line: str):
     text = line[:-1] if line.endswith("\r") else line
     if text == "":
         return "blank"
-    fields = reference_fields(text)
+    fields = brute_force_fields(text)
     if fields is None or len(fields) != 5:
         return ("rejected",)
     ok_id, eid = _int(fields[0], INT64)
@@ -87,7 +87,7 @@ def _run(spark, lines):
 def _check(spark, lines):
     df, parsed = _run(spark, lines)
     for i, line in enumerate(lines):
-        want = reference_parse(line)
+        want = brute_force_parse(line)
         got = parsed.get(i + 2)
         if want == "blank":
             assert got is None, line
@@ -131,5 +131,5 @@ def test_landed_dirt(spark):
 
 @settings(max_examples=20, deadline=None)
 @given(st.lists(st.text(alphabet='a1 ,"-\r+', max_size=24), min_size=1, max_size=30))
-def test_random_lines_match_reference(spark, lines):
+def test_random_lines_match_brute_force(spark, lines):
     _check(spark, lines)
