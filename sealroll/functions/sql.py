@@ -85,3 +85,48 @@ CREATE OR REPLACE FUNCTION {db}.owner_filter(owner STRING)
 RETURNS BOOLEAN
 RETURN coalesce(owner = {who}, false)
 """)
+
+
+def create_secure_view(spark: SparkSession, database: str, view: str, encrypted_table: str,
+                       owners_table: str, columns: list[str], owner_columns: list[str],
+                       on: str = "employee_id", principal: str | None = None,
+                       decrypt: tuple[str, ...] = ("salary",)) -> None:
+    """Create a persistent SQL view of the rows the reader owns, decrypted.
+
+    The view joins the current ownership map when queried (owners are read
+    at query time, ``current_user()`` unless a principal is given). As in
+    the DataFrame view, the data key reaches a row only through a join on
+    the scope that the ownership match releases, so a reader's predicate
+    on a decrypted column cannot be evaluated on rows they do not own.
+    Requires :func:`register_sql_functions` on ``database`` first.
+    """
+    db = _ident(database)
+    who = "current_user()" if principal is None else _q(principal)
+    spark.sql(f"""
+CREATE OR REPLACE VIEW {db}.data_keys AS
+SELECT w.scope,
+       max_by(CAST(aes_decrypt(unbase64(w.wrapped_dek), k.key, 'GCM', 'DEFAULT') AS STRING), k.id) AS dek,
+       max_by(CAST(aes_decrypt(unbase64(w.wrapped_aad), k.key, 'GCM', 'DEFAULT') AS STRING), k.id) AS aad
+FROM {db}.wrapped_keys w JOIN {db}.kek_ring k
+  ON k.key_name = w.key_name AND k.key_version = w.key_version AND k.key_enabled
+GROUP BY w.scope
+""")
+    select = []
+    for c in columns:
+        if c in decrypt:
+            select.append(
+                f"nvl(CAST(try_aes_decrypt(try_to_binary(regexp_replace(e.{_ident(c)}, '[\\\\r\\\\n]', ''), "
+                f"'base64'), k.dek, 'GCM', 'DEFAULT', k.aad) AS STRING), e.{_ident(c)}) AS {_ident(c)}"
+            )
+        else:
+            select.append(f"e.{_ident(c)}")
+    select += [f"m.{_ident(c)}" for c in owner_columns]
+    spark.sql(f"""
+CREATE OR REPLACE VIEW {db}.{_ident(view)} AS
+SELECT {', '.join(select)}
+FROM {encrypted_table} e
+JOIN {owners_table} m ON e.{_ident(on)} = m.{_ident(on)}
+LEFT JOIN {db}.data_keys k
+  ON k.scope = CASE WHEN m.manager_email = {who} THEN e.key_scope END
+WHERE m.manager_email = {who}
+""")

@@ -62,3 +62,42 @@ def test_sql_matches_dataframe_forms(spark, scratch_dir):
     register_sql_functions(spark, db, vault, "U1", principal="lead@x")
     rows = spark.sql(f"SELECT v, {db}.decrypt(c) AS d FROM cells").collect()
     assert all(r.v == r.d for r in rows)
+
+
+def test_sql_secure_view(spark, scratch_dir):
+    from sealroll.functions.sql import create_secure_view
+    from sealroll.operators.cells import encrypt_by_scope
+
+    t = dt.datetime(2024, 1, 1)
+    ring = spark.createDataFrame([(1, t.date(), t, t, "a", "a", "kek_one", 1, True, "KEK", _k("kek"))], RING_SCHEMA)
+    material = spark.createDataFrame([("U1", "kek_one", _k("dek"), "IVIVIVIVIVIV", "AAD00001")],
+                                     "scope string, key_name string, dek string, iv string, aad string")
+    vault = KeyVault.create(spark, f"{scratch_dir}/keys", ring, material)
+    db = "sealroll_view_test"
+    register_sql_functions(spark, db, vault, "U1", location=f"{scratch_dir}/db")
+    # Made-up roster and owner lines; the session user owns employees 1 and 2.
+    me = spark.sql("SELECT current_user()").first()[0]
+    staff = spark.createDataFrame([(1, "Ann", 100, "U1"), (2, "Bo", 200, "U1"), (3, "Cy", 300, "U1")],
+                                  "employee_id long, first_name string, salary int, unit string")
+    enc, _ = encrypt_by_scope(staff, "unit", vault.keys(), ["salary"])
+    enc.write.parquet(f"{scratch_dir}/enc")
+    owners = spark.createDataFrame([(9, 1, me), (9, 2, me), (8, 3, "someone.else")],
+                                   "manager_id long, employee_id long, manager_email string")
+    owners.write.parquet(f"{scratch_dir}/owners_v1")
+    spark.sql(f"CREATE TABLE {db}.enc USING parquet LOCATION '{scratch_dir}/enc'")
+    spark.sql(f"CREATE TABLE {db}.owners USING parquet LOCATION '{scratch_dir}/owners_v1'")
+    create_secure_view(spark, db, "payroll_decrypted", f"{db}.enc", f"{db}.owners",
+                       ["employee_id", "first_name", "salary"], ["manager_id", "manager_email"])
+    rows = spark.sql(f"SELECT employee_id, salary FROM {db}.payroll_decrypted").collect()
+    assert sorted((r.employee_id, r.salary) for r in rows) == [(1, "100"), (2, "200")]
+    # Employee 3's decrypted salary would appear in a cast error if it were
+    # ever decrypted before the ownership check.
+    probe = spark.sql(f"SELECT * FROM {db}.payroll_decrypted WHERE employee_id = 3 "
+                      "AND CAST(salary AS DATE) IS NOT NULL")
+    assert probe.collect() == []
+    # Ownership is read when the view is queried.
+    owners.where("employee_id <> 1").write.parquet(f"{scratch_dir}/owners_v2")
+    spark.sql(f"ALTER TABLE {db}.owners SET LOCATION '{scratch_dir}/owners_v2'")
+    spark.sql(f"REFRESH TABLE {db}.owners")
+    rows = spark.sql(f"SELECT employee_id FROM {db}.payroll_decrypted").collect()
+    assert [r.employee_id for r in rows] == [2]
