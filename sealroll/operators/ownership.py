@@ -10,7 +10,7 @@ end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 MAX_DEPTH = 10_000
@@ -23,6 +23,13 @@ def edges_of(lines: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _write_step(step: DataFrame, path: str) -> int:
+    """Write one step and return its row count, observed during the write."""
+    seen = Observation()
+    step.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return seen.get["rows"]
+
+
 def transitive_closure(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
     """All ``(manager_id, employee_id, depth)`` with depth the fewest edges.
 
@@ -43,11 +50,9 @@ def transitive_closure(spark: SparkSession, edges: DataFrame, work_dir: str) ->
             .join(seen, ["manager_id", "employee_id"], "left_anti")
         )
         depth += 1
-        path = f"{work_dir}/depth={depth}"
-        step.write.parquet(path)
-        frontier = spark.read.parquet(path)
-        if frontier.limit(1).count() == 0:
+        if _write_step(step, f"{work_dir}/depth={depth}") == 0:
             break
+        frontier = spark.read.parquet(f"{work_dir}/depth={depth}")
     return spark.read.parquet(work_dir).select(
         "manager_id", "employee_id", F.col("depth").cast("int")
     )
@@ -74,11 +79,9 @@ def reachable_from(spark: SparkSession, edges: DataFrame, roots: DataFrame, work
             .join(seen, "employee_id", "left_anti")
         )
         depth += 1
-        path = f"{work_dir}/depth={depth}"
-        step.write.parquet(path)
-        frontier = spark.read.parquet(path)
-        if frontier.limit(1).count() == 0:
+        if _write_step(step, f"{work_dir}/depth={depth}") == 0:
             break
+        frontier = spark.read.parquet(f"{work_dir}/depth={depth}")
     return spark.read.parquet(work_dir).select("employee_id", F.col("depth").cast("int"))
 
 
