@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealroll.operators.cells import decrypt_columns, encrypt_columns
+from sealroll.functions.crypto import seal
+from sealroll.operators.cells import SCOPE_COLUMN, decrypt_columns
 from sealroll.plans.deployment import DEFAULT_SCOPE, Deployment
 from sealroll.sources.roster_csv import (
     EXTRACT_PATTERN, LINE_PATTERN, latest_per_key, line_counts, parse_csv_lines,
@@ -98,17 +99,26 @@ def roster_merge_into_staff(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_csv_encrypted_load(spark: SparkSession, data_dir: str, scope: str = DEFAULT_SCOPE) -> DataFrame:
     """Load landed roster lines straight into an encrypted table.
 
-    Parsing and encryption run in one job, so no plaintext salary is ever
-    written; rejected lines (which carry no parsed salary) go to quarantine.
+    One pass parses the lines and writes a table partitioned by status:
+    accepted rows with salary sealed, and rejected lines for quarantine
+    with their raw text sealed too (a line rejected for its id still holds
+    a salary). No plaintext salary is ever written.
     """
     dep = Deployment(spark, data_dir, "roster_csv_encrypted_load")
     dep.vault.require_scope(scope)
     key = dep.vault.scope_key(scope)
     parsed = parse_csv_lines(dep.table("roster_lines"))
-    ok = parsed.where(F.col("status") == "ok").select(*PARSED_COLUMNS[:7])
-    stored = dep.write(encrypt_columns(ok, ["salary"], key, scope), "roster_encrypted")
-    rejected = parsed.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
-    dep.write(rejected, "roster_quarantine")
+    rejected = F.col("status") == "rejected"
+    sealed = parsed.select(
+        *PARSED_COLUMNS[:5],
+        seal(F.col("salary"), key["dek"], key["aad"]).alias("salary"),
+        "unit",
+        F.when(rejected, seal(F.col("line"), key["dek"], key["aad"])).alias("line"),
+        "reason",
+        "status",
+    ).withColumn(SCOPE_COLUMN, F.lit(scope))
+    sealed.write.partitionBy("status").parquet(dep.path("roster_encrypted"))
+    stored = spark.read.parquet(dep.path("roster_encrypted")).where(F.col("status") == "ok")
     return decrypt_columns(stored, ["salary"], key, on_error="null").select(
         "file_name", "line_no", "employee_id", "first_name", "last_name", "salary", "unit"
     )
