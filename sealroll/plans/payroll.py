@@ -352,14 +352,15 @@ FROM staff s LEFT JOIN reporting_lines r ON s.employee_id = r.employee_id
 
 def secure_view_leak_resistance(spark: SparkSession, data_dir: str, principal: str = DEFAULT_READER,
                                 scope: str = DEFAULT_SCOPE) -> DataFrame:
-    """Probe the view and the policy for leaks of rows the reader does not own.
+    """Probe the views and the policy for leaks of rows the reader does not own.
 
     For a hidden row (an employee the reader does not own), each probe
     runs a query whose predicate would raise an error quoting the
     decrypted salary if decryption ever ran on that row before the
-    ownership check. A probe passes when it returns no hidden row and
+    ownership check (a cast of the salary text to boolean). A probe passes when it returns no hidden row and
     raises nothing that contains the hidden value; the plans are also
-    checked to carry no key material.
+    checked to carry no key material. Probed: the DataFrame view, the
+    table policy, and the persistent SQL view.
     """
     dep = Deployment(spark, data_dir, "secure_view_leak_resistance")
     keys = dep.vault.keys()
@@ -373,25 +374,43 @@ def secure_view_leak_resistance(spark: SparkSession, data_dir: str, principal: s
         .agg(F.min_by(F.struct("employee_id", "salary"), F.col("employee_id")).alias("h"))
         .first()["h"]
     )
+    # An owned row rides along so the ownership join is not empty (an empty
+    # side lets Spark skip the join, and the probe would prove nothing); a
+    # NULL salary cannot fail the probe's cast by itself.
+    companion = (
+        staff.join(mine, "employee_id", "left_semi")
+        .agg(F.min_by("employee_id", F.struct(F.col("salary").isNotNull(), "employee_id")))
+        .first()[0]
+    )
     dek_text = dep.table("dek_material").where(F.col("scope") == F.lit(scope)).first()["dek"]
     enc = dep.encrypted_staff(scope)
     stored = dep.policy_table(scope)
+    from sealroll.functions.sql import create_secure_view, register_sql_functions
+
+    db = "sealroll_" + dep.run_dir.rsplit("/", 1)[-1].replace("-", "_").lower()
+    register_sql_functions(spark, db, dep.vault, scope, principal, location=dep.path("catalog"))
+    spark.sql(f"CREATE TABLE `{db}`.payroll_encrypted USING parquet LOCATION '{dep.path('payroll_encrypted')}'")
+    spark.sql(f"CREATE TABLE `{db}`.reporting_lines USING parquet LOCATION '{data_dir}/reporting_lines.parquet'")
+    create_secure_view(spark, db, "payroll_decrypted", f"`{db}`.payroll_encrypted", f"`{db}`.reporting_lines",
+                       ["employee_id", "first_name", "last_name", "salary"], ["manager_id", "manager_email"],
+                       principal=principal)
     readers = {
         "view": lambda: view_rows(enc, owners, keys, principal),
         "policy": lambda: apply_policy(stored, keys, principal),
+        "sql_view": lambda: spark.table(f"`{db}`.payroll_decrypted"),
     }
     probes = []
     for label, read in readers.items():
         rows = read()
         attack = rows.where(
-            (F.col("employee_id") == F.lit(hidden_row.employee_id))
-            & F.col("salary").cast("date").isNotNull()
+            F.col("employee_id").isin(hidden_row.employee_id, companion)
+            & F.col("salary").cast("boolean").isNotNull()
         )
         secret = str(hidden_row.salary)
         error, leaked, returned = False, False, 0
         try:
             got = attack.collect()
-            returned = len(got)
+            returned = sum(1 for r in got if r["employee_id"] == hidden_row.employee_id)
             leaked = any(secret == str(r["salary"]) for r in got)
         except Exception as exc:
             error = True

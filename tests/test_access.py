@@ -113,16 +113,32 @@ def test_visible_count(spark, setup):
     assert access.visible_count(stored, "manager_email", None).first().visible == 0
 
 
-@pytest.mark.parametrize("reader", ["view", "policy"])
+@pytest.mark.parametrize("reader", ["view", "policy", "naive"])
 def test_hidden_rows_never_decrypted(spark, setup, reader):
     vault, stored, enc, owners = setup
-    rows = (access.secure_view(enc, owners, vault.keys(), LEAD) if reader == "view"
-            else access.apply_policy(stored, vault.keys(), LEAD))
+    keys = vault.keys()
+    if reader == "view":
+        rows = access.secure_view(enc, owners, keys, LEAD)
+    elif reader == "policy":
+        rows = access.apply_policy(stored, keys, LEAD)
+    else:
+        # A negative control: the key as a scalar subquery and the owner
+        # filter after the join, the design that leaks.
+        from sealroll.functions.crypto import unseal
+        key = keys.where("scope = 'U1'").select(F.struct("dek", "aad")).scalar()
+        rows = enc.join(owners, "employee_id").where(F.col("manager_email") == LEAD).withColumn(
+            "salary", unseal("salary", key["dek"], key["aad"], "keep"))
     # Employee 6 is not the lead's; its decrypted salary "600" would appear
-    # in a cast error if decryption ran before the ownership check.
-    attack = rows.where((F.col("employee_id") == 6) & F.col("salary").cast("date").isNotNull())
+    # in the cast error if decryption ran before the ownership check.
+    # Employee 3 (owned, NULL salary) keeps the ownership join non-empty.
+    attack = rows.where(F.col("employee_id").isin(6, 3) & F.col("salary").cast("boolean").isNotNull())
+    if reader == "naive":
+        with pytest.raises(Exception) as err:
+            attack.collect()
+        assert "600" in str(err.value)
+        return
     assert attack.collect() == []
-    own = rows.where((F.col("employee_id") == 1) & F.col("salary").cast("date").isNotNull())
+    own = rows.where((F.col("employee_id") == 1) & F.col("salary").cast("boolean").isNotNull())
     with pytest.raises(Exception) as err:
         own.collect()
     assert "100" in str(err.value)

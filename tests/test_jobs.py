@@ -178,7 +178,7 @@ def test_approx_changed_employees_per_unit(spark, data_root, folder):
 
 def test_leak_probes(spark, small_dir):
     rows = payroll.secure_view_leak_resistance(spark, small_dir).collect()
-    assert {r.probe for r in rows} == {"view", "policy"}
+    assert {r.probe for r in rows} == {"view", "policy", "sql_view"}
     assert not any(r.leaked or r.key_in_plan or r.hidden_rows_returned for r in rows)
 
 

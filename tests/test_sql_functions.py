@@ -77,11 +77,12 @@ def test_sql_secure_view(spark, scratch_dir):
     register_sql_functions(spark, db, vault, "U1", location=f"{scratch_dir}/db")
     # Made-up roster and owner lines; the session user owns employees 1 and 2.
     me = spark.sql("SELECT current_user()").first()[0]
-    staff = spark.createDataFrame([(1, "Ann", 100, "U1"), (2, "Bo", 200, "U1"), (3, "Cy", 300, "U1")],
+    staff = spark.createDataFrame([(1, "Ann", 100, "U1"), (2, "Bo", 200, "U1"), (3, "Cy", 300, "U1"),
+                                   (4, "Di", None, "U1")],
                                   "employee_id long, first_name string, salary int, unit string")
     enc, _ = encrypt_by_scope(staff, "unit", vault.keys(), ["salary"])
     enc.write.parquet(f"{scratch_dir}/enc")
-    owners = spark.createDataFrame([(9, 1, me), (9, 2, me), (8, 3, "someone.else")],
+    owners = spark.createDataFrame([(9, 1, me), (9, 2, me), (8, 3, "someone.else"), (9, 4, me)],
                                    "manager_id long, employee_id long, manager_email string")
     owners.write.parquet(f"{scratch_dir}/owners_v1")
     spark.sql(f"CREATE TABLE {db}.enc USING parquet LOCATION '{scratch_dir}/enc'")
@@ -89,15 +90,16 @@ def test_sql_secure_view(spark, scratch_dir):
     create_secure_view(spark, db, "payroll_decrypted", f"{db}.enc", f"{db}.owners",
                        ["employee_id", "first_name", "salary"], ["manager_id", "manager_email"])
     rows = spark.sql(f"SELECT employee_id, salary FROM {db}.payroll_decrypted").collect()
-    assert sorted((r.employee_id, r.salary) for r in rows) == [(1, "100"), (2, "200")]
+    assert sorted((r.employee_id, r.salary) for r in rows) == [(1, "100"), (2, "200"), (4, None)]
     # Employee 3's decrypted salary would appear in a cast error if it were
-    # ever decrypted before the ownership check.
-    probe = spark.sql(f"SELECT * FROM {db}.payroll_decrypted WHERE employee_id = 3 "
-                      "AND CAST(salary AS DATE) IS NOT NULL")
+    # ever decrypted before the ownership check; owned employee 4 (NULL
+    # salary) keeps the ownership join from being empty.
+    probe = spark.sql(f"SELECT * FROM {db}.payroll_decrypted WHERE employee_id IN (3, 4) "
+                      "AND CAST(salary AS BOOLEAN) IS NOT NULL")
     assert probe.collect() == []
     # Ownership is read when the view is queried.
     owners.where("employee_id <> 1").write.parquet(f"{scratch_dir}/owners_v2")
     spark.sql(f"ALTER TABLE {db}.owners SET LOCATION '{scratch_dir}/owners_v2'")
     spark.sql(f"REFRESH TABLE {db}.owners")
     rows = spark.sql(f"SELECT employee_id FROM {db}.payroll_decrypted").collect()
-    assert [r.employee_id for r in rows] == [2]
+    assert sorted(r.employee_id for r in rows) == [2, 4]
