@@ -149,3 +149,17 @@ def test_no_key_in_plans(spark, setup):
     plan = access.apply_policy(stored, vault.keys(), LEAD)._jdf.queryExecution().toString()
     assert _k("dek") not in plan and _k("kek") not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_column_mask_and_encrypt_with_owners(spark, setup, scratch_dir):
+    from sealroll.functions.crypto import unseal
+
+    vault, _, _, owners = setup
+    staff = spark.createDataFrame([(1, 100), (7, 700)], "employee_id long, salary int")
+    key = vault.scope_key("U1")
+    stored = access.encrypt_with_owners(staff, owners, key, "U1")
+    stored.write.parquet(f"{scratch_dir}/ewo")
+    stored = spark.read.parquet(f"{scratch_dir}/ewo")
+    assert sorted((r.employee_id, r.manager_id) for r in stored.collect()) == [(1, 10), (7, None)]
+    masked = access.column_mask(stored, {"salary": lambda c: unseal(c, key["dek"], key["aad"])})
+    assert sorted((r.employee_id, r.salary) for r in masked.collect()) == [(1, "100"), (7, "700")]

@@ -84,3 +84,21 @@ def test_cells_differ_between_runs(spark, scratch_dir):
     assert a.select("ca").distinct().count() == a.count()
     back = decrypt_columns(spark.read.parquet(f"{scratch_dir}/a"), ["salary"], key, restore_types=True)
     assert back.join(staff, ["employee_id", "salary"]).count() == staff.count()
+
+
+def test_encrypt_deterministic(spark, scratch_dir):
+    from sealroll.operators.cells import encrypt_deterministic
+
+    vault = _vault(spark, scratch_dir)
+    key = vault.scope_key("U1", with_iv_pads=True)
+    staff = _staff(spark).withColumn("salary", F.col("salary") % 3)
+    cells = encrypt_deterministic(staff, ["salary"], key, "U1").where("salary IS NOT NULL")
+    cells.write.parquet(f"{scratch_dir}/det")
+    cells = spark.read.parquet(f"{scratch_dir}/det")
+    per = cells.join(staff.select("employee_id", F.col("salary").alias("v")), "employee_id").groupBy("v").agg(
+        F.countDistinct("salary").alias("n"))
+    assert all(r.n == 1 for r in per.collect())
+    assert cells.select("salary").distinct().count() == per.count()
+    other = vault.scope_key("U2", with_iv_pads=True)
+    again = encrypt_deterministic(staff, ["salary"], other, "U2").where("salary IS NOT NULL")
+    assert again.join(cells, "salary").count() == 0
