@@ -18,6 +18,7 @@ from sealroll.operators.access import (
 from sealroll.operators.cells import decrypt_by_scope
 from sealroll.operators.stats import band_of, basic_stats, exact_median, top_k_per_group, value_counts
 from sealroll.plans.deployment import DEFAULT_READER, DEFAULT_SCOPE, Deployment, salary_int
+from sealroll.sources.storage import preview_table
 
 PAYROLL_COLUMNS = ["employee_id", "first_name", "last_name", "manager_id", "manager_email", "salary"]
 
@@ -53,9 +54,15 @@ def payroll_view_protection(spark: SparkSession, data_dir: str, principal: str =
 
 def payroll_policy_protection(spark: SparkSession, data_dir: str, principal: str = DEFAULT_READER,
                               scope: str = DEFAULT_SCOPE) -> DataFrame:
-    """Store staff joined to owners with salary encrypted, read through its policy."""
+    """Store staff joined to owners with salary encrypted, read through its policy.
+
+    Owners are frozen into the stored table, unowned rows kept with NULL
+    owners; five stored rows are previewed (salary as ciphertext) beside
+    the table before the policy read.
+    """
     dep = Deployment(spark, data_dir, "payroll_policy_protection")
     stored = dep.policy_table(scope)
+    dep.write(preview_table(stored, 5, "employee_id"), "payroll_data_preview")
     return apply_policy(stored, dep.vault.keys(), principal).select(*PAYROLL_COLUMNS)
 
 
