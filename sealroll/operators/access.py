@@ -27,9 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealroll.functions.crypto import unseal
-from sealroll.operators.cells import (
-    META_KEY, SCOPE_COLUMN, broadcast_if_bounded, column_info, key_table,
-)
+from sealroll.operators.cells import META_KEY, SCOPE_COLUMN, broadcast_if_bounded, key_table
 
 OWNER_COLUMNS = ["manager_id", "manager_email"]
 ROW_FILTER_OWNER = "owner"
@@ -121,10 +119,6 @@ def secure_view(enc: DataFrame, owners: DataFrame, keys: DataFrame, principal: s
     return out.select(*base, *OWNER_COLUMNS)
 
 
-def view_columns(enc: DataFrame) -> list[str]:
-    return [c for c in enc.columns if c != SCOPE_COLUMN] + OWNER_COLUMNS
-
-
 # --- policies stored with the table ---------------------------------------
 
 def with_policy(df: DataFrame, owner_col: str, masked: Iterable[str]) -> DataFrame:
@@ -197,7 +191,3 @@ def masked_read(stored: DataFrame, keys: DataFrame) -> DataFrame:
         c: unseal(F.col(c), F.col("_k_dek"), F.col("_k_aad"), "keep", c) for c in masked
     })
     return out.select(*[c for c in stored.columns if c != SCOPE_COLUMN])
-
-
-def stored_info(stored: DataFrame, column: str) -> dict:
-    return column_info(stored, column)
