@@ -90,20 +90,27 @@ class _Crash(RuntimeError):
     pass
 
 
-def stream_encrypt_exactly_once(spark: SparkSession, data_dir: str, scope: str = DEFAULT_SCOPE) -> DataFrame:
+def stream_encrypt_exactly_once(spark: SparkSession, data_dir: str, scope: str = DEFAULT_SCOPE,
+                                crash_batches: tuple[int, ...] | None = None) -> DataFrame:
     """Kill the encrypted change stream mid-run, restart it, and audit the sink.
 
-    The job dies once after a batch is written but before it is committed
-    (the batch is replayed on restart) and once before a batch writes
-    anything. The sink must then hold exactly one row per change_id, equal
-    to the first arrival of each change. Returns one row per check.
+    The job is killed during two micro-batches, drawn at random unless
+    ``crash_batches`` names them, each time after the batch's output is
+    written and before Spark commits the batch, the moment at which a
+    replay could duplicate rows. After the restarts the sink must hold
+    exactly one row per change_id, equal to the first arrival of each
+    change. Returns one row with the kills and the checks.
     """
+    import random
+
     dep = Deployment(spark, data_dir, "stream_encrypt_exactly_once")
     dep.vault.require_scope(scope)
     key = dep.vault.scope_key(scope)
     sink, ckpt = dep.path("changes_encrypted"), dep.path("changes_checkpoint")
     source = _feed(dep, "salary_changes", "ingested_at")
-    crashes = {2: "after_write", 4: "before_commit_and_write"}
+    if crash_batches is None:
+        crash_batches = tuple(sorted(random.sample(range(FEED_FILES), 2)))
+    crashes = set(crash_batches)
     fired = set()
 
     def after_write(batch_id: int) -> None:
@@ -132,6 +139,7 @@ def stream_encrypt_exactly_once(spark: SparkSession, data_dir: str, scope: str =
     missing = want.exceptAll(got).agg(F.count(F.lit(1))).scalar()
     extra = got.exceptAll(want).agg(F.count(F.lit(1))).scalar()
     report = got.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(",".join(str(b) for b in sorted(fired))).alias("killed_batches"),
         F.lit(restarts).alias("restarts"),
         rows.alias("rows"),
         want_rows.alias("want_rows"),

@@ -35,6 +35,29 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
+def stamp_new_files(spark: SparkSession, folder: str, known: set[str], millis: int) -> set[str]:
+    """Set the modification time of files in ``folder`` not in ``known``.
+
+    Returns the folder's data files after stamping. File stream sources
+    take files oldest first; stamping each appended slice with a strictly
+    later time keeps that order even where the store's clock is coarse.
+    Stores that cannot set times keep their own.
+    """
+    fs, hpath = _fs_and_path(spark, folder)
+    files = set()
+    for status in fs.listStatus(hpath):
+        name = str(status.getPath().getName())
+        if name.startswith("_") or name.startswith("."):
+            continue
+        files.add(name)
+        if name not in known:
+            try:
+                fs.setTimes(status.getPath(), millis, -1)
+            except Exception:
+                pass
+    return files
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or manifest file (UTF-8), replacing it."""
     fs, hpath = _fs_and_path(spark, path)

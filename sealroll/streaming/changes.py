@@ -12,6 +12,7 @@ salaries are encrypted before anything is written.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sealroll.functions.crypto import seal
-from sealroll.sources.storage import path_exists
+from sealroll.sources.storage import path_exists, stamp_new_files
 
 BATCH_COLUMN = "batch_id"
 MAX_BROADCAST_IDS = 5_000_000
@@ -201,10 +202,13 @@ def land_in_order(df: DataFrame, order_col: str, path: str, files: int) -> str:
        .withColumn("_slice", F.spark_partition_id())
        .write.partitionBy("_slice").parquet(staged))
     feed = f"{path}/feed"
+    seen: set[str] = set()
+    start = int(time.time() * 1000)
     for i in range(files):
         part = f"{staged}/_slice={i}"
         if path_exists(spark, part):
             spark.read.parquet(part).write.mode("append").parquet(feed)
+            seen = stamp_new_files(spark, feed, seen, start + 1000 * i)
     return feed
 
 

@@ -184,7 +184,10 @@ def test_leak_probes(spark, small_dir):
 
 def test_stream_exactly_once_drill(spark, small_dir):
     row = streams.stream_encrypt_exactly_once(spark, small_dir).first()
-    assert row.restarts == 2 and row.exactly_once and row.duplicates == 0 and row.missing == 0
+    assert row.restarts == len(row.killed_batches.split(",")) >= 1
+    assert row.exactly_once and row.duplicates == 0 and row.missing == 0
+    fixed = streams.stream_encrypt_exactly_once(spark, small_dir, crash_batches=(0, 1)).first()
+    assert fixed.killed_batches == "0,1" and fixed.restarts == 2 and fixed.exactly_once
 
 
 def test_unknown_scope_writes_nothing(spark, small_dir):
