@@ -1,9 +1,9 @@
 """Per-group statistics that stay distributed when one group is huge.
 
 One owner may see a third of all rows, so nothing here gathers a group's
-rows into one task: exact quantiles select ranks through a histogram of
-value buckets, and top-k runs on salted sub-groups before a final pick
-over at most ``salt * k`` candidates per group.
+rows into one task: exact medians aggregate per-value counts (bounded by
+distinct values, not rows), and top-k relies on Spark's partial window
+group limit, or on salted sub-groups for large k.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql.types import IntegralType
 from pyspark.sql import functions as F
 
 QUANTILE_BUCKET_WIDTH = 1024
@@ -46,14 +47,24 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str,
 
     The middle value, or the mean of the two middle values for an even
     count, as double. Works on per-value counts (pass ``counts`` from
-    :func:`value_counts` to share them): counts per coarse bucket find the
-    bucket holding each middle rank, then counts per distinct value inside
-    those buckets find the value. Window partitions hold at most one
-    group's buckets, or one bucket's distinct values, never a group's rows.
+    :func:`value_counts` to share them). Integer columns use the exact
+    ``percentile`` aggregate weighted by the counts. Other columns select
+    ranks through a histogram: counts per coarse bucket find the bucket
+    holding each middle rank, then counts per distinct value inside those
+    buckets find the value; window partitions hold at most one group's
+    buckets, or one bucket's distinct values, never a group's rows.
     """
     groups = list(groups)
     if counts is None:
         counts = value_counts(df, groups, value)
+    if isinstance(counts.schema[value].dataType, IntegralType):
+        # Integer values: Spark's exact percentile over the per-value counts
+        # is one mergeable aggregate whose state per group is bounded by
+        # the number of distinct values, not by the group's rows; at the
+        # middle it interpolates the two middle values, as the median does.
+        return counts.groupBy(*groups).agg(
+            F.percentile(F.col(value), 0.5, F.col("_m")).cast("double").alias("median")
+        )
     per_value = counts.select(*groups, F.col(value).alias("_v"), "_m").withColumn(
         "_b", F.floor(F.col("_v") / QUANTILE_BUCKET_WIDTH)
     )
@@ -90,16 +101,23 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
                     rank_col: str = "rank", salt: int = TOP_K_SALT) -> DataFrame:
     """The first ``k`` rows of each group under ``order``, with their rank.
 
-    Rows are first ranked inside ``salt`` hash sub-groups, which splits a
-    hot group over many tasks; only each sub-group's top ``k`` reach the
-    final ranking. Identical rows stay separate rows.
+    For ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``
+    Spark plans ``row_number() <= k`` with a partial group limit on every
+    map task, so at most ``k`` rows per group and task are shuffled and a
+    hot group costs no more than any other. Beyond that threshold rows are
+    first ranked inside ``salt`` hash sub-groups, and only each
+    sub-group's top ``k`` reach the final ranking. Identical rows stay
+    separate rows.
     """
     groups = list(groups)
     order = list(order)
+    final = Window.partitionBy(*groups).orderBy(*order)
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if k <= threshold:
+        return df.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt)))
     first = Window.partitionBy(*groups, "_salt").orderBy(*order)
     local = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
-    final = Window.partitionBy(*groups).orderBy(*order)
     return (
         local.drop("_salt", "_r")
         .withColumn(rank_col, F.row_number().over(final))

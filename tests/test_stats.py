@@ -22,9 +22,13 @@ def _rows(seed=7):
     return rows
 
 
-def test_exact_median(spark):
+import pytest
+
+
+@pytest.mark.parametrize("value_type", ["int", "double"])
+def test_exact_median(spark, value_type):
     rows = _rows()
-    df = spark.createDataFrame(rows, "g string, e int, v int")
+    df = spark.createDataFrame(rows, "g string, e int, v int").withColumn("v", F.col("v").cast(value_type))
     got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
     groups = {}
     for g, _, v in rows:
@@ -35,10 +39,16 @@ def test_exact_median(spark):
         assert got[g] == statistics.median(vals), g
 
 
-def test_top_k_per_group(spark):
+@pytest.mark.parametrize("threshold", ["1000", "1"])
+def test_top_k_per_group(spark, threshold):
     rows = _rows(11)
     df = spark.createDataFrame(rows, "g string, e int, v int").where("v IS NOT NULL")
-    top = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("e").asc()], 3)
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", threshold)
+    try:
+        top = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("e").asc()], 3).cache()
+        top.count()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
     got = {}
     for r in top.collect():
         got.setdefault(r.g, []).append((r.rank, r.v, r.e))
