@@ -129,8 +129,15 @@ def _rewrap(vault: KeyVault, plan: DataFrame) -> None:
     # Verify before the old versions are retired: the new snapshot must
     # unwrap to exactly the material of the previous one.
     old = _material(vault, vault.wrapped.read(before_version))
-    new = _material(vault, vault.wrapped.read())
-    if old.exceptAll(new).limit(1).count() or new.exceptAll(old).limit(1).count():
+    new = _material(vault, vault.wrapped.read()).select(
+        "scope", *[F.col(p).alias(f"_new_{p}") for p in MATERIAL_PARTS]
+    )
+    same = None
+    for p in MATERIAL_PARTS:
+        cond = F.col(p).eqNullSafe(F.col(f"_new_{p}"))
+        same = cond if same is None else same & cond
+    differs = old.join(new, "scope", "full").where(~same)
+    if differs.limit(1).count():
         vault.wrapped.write(vault.wrapped.read(before_version))
         raise RotationError("re-wrapped keys do not unwrap to the original material")
 
