@@ -16,6 +16,7 @@ RING_SCHEMA = (
     "created_by string, managed_by string, key_name string, key_version int, key_enabled boolean, "
     "key_type string, key string"
 )
+# A made-up owner address for the tests.
 LEAD = "lead@corp.example.com"
 
 

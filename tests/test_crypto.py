@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sealroll.functions import crypto
 
+# Throwaway keys and associated data, made up for the tests.
 KEY = "k" * 32
 OTHER_KEY = "z" * 32
 AAD = "AAD00000"

@@ -31,6 +31,7 @@ def test_sql_matches_dataframe_forms(spark, scratch_dir):
                                      "scope string, key_name string, dek string, iv string, aad string")
     vault = KeyVault.create(spark, f"{scratch_dir}/keys", ring, material)
     db = "sealroll_sql_test"
+    # "lead@x" is a made-up principal for the test.
     register_sql_functions(spark, db, vault, "U1", principal="lead@x", location=f"{scratch_dir}/db")
     keys = vault.keys().where("scope = 'U1'").first()
     # Made-up values with NULL, empty and non-ASCII text.
