@@ -142,7 +142,10 @@ def encrypt_by_scope(df: DataFrame, scope_col: str, keys: DataFrame, cols: Itera
 
     ``scope_col`` is matched exactly against ``keys.scope``. Returns
     ``(stored, quarantine)``: rows with a key, encrypted, with
-    ``key_scope``; and the untouched rows whose scope has no usable key.
+    ``key_scope``; and the rows whose scope has no usable key, with the
+    sensitive ``cols`` left out (a quarantine must not become a clear copy
+    of them; the rows are re-run from their source once a key exists) and
+    a ``reason``.
     """
     cols = list(cols)
     k = broadcast_if_bounded(key_table(keys))
@@ -161,7 +164,10 @@ def encrypt_by_scope(df: DataFrame, scope_col: str, keys: DataFrame, cols: Itera
         .withColumn(SCOPE_COLUMN, F.col("_k_scope"))
         .select(*df.columns, SCOPE_COLUMN)
     )
-    quarantine = joined.where(F.col("_k_dek").isNull()).select(*df.columns)
+    reason = F.when(F.col(scope_col).isNull(), "null_scope").otherwise("no_usable_key")
+    quarantine = joined.where(F.col("_k_dek").isNull()).select(
+        *[c for c in df.columns if c not in cols], reason.alias("reason")
+    )
     return stored, quarantine
 
 

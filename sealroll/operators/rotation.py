@@ -171,9 +171,10 @@ def rotate_kek(vault: KeyVault, verify: Callable[[KeyVault], None] | None = None
         j = f"{vault.root}/rotations/{JOURNAL_PREFIX}{len(_journals(vault)) + 1:06d}"
         rotation_plan(vault.ring.read()).write.parquet(f"{j}/plan")
         plan = spark.read.parquet(f"{j}/plan")
+        done = 0
     else:
         j, plan = found
-    done = rotation_stage(vault, plan)
+        done = rotation_stage(vault, plan)
     steps = [_save_new_versions, _rewrap, _disable_old]
     for stage in range(done, 3):
         steps[stage](vault, plan)
