@@ -31,16 +31,21 @@ def _batch_path(sink: str, batch_id: int) -> str:
     return f"{sink}/{BATCH_COLUMN}={batch_id}"
 
 
-def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
+def write_batch_once(df: DataFrame, sink: str, batch_id: int, stateful: bool = False) -> None:
     """Write one micro-batch's rows into its own folder, at most once.
 
     A batch that Spark replays after a crash has the same id and input. If
     its folder was already committed (``_SUCCESS`` present) the replay
     writes nothing; otherwise it writes the folder (leftovers of a failed
     attempt sit in ``_temporary`` and are never read). Nothing is deleted.
+    A replayed batch of a ``stateful`` query is still executed, into the
+    ``noop`` sink, because its aggregation state must be committed for the
+    batch.
     """
     path = _batch_path(sink, batch_id)
     if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        if stateful:
+            df.write.format("noop").mode("overwrite").save()
         return
     df.write.mode("append").parquet(path)
 
@@ -108,7 +113,8 @@ def encrypt_change_stream(changes: DataFrame, key: Column, sink: str, checkpoint
     )
 
 
-def latest_salary_stream(changes: DataFrame, key: Column, table: str, checkpoint: str) -> StreamingQuery:
+def latest_salary_stream(changes: DataFrame, key: Column, table: str, checkpoint: str,
+                         after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Upsert each employee's winning change into an encrypted table per batch.
 
     Each batch writes its per-employee winners (salary encrypted) as a
@@ -126,6 +132,8 @@ def latest_salary_stream(changes: DataFrame, key: Column, table: str, checkpoint
             .withColumn("salary", seal(F.col("salary"), key["dek"], key["aad"]))
         )
         write_batch_once(winners, table, batch_id)
+        if after_write is not None:
+            after_write(batch_id)
 
     return (
         changes.writeStream.foreachBatch(write_batch)
@@ -150,7 +158,8 @@ def utc_day(ts: Column) -> Column:
 
 
 def reader_activity_stream(sessions: DataFrame, sink: str, checkpoint: str,
-                           watermark: str = "1 day") -> StreamingQuery:
+                           watermark: str = "1 day",
+                           after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Sessions and distinct clients per (UTC day, principal), updated per batch.
 
     A streaming aggregation with a watermark on ``started_at``: its state
@@ -169,7 +178,9 @@ def reader_activity_stream(sessions: DataFrame, sink: str, checkpoint: str,
             utc_day(F.col("w.start")).alias("day"), "principal", "sessions",
             F.size("_clients").cast("long").alias("clients"),
         )
-        write_batch_once(rows, sink, batch_id)
+        write_batch_once(rows, sink, batch_id, stateful=True)
+        if after_write is not None:
+            after_write(batch_id)
 
     return (
         counts.writeStream.outputMode("update").foreachBatch(write_batch)

@@ -94,3 +94,51 @@ def test_reader_activity_resumes(spark, scratch_dir):
         n, cs = want.get(k, (0, set()))
         want[k] = (n + 1, cs | {c})
     assert got == {k: (n, len(cs)) for k, (n, cs) in want.items()}
+
+
+def _crash_once(at):
+    fired = []
+
+    def hook(batch_id):
+        if batch_id == at and not fired:
+            fired.append(batch_id)
+            raise RuntimeError("made-up crash after the write, before the commit")
+    return hook
+
+
+def test_latest_stream_resumes_after_crash(spark, scratch_dir):
+    changes = _changes(spark)
+    feed = land_in_order(changes, "ingested_at", f"{scratch_dir}/land", 4)
+    key = _key(spark)
+    src = file_stream(spark, feed, changes.schema)
+    hook = _crash_once(1)
+    with pytest.raises(StreamingQueryException):
+        latest_salary_stream(src, key, f"{scratch_dir}/t", f"{scratch_dir}/ck", hook).awaitTermination()
+    latest_salary_stream(src, key, f"{scratch_dir}/t", f"{scratch_dir}/ck", hook).awaitTermination()
+    got = {r.employee_id: r.change_id for r in read_latest_salaries(spark, f"{scratch_dir}/t").collect()}
+    rows = [r for r in changes.collect() if r.salary is not None]
+    want = {}
+    for r in rows:
+        k = (r.effective_at, r.ingested_at, r.change_id)
+        if r.employee_id not in want or k > want[r.employee_id][0]:
+            want[r.employee_id] = (k, r.change_id)
+    assert got == {e: v[1] for e, v in want.items()}
+
+
+def test_reader_activity_no_double_count_after_crash(spark, scratch_dir):
+    t0 = dt.datetime(2024, 3, 1, 22, 0)
+    rows = [(i, f"p{i % 3}", t0 + dt.timedelta(hours=3 * i), f"c{i % 2}") for i in range(40)]
+    sessions = spark.createDataFrame(rows, "session_id long, principal string, started_at timestamp, client string")
+    feed = land_in_order(sessions, "started_at", f"{scratch_dir}/land", 4)
+    src = file_stream(spark, feed, sessions.schema)
+    hook = _crash_once(2)
+    with pytest.raises(StreamingQueryException):
+        reader_activity_stream(src, f"{scratch_dir}/sink", f"{scratch_dir}/ck", after_write=hook).awaitTermination()
+    reader_activity_stream(src, f"{scratch_dir}/sink", f"{scratch_dir}/ck", after_write=hook).awaitTermination()
+    got = {(r.day, r.principal): (r.sessions, r.clients) for r in read_reader_activity(spark, f"{scratch_dir}/sink").collect()}
+    want = {}
+    for _, p, ts, c in rows:
+        k = (ts.date(), p)
+        n, cs = want.get(k, (0, set()))
+        want[k] = (n + 1, cs | {c})
+    assert got == {k: (n, len(cs)) for k, (n, cs) in want.items()}
