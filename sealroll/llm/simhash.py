@@ -2,19 +2,19 @@
 
 A fingerprint has 64 bits. It is cut into three segments, each read as a word
 of the perfect binary Golay code (23 bits, 12 of them information, distance 7).
-Fingerprints that differ in at most three bits differ in at most one bit in two
-of the three segments, since otherwise two segments would hold two errors each.
-Of two words that differ in one bit, the codeword nearest to the first lies
-within distance four of the second. So each segment has one nearest codeword
-and one to six codewords within distance four, and keys that pair the nearest
-codeword of one segment with the near ones of another are shared by every such
-pair of fingerprints. Groups of equal keys are compared bit by bit.
+If two fingerprints differ
+in at most three bits, then either one segment is equal and another differs in
+at most one bit, or each segment differs in one bit. Of two words that differ in
+at most one bit, the codeword nearest to the first lies within distance four of
+the second. Each word has one nearest codeword and one to six within distance
+four, so keys made of equal segments and indices of near codewords are shared by
+every such pair of fingerprints. Groups of equal keys are compared bit by bit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -98,15 +98,17 @@ def _golay() -> tuple[np.ndarray, np.ndarray]:
 def golay_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``values`` (unsigned 64 bits) and their keys, each key once per row."""
     remainders, patterns = _golay()
-    near = []
+    words, near = [], []
     for first, width in SEGMENTS:
         word = ((values >> np.uint64(first)) & np.uint64((1 << width) - 1)).astype(np.int64)
         errors = patterns[remainders[word >> 11] ^ (word & 2047)]
+        words.append(word[:, None])
         near.append((word[:, None] ^ errors) >> 11)
-    keys = []
-    for number, (a, b) in enumerate(combinations(range(3), 2)):
-        keys.append(number << 24 | near[a] << 12 | near[b][:, :1])
-        keys.append(number << 24 | near[a][:, :1] << 12 | near[b])
+    keys = [number << 36 | words[a] << 12 | near[b] for number, (a, b) in enumerate(permutations(range(3), 2))]
+    # The first segment is decoded as by one fingerprint, the others as by the other.
+    a, b, c = near
+    keys.append(6 << 36 | a << 24 | b[:, :1] << 12 | c[:, :1])
+    keys += [6 << 36 | a[:, :1] << 24 | b << 12 | c[:, i : i + 1] for i in range(6)]
     keys = np.sort(np.concatenate(keys, axis=1), axis=1)
     first = np.ones(keys.shape, bool)
     first[:, 1:] = keys[:, 1:] != keys[:, :-1]
