@@ -59,11 +59,16 @@ def column_mask(df: DataFrame, masks: dict[str, Callable[[Column], Column]]) ->
     return df.withColumns({c: fn(F.col(c)) for c, fn in masks.items()})
 
 
+#: Stands for the session's current user where ``None`` is a reader without a name.
+SESSION_USER = object()
+
+
 def visible_count(df: DataFrame, owner_col: str = "manager_email",
-                  principal: str | None = None) -> DataFrame:
-    """One row: the principal and how many rows it can see."""
-    return row_filter(df, owner_col, principal).agg(F.count(F.lit(1)).alias("visible")).select(
-        principal_column(principal).alias("principal"), "visible"
+                  principal: str | None | object = SESSION_USER) -> DataFrame:
+    """One row: the principal and how many rows it can see; a NULL principal sees none."""
+    reader = F.current_user() if principal is SESSION_USER else F.lit(principal).cast("string")
+    return df.where(F.col(owner_col) == reader).agg(F.count(F.lit(1)).alias("visible")).select(
+        reader.alias("principal"), "visible"
     )
 
 

@@ -29,7 +29,7 @@ def classify_cells(cell: Column) -> Column:
     return (
         F.when(cell.isNull(), "null")
         .when(cell == "", "empty")
-        .when(cell.rlike("^[0-9]+$"), "digits")
+        .when(cell.rlike(r"^[0-9]+\z"), "digits")
         .when(is_b64 & (_decoded_length(flat) >= CELL_OVERHEAD), "cell")
         .when(is_b64, "short")
         .otherwise("junk")

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-MAX_DEPTH = 10_000
-
 
 def edges_of(lines: DataFrame) -> DataFrame:
     """Distinct ``manager_id -> employee_id`` edges."""
@@ -36,11 +34,10 @@ def transitive_closure(spark: SparkSession, edges: DataFrame, work_dir: str) ->
     Semi-naive evaluation: only the newest pairs are extended each round.
     Returns the union of the per-depth folders written under ``work_dir``.
     """
-    edges = edges.select("manager_id", "employee_id")
-    edges.write.parquet(f"{work_dir}/depth=1")
-    frontier = spark.read.parquet(f"{work_dir}/depth=1")
+    edges.select("manager_id", "employee_id").write.parquet(f"{work_dir}/depth=1")
+    edges = frontier = spark.read.parquet(f"{work_dir}/depth=1")
     depth = 1
-    while depth < MAX_DEPTH:
+    while True:
         seen = spark.read.parquet(work_dir).select("manager_id", "employee_id")
         step = (
             frontier.alias("f")
@@ -69,7 +66,7 @@ def reachable_from(spark: SparkSession, edges: DataFrame, roots: DataFrame, work
     edges.join(start, "manager_id").select("employee_id").distinct().write.parquet(f"{work_dir}/depth=1")
     frontier = spark.read.parquet(f"{work_dir}/depth=1")
     depth = 1
-    while depth < MAX_DEPTH:
+    while True:
         seen = spark.read.parquet(work_dir).select("employee_id")
         step = (
             frontier.select(F.col("employee_id").alias("manager_id"))

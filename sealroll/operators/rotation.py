@@ -47,6 +47,7 @@ def rotation_plan(ring: DataFrame) -> DataFrame:
 
 
 JOURNAL_PREFIX = "r-"
+WRAPPED_BEFORE = "_wrapped_before_"
 
 
 def _journals(vault: KeyVault) -> list[str]:
@@ -111,7 +112,6 @@ def _material(vault: KeyVault, wrapped: DataFrame) -> DataFrame:
 def _rewrap(vault: KeyVault, plan: DataFrame) -> None:
     ring = vault.ring.read()
     wrapped = vault.wrapped.read()
-    before_version = vault.wrapped.current_version()
     stale = _stale_wrapped(plan, wrapped).select(*WRAPPED_COLUMNS)
     fresh = wrapped.join(stale.select("scope"), "scope", "left_anti")
     material = unwrap_keys(stale, ring, strict=True)
@@ -126,8 +126,10 @@ def _rewrap(vault: KeyVault, plan: DataFrame) -> None:
         *[wrap(part, F.col("_kek")).alias(f"wrapped_{part}") for part in MATERIAL_PARTS],
     )
     vault.wrapped.write(fresh.select(*WRAPPED_COLUMNS).unionByName(rewrapped))
-    # Verify before the old versions are retired: the new snapshot must
-    # unwrap to exactly the material of the previous one.
+
+
+def _check_rewrapped(vault: KeyVault, before_version: int) -> None:
+    """The wrapped keys must unwrap to exactly the material of an earlier snapshot."""
     old = _material(vault, vault.wrapped.read(before_version))
     new = _material(vault, vault.wrapped.read()).select(
         "scope", *[F.col(p).alias(f"_new_{p}") for p in MATERIAL_PARTS]
@@ -175,12 +177,29 @@ def rotate_kek(vault: KeyVault, verify: Callable[[KeyVault], None] | None = None
     else:
         j, plan = found
         done = rotation_stage(vault, plan)
-    steps = [_save_new_versions, _rewrap, _disable_old]
-    for stage in range(done, 3):
-        steps[stage](vault, plan)
-        if stage == 1 and verify is not None:
-            verify(vault)
-        if stop_after is not None and stage + 1 >= stop_after:
+    # The journal names the wrapped keys from before the rotation, and records
+    # a passed check. Old versions are retired only behind that record, so a
+    # failed or interrupted check runs again on the next call.
+    started = [n for n in child_names(spark, j) if n.startswith(WRAPPED_BEFORE)]
+    before = int(started[0].removeprefix(WRAPPED_BEFORE)) if started else vault.wrapped.current_version()
+    if not started:
+        write_text_file(spark, f"{j}/{WRAPPED_BEFORE}{before}", "")
+    if done < 1:
+        _save_new_versions(vault, plan)
+        if stop_after == 1:
             return plan
+    if done < 2:
+        _rewrap(vault, plan)
+    if not path_exists(spark, f"{j}/_VERIFIED"):
+        _check_rewrapped(vault, before)
+        if verify is not None:
+            verify(vault)
+        write_text_file(spark, f"{j}/_VERIFIED", "passed\n")
+    if stop_after in (1, 2):
+        return plan
+    if done < 3:
+        _disable_old(vault, plan)
+    if stop_after == 3:
+        return plan
     write_text_file(spark, f"{j}/_FINISHED", "done\n")
     return plan

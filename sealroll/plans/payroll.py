@@ -255,9 +255,9 @@ def protected_preview(spark: SparkSession, data_dir: str, scope: str = DEFAULT_S
     """The first ``n`` stored rows by employee id, showing salary is hidden."""
     dep = Deployment(spark, data_dir, "protected_preview")
     stored = dep.policy_table(scope)
-    first = stored.orderBy("employee_id").limit(n)
+    first = F.broadcast(stored.orderBy("employee_id").limit(n))
     staff = dep.table("staff").select("employee_id", F.col("salary").alias("_clear"))
-    joined = first.join(staff, "employee_id", "left")
+    joined = first.join(staff, "employee_id")  # stored rows come from staff
     hidden = F.col("salary").isNull() | ~F.col("salary").eqNullSafe(F.col("_clear").cast("string"))
     return joined.select(
         "employee_id", "first_name", "last_name", "manager_id", "manager_email",

@@ -86,13 +86,12 @@ def merge_roster(table: SnapshotTable, winners: DataFrame) -> None:
 
 
 def roster_merge_into_staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the deduplicated landed roster into staff; run twice, same rows."""
+    """Upsert the deduplicated landed roster into staff."""
     dep = Deployment(spark, data_dir, "roster_merge_into_staff")
     table = SnapshotTable(spark, dep.path("staff"))
     table.write(dep.table("staff").select(*ROSTER_COLUMNS).withColumn("origin", F.lit("staff")))
     winners = dep.write(_winners(dep), "roster_winners")
     merge_roster(table, winners)
-    merge_roster(table, winners)
     return table.read()
 
 

@@ -1,34 +1,46 @@
 """Streaming jobs over the change feed and the session log, run to completion.
 
 Each job lands its source table as an ordered file feed (ingestion or
-start time), streams it with one file per micro-batch, and returns the
+start time), streams it with a few files per micro-batch, and returns the
 sink's final content read back.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
 from sealroll.operators.cells import decrypt_columns
 from sealroll.plans.deployment import DEFAULT_SCOPE, Deployment
+from sealroll.sources.storage import replace_table
 from sealroll.streaming.changes import (
-    encrypt_change_stream, file_stream, first_arrivals, land_in_order, latest_salary_stream, read_latest_salaries,
+    encrypt_change_stream, file_stream, first_arrivals, land_in_order, latest_salary_stream, read_batches, read_latest_salaries,
     read_reader_activity, reader_activity_stream,
 )
 
-FEED_FILES = 8
+#: Micro-batches that a landed table is replayed in, and the most rows of one file of it.
+BATCHES = 8
+FILE_ROWS = 500_000
 
 
-def _feed(dep: Deployment, table: str, order_col: str) -> DataFrame:
+def _feed(dep: Deployment, table: str, order_col: str, ties: Sequence[str] = ()) -> DataFrame:
+    """A table as an ordered stream; files grow in number with the table, not in size."""
     source = dep.table(table)
-    feed = land_in_order(source, order_col, dep.path(f"{table}_landing"), FEED_FILES)
-    return file_stream(dep.spark, feed, source.schema)
+    files = BATCHES * math.ceil(max(1, source.count()) / (BATCHES * FILE_ROWS))
+    feed = land_in_order(source, order_col, dep.path(f"{table}_landing"), files, ties)
+    return file_stream(dep.spark, feed, source.schema, files // BATCHES)
+
+
+#: Order of changes that arrived together, as in ``arrival_order``.
+CHANGE_TIES = ("effective_at", "employee_id", "source", "salary")
 
 
 def _decrypted_sink(dep: Deployment, sink: str, key) -> DataFrame:
-    stored = dep.spark.read.parquet(sink)
+    stored = read_batches(dep.spark, sink)
     return decrypt_columns(stored, ["salary"], key, on_error="null").select(
         "change_id", "employee_id", "effective_at", "ingested_at", "source", "salary"
     )
@@ -40,7 +52,7 @@ def salary_change_stream_encrypt(spark: SparkSession, data_dir: str, scope: str
     dep.vault.require_scope(scope)
     key = dep.vault.scope_key(scope)
     sink, ckpt = dep.path("changes_encrypted"), dep.path("changes_checkpoint")
-    encrypt_change_stream(_feed(dep, "salary_changes", "ingested_at"), key, sink, ckpt).awaitTermination()
+    encrypt_change_stream(_feed(dep, "salary_changes", "ingested_at", CHANGE_TIES), key, sink, ckpt).awaitTermination()
     return _decrypted_sink(dep, sink, key)
 
 
@@ -63,9 +75,9 @@ def salary_change_stream_latest(spark: SparkSession, data_dir: str, scope: str =
     dep = Deployment(spark, data_dir, "salary_change_stream_latest")
     dep.vault.require_scope(scope)
     key = dep.vault.scope_key(scope)
-    table, ckpt = dep.path("latest_salary"), dep.path("latest_checkpoint")
-    latest_salary_stream(_feed(dep, "salary_changes", "ingested_at"), key, table, ckpt).awaitTermination()
-    latest = read_latest_salaries(spark, table)
+    deltas, ckpt = dep.path("latest_salary_deltas"), dep.path("latest_checkpoint")
+    latest_salary_stream(_feed(dep, "salary_changes", "ingested_at", CHANGE_TIES), key, deltas, ckpt).awaitTermination()
+    latest = replace_table(read_latest_salaries(spark, deltas), dep.path("latest_salary"))
     return decrypt_columns(latest, ["salary"], key, restore_types=True).select(
         "employee_id", "change_id", F.col("salary").try_cast("int").alias("salary"), "effective_at"
     )
@@ -107,9 +119,9 @@ def stream_encrypt_exactly_once(spark: SparkSession, data_dir: str, scope: str =
     dep.vault.require_scope(scope)
     key = dep.vault.scope_key(scope)
     sink, ckpt = dep.path("changes_encrypted"), dep.path("changes_checkpoint")
-    source = _feed(dep, "salary_changes", "ingested_at")
+    source = _feed(dep, "salary_changes", "ingested_at", CHANGE_TIES)
     if crash_batches is None:
-        crash_batches = tuple(sorted(random.sample(range(FEED_FILES), 2)))
+        crash_batches = tuple(sorted(random.sample(range(BATCHES // 2), 2)))
     crashes = set(crash_batches)
     fired = set()
 

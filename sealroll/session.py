@@ -3,7 +3,8 @@
 Jobs write to a shared folder that every executor can reach. The folder is
 the session's ``spark.checkpoint.dir`` (the cluster's shared checkpoint
 location). When a session has none, the SparkContext checkpoint directory
-is used, and failing that a folder under the SQL warehouse; the chosen
+is used. Failing that, a local session uses a folder under the SQL
+warehouse, and a cluster raises an error; the chosen
 folder is then also set as the checkpoint directory so that
 ``DataFrame.checkpoint()`` works.
 """
@@ -28,6 +29,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError(f"Set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = _strip_slash(warehouse) + "/_sealroll_checkpoints"

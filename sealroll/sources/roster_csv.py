@@ -3,16 +3,16 @@
 Files land as lines (``file_name, line_no, line``); parsing them with
 built-in expressions keeps the work in the JVM and distributes it by
 line, so a huge file is not one task. The grammar is CSV as RFC 4180
-writes it, with spaces allowed around fields:
+writes it, read leniently:
 
-* a field is either quoted (``"..."``, a doubled quote inside is one
-  quote, commas allowed) or holds no quote and no comma;
+* a field in double quotes may hold commas, and a doubled quote inside is one
+  quote; a quote elsewhere in a field is an ordinary character;
 * line 1 of each file is the header (a byte-order mark is irrelevant);
 * a trailing carriage return is removed; lines empty after that give no
   row;
-* fields are trimmed of spaces and an empty field is NULL;
-* a line is rejected when it does not follow the grammar, has not exactly
-  the schema's number of fields, or a number does not parse.
+* fields are trimmed of spaces, inside quotes too, and an empty field is NULL;
+* a line is rejected when it has not exactly the schema's number of fields, a
+  required field is empty or a number does not parse.
 
 Numbers are optionally signed base-10 integers in the column type's range.
 """
@@ -26,14 +26,13 @@ from pyspark.sql import functions as F
 from sealroll.operators.cells import spread
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-QUOTED = r'\s*"(?:[^"]|"")*"\s*'
-PLAIN = r'[^,"]*'
-FIELD = f"(?:{QUOTED}|{PLAIN})"
-LINE_PATTERN = f"^{FIELD}(?:,{FIELD})*$"
+# Possessive quantifiers keep the matcher from recursing, so a field may have any length.
+QUOTED = r' *+"(?:[^"]++|"")*+" *+(?=,|\z)'
+PLAIN = r"[^,]*+"
 # Fields are extracted from the line with a comma put in front, so every
 # match consumes its comma and empty fields are never zero-length matches.
 EXTRACT_PATTERN = f",({QUOTED}|{PLAIN})"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 ROSTER_SCHEMA = StructType([
     StructField("employee_id", LongType()),
@@ -47,9 +46,9 @@ REQUIRED = ("employee_id",)
 
 def _clean(field: Column) -> Column:
     t = F.trim(field)
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+    quoted = t.rlike(r'^"(?:[^"]++|"")*+"\z')
     inner = F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), '""', '"')
-    value = F.when(quoted, inner).otherwise(t)
+    value = F.when(quoted, F.trim(inner)).otherwise(t)
     return F.when(value == "", F.lit(None)).otherwise(value)
 
 
@@ -76,10 +75,9 @@ def parse_csv_lines(lines: DataFrame, schema: StructType = ROSTER_SCHEMA,
     fields = F.transform(
         F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(EXTRACT_PATTERN), 1), _clean
     )
-    parsed = body.withColumn("_ok_shape", F.col("_text").rlike(LINE_PATTERN)).withColumn("_f", fields)
+    parsed = body.withColumn("_f", fields)
     values = {}
     problems = [
-        (~F.col("_ok_shape"), "malformed quoting"),
         (F.size("_f") != n, F.concat(F.lit(f"expected {n} fields, found "), F.size("_f").cast("string"))),
     ]
     for i, field in enumerate(schema.fields):

@@ -35,27 +35,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hpath))
 
 
-def stamp_new_files(spark: SparkSession, folder: str, known: set[str], millis: int) -> set[str]:
-    """Set the modification time of files in ``folder`` not in ``known``.
+def stamp_in_name_order(spark: SparkSession, folder: str, last_millis: int) -> None:
+    """Give the data files of a folder ascending times, a second apart, by name.
 
-    Returns the folder's data files after stamping. File stream sources
-    take files oldest first; stamping each appended slice with a strictly
-    later time keeps that order even where the store's clock is coarse.
-    Stores that cannot set times keep their own.
+    File stream sources take files oldest first. Raises where the store cannot
+    set times, since readers would then take the files in any order.
     """
     fs, hpath = _fs_and_path(spark, folder)
-    files = set()
-    for status in fs.listStatus(hpath):
-        name = str(status.getPath().getName())
-        if name.startswith("_") or name.startswith("."):
-            continue
-        files.add(name)
-        if name not in known:
-            try:
-                fs.setTimes(status.getPath(), millis, -1)
-            except Exception:
-                pass
-    return files
+    names = [name for name in child_names(spark, folder) if not name.startswith(("_", "."))]
+    for i, name in enumerate(names):
+        path = spark._jvm.org.apache.hadoop.fs.Path(hpath, name)
+        millis = last_millis - 1000 * (len(names) - 1 - i)
+        fs.setTimes(path, millis, -1)
+        if abs(fs.getFileStatus(path).getModificationTime() - millis) >= 1000:
+            raise OSError(f"The store of {folder} does not keep file times")
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:

@@ -1,61 +1,53 @@
 """Streaming jobs: encrypted change sink, latest-salary upserts, reader activity.
 
-Every sink is written by ``foreachBatch`` into a folder named after the
-micro-batch id. Spark replays a batch whose commit was not recorded (the
-job died after writing, before committing) with the same input and the
-same id; the replay finds the batch folder already committed and writes
-nothing, so the sinks get each row exactly once across kills and
-restarts. Only
-offsets and, for the activity count, aggregation state are checkpointed;
-salaries are encrypted before anything is written.
+Every sink is written by ``foreachBatch``. Each attempt at a micro-batch
+writes a folder of its own, and an empty marker file named after batch and
+attempt commits it. Readers take committed attempts only. Spark replays a
+batch whose commit it has not recorded, with the same input and id; a replay
+finds the marker and writes nothing, or finds none and writes a new attempt.
+So the sinks hold each row exactly once wherever the job stopped. Only offsets
+are checkpointed; salaries are encrypted before anything is written.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sealroll.functions.crypto import seal
-from sealroll.sources.storage import path_exists, stamp_new_files
+from sealroll.sources.storage import child_names, stamp_in_name_order, write_text_file
 
 BATCH_COLUMN = "batch_id"
+COMMITS = "_committed"
 MAX_BROADCAST_IDS = 5_000_000
 CHANGE_COLUMNS = ["change_id", "employee_id", "salary", "effective_at", "ingested_at", "source"]
 
 
-def _batch_path(sink: str, batch_id: int) -> str:
-    return f"{sink}/{BATCH_COLUMN}={batch_id}"
+def _committed(spark: SparkSession, sink: str) -> dict[int, str]:
+    """Folder of each committed batch."""
+    markers = (name.split(".") for name in child_names(spark, f"{sink}/{COMMITS}"))
+    return {int(m[0]): f"{sink}/{BATCH_COLUMN}={m[0]}/attempt={m[1]}" for m in markers if len(m) == 2}
 
 
-def write_batch_once(df: DataFrame, sink: str, batch_id: int, stateful: bool = False) -> None:
-    """Write one micro-batch's rows into its own folder, at most once.
-
-    A batch that Spark replays after a crash has the same id and input. If
-    its folder was already committed (``_SUCCESS`` present) the replay
-    writes nothing; otherwise it writes the folder (leftovers of a failed
-    attempt sit in ``_temporary`` and are never read). Nothing is deleted.
-    A replayed batch of a ``stateful`` query is still executed, into the
-    ``noop`` sink, because its aggregation state must be committed for the
-    batch.
-    """
-    path = _batch_path(sink, batch_id)
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        if stateful:
-            df.write.format("noop").mode("overwrite").save()
+def write_batch_once(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write and commit one micro-batch, unless an earlier attempt is committed."""
+    spark = df.sparkSession
+    if batch_id in _committed(spark, sink):
         return
-    df.write.mode("append").parquet(path)
+    attempt = f"a{uuid.uuid4().hex}"
+    df.write.parquet(f"{sink}/{BATCH_COLUMN}={batch_id}/attempt={attempt}")
+    write_text_file(spark, f"{sink}/{COMMITS}/{batch_id}.{attempt}", "")
 
 
-def _earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    """Sink rows written by batches before ``batch_id`` (partition-pruned)."""
-    if not path_exists(spark, sink):
-        return None
-    done = spark.read.parquet(sink)
-    return done.where(F.col(BATCH_COLUMN) < F.lit(batch_id))
+def read_batches(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the committed batches (with ids under ``before``); None without any."""
+    paths = [path for batch, path in sorted(_committed(spark, sink).items()) if before is None or batch < before]
+    return spark.read.option("basePath", sink).parquet(*paths).drop("attempt") if paths else None
 
 
 def arrival_order() -> Column:
@@ -76,8 +68,7 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
 
 
 def encrypt_change_stream(changes: DataFrame, key: Column, sink: str, checkpoint: str,
-                          after_write: Callable[[int], None] | None = None,
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+                          after_write: Callable[[int], None] | None = None) -> StreamingQuery:
     """Append each change once, salary encrypted, to ``sink``.
 
     A change_id is written from its first arriving row; re-sends arriving
@@ -91,7 +82,7 @@ def encrypt_change_stream(changes: DataFrame, key: Column, sink: str, checkpoint
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = first_arrivals(batch)
-        earlier = _earlier_batches(spark, sink, batch_id)
+        earlier = read_batches(spark, sink, before=batch_id)
         if earlier is not None:
             # The batch is small and the sink large: probe the sink's id
             # column with the batch's ids (broadcast when their number is
@@ -145,7 +136,7 @@ def latest_salary_stream(changes: DataFrame, key: Column, table: str, checkpoint
 
 def read_latest_salaries(spark: SparkSession, table: str) -> DataFrame:
     """The upserted table: per employee the winner over all batch deltas."""
-    deltas = spark.read.parquet(table)
+    deltas = read_batches(spark, table)
     order = F.struct("effective_at", "ingested_at", "change_id")
     return deltas.groupBy("employee_id").agg(
         F.max_by(F.struct("change_id", "salary", "effective_at"), order).alias("w")
@@ -158,32 +149,20 @@ def utc_day(ts: Column) -> Column:
 
 
 def reader_activity_stream(sessions: DataFrame, sink: str, checkpoint: str,
-                           watermark: str = "1 day",
                            after_write: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Sessions and distinct clients per (UTC day, principal), updated per batch.
+    """Count sessions per (UTC day, principal, client) of every batch.
 
-    A streaming aggregation with a watermark on ``started_at``: its state
-    is checkpointed and bounded by the watermark, and each batch writes the
-    groups it updated. :func:`read_reader_activity` keeps each group's
-    newest values.
+    Each batch stores its own counts and :func:`read_reader_activity` adds them
+    up. So the job keeps no state, and sessions count however late they come.
     """
-    counts = (
-        sessions.withWatermark("started_at", watermark)
-        .groupBy(F.window("started_at", "1 day").alias("w"), "principal")
-        .agg(F.count(F.lit(1)).alias("sessions"), F.collect_set("client").alias("_clients"))
-    )
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            utc_day(F.col("w.start")).alias("day"), "principal", "sessions",
-            F.size("_clients").cast("long").alias("clients"),
-        )
-        write_batch_once(rows, sink, batch_id, stateful=True)
+        day = utc_day(F.col("started_at")).alias("day")
+        write_batch_once(batch.groupBy(day, "principal", "client").agg(F.count(F.lit(1)).alias("sessions")), sink, batch_id)
         if after_write is not None:
             after_write(batch_id)
 
     return (
-        counts.writeStream.outputMode("update").foreachBatch(write_batch)
+        sessions.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -191,35 +170,25 @@ def reader_activity_stream(sessions: DataFrame, sink: str, checkpoint: str,
 
 
 def read_reader_activity(spark: SparkSession, sink: str) -> DataFrame:
-    """Each (day, principal) group's values from the latest batch that updated it."""
-    rows = spark.read.parquet(sink)
-    return rows.groupBy("day", "principal").agg(
-        F.max_by(F.struct("sessions", "clients"), F.col(BATCH_COLUMN)).alias("v")
-    ).select("day", "principal", "v.sessions", "v.clients")
+    """Sessions and distinct clients per (day, principal) over all batches."""
+    return read_batches(spark, sink).groupBy("day", "principal").agg(
+        F.sum("sessions").alias("sessions"), F.count_distinct("client").alias("clients")
+    )
 
 
-def land_in_order(df: DataFrame, order_col: str, path: str, files: int) -> str:
-    """Land ``df`` as a file feed of ``files`` slices in ``order_col`` order.
+def land_in_order(df: DataFrame, order_col: str, path: str, files: int, ties: Sequence[str] = ()) -> str:
+    """Land ``df`` as a file feed in ``order_col`` order, rows alike in it by ``ties``.
 
-    Range partitioning cuts the table into ordered slices in one
-    distributed pass; the slices are then appended to the feed folder one
-    after another, so a file source that takes the oldest files first
-    replays the table in order (for backfills and restart drills).
-    Returns the feed folder.
+    Range partitioning cuts the table into ``files`` ordered ranges, each is
+    sorted, and all are written in one distributed pass. File names follow the
+    order of ranges and, where a range fills several files, of its rows; each
+    file gets a later time than the one before. So a file source that takes the
+    oldest files first replays the table in order. Returns the feed folder.
     """
-    spark = df.sparkSession
-    staged = f"{path}/staged"
-    (df.repartitionByRange(files, order_col)
-       .withColumn("_slice", F.spark_partition_id())
-       .write.partitionBy("_slice").parquet(staged))
     feed = f"{path}/feed"
-    seen: set[str] = set()
-    start = int(time.time() * 1000)
-    for i in range(files):
-        part = f"{staged}/_slice={i}"
-        if path_exists(spark, part):
-            spark.read.parquet(part).write.mode("append").parquet(feed)
-            seen = stamp_new_files(spark, feed, seen, start + 1000 * i)
+    order = [F.col(c).asc_nulls_last() for c in (order_col, *ties)]
+    df.repartitionByRange(files, order[0]).sortWithinPartitions(*order).write.parquet(feed)
+    stamp_in_name_order(df.sparkSession, feed, int(time.time() * 1000))
     return feed
 
 

@@ -111,7 +111,9 @@ def test_view_follows_ownership_changes(spark, setup, scratch_dir):
 def test_visible_count(spark, setup):
     _, stored, _, _ = setup
     assert access.visible_count(stored, "manager_email", LEAD).first().visible == 4
-    assert access.visible_count(stored, "manager_email", None).first().visible == 0
+    user = spark.range(1).select(F.current_user().alias("manager_email"))
+    assert access.visible_count(user).first().visible == 1
+    assert access.visible_count(user, principal=None).first().visible == 0
 
 
 @pytest.mark.parametrize("reader", ["view", "policy", "naive"])

@@ -181,7 +181,23 @@ def test_rotation_resumes_after_stop(spark, scratch_dir, stop):
         assert n - versions_before.get(name, 0) <= 1
     enabled = vault.ring.read().where("key_enabled AND key_name IN ('alpha', 'beta')").collect()
     assert sorted((r.key_name, r.key_version) for r in enabled) == [("alpha", 3), ("beta", 3)]
-    assert os.path.basename(scratch_dir)
+
+
+def test_failed_check_never_retires_keys(spark, scratch_dir):
+    vault, stored, data = _vault_with_data(spark, scratch_dir)
+    enabled = lambda: {(r.key_name, r.key_version) for r in vault.ring.read().where("key_enabled").collect()}
+    before = enabled()
+
+    def fail(_):
+        raise ValueError("a made-up cell does not decrypt")
+
+    for _ in range(2):
+        with pytest.raises(ValueError):
+            rotation.rotate_kek(vault, verify=fail)
+        assert before <= enabled()
+    rotation.rotate_kek(vault, verify=lambda _: None)
+    assert not before & {x for x in enabled() if x[0] in ("alpha", "beta")}
+    assert _all_decrypt(vault, stored, data)
 
 
 def test_disable_given_versions(spark):

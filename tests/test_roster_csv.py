@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from sealroll.sources.roster_csv import line_counts, parse_csv_lines
@@ -11,44 +12,30 @@ INT32 = (-(2**31), 2**31 - 1)
 
 
 def brute_force_fields(text: str):
-    """Split by the grammar, char by char: quoted fields or quote-free ones."""
+    """Split char by char: a field is quoted if its quotes close right before a comma or the end."""
     fields, i, n = [], 0, len(text)
     while True:
-        j = i
-        while j < n and text[j] == " ":
-            j += 1
-        if j < n and text[j] == '"':
-            k, buf = j + 1, []
-            while True:
-                if k >= n:
-                    return None
-                if text[k] == '"':
-                    if k + 1 < n and text[k + 1] == '"':
-                        buf.append('"')
-                        k += 2
-                        continue
-                    break
+        start = i
+        while start < n and text[start] == " ":
+            start += 1
+        value = None
+        if start < n and text[start] == '"':
+            k, buf = start + 1, []
+            while k < n and (text[k] != '"' or text[k : k + 2] == '""'):
                 buf.append(text[k])
-                k += 1
-            k += 1
-            while k < n and text[k] in " \t\r\n\f\x0b":
-                k += 1
-            value = "".join(buf)
-            fields.append(value if value else None)
-            i = k
-        else:
-            k = i
-            while k < n and text[k] not in ',"':
-                k += 1
-            if k < n and text[k] == '"':
-                return None
-            value = text[i:k].strip(" ")
-            fields.append(value if value else None)
-            i = k
+                k += 2 if text[k] == '"' else 1
+            end = k + 1
+            while end < n and text[end] == " ":
+                end += 1
+            if k < n and (end == n or text[end] == ","):
+                value, i = "".join(buf), end
+        if value is None:
+            end = text.find(",", i)
+            end = n if end < 0 else end
+            value, i = text[i:end], end
+        fields.append(value.strip(" ") or None)
         if i == n:
             return fields
-        if text[i] != ",":
-            return None
         i += 1
 
 
@@ -133,3 +120,11 @@ def test_landed_dirt(spark):
 @given(st.lists(st.text(alphabet='a1 ,"-\r+', max_size=24), min_size=1, max_size=30))
 def test_random_lines_match_brute_force(spark, lines):
     _check(spark, lines)
+
+
+@pytest.mark.parametrize("name", ["x" * 1_000_000, '"' + '""' * 500_000 + '"', '"' * 1_000_001, '" a, b "'])
+def test_fields_of_any_length(spark, name):
+    lines = spark.createDataFrame([("f", 2, f'7,{name},Ol"d," 5 ",u')], "file_name string, line_no long, line string")
+    row = parse_csv_lines(lines).first()
+    assert (row.status, row.employee_id, row.last_name, row.salary) == ("ok", 7, 'Ol"d', 5)
+    assert row.first_name == brute_force_fields(name)[0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sealroll.functions.crypto import unseal
 from sealroll.streaming.changes import (
-    encrypt_change_stream, file_stream, land_in_order, latest_salary_stream, read_latest_salaries,
+    encrypt_change_stream, file_stream, land_in_order, latest_salary_stream, read_batches, read_latest_salaries,
     read_reader_activity, reader_activity_stream,
 )
 
@@ -142,3 +142,46 @@ def test_reader_activity_no_double_count_after_crash(spark, scratch_dir):
         n, cs = want.get(k, (0, set()))
         want[k] = (n + 1, cs | {c})
     assert got == {k: (n, len(cs)) for k, (n, cs) in want.items()}
+
+
+def test_feed_of_many_files_keeps_order_and_rows(spark, scratch_dir):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 3)
+    try:
+        changes = _changes(spark).repartition(16)
+        feed = land_in_order(changes, "ingested_at", f"{scratch_dir}/land", 4, ("effective_at", "employee_id", "source", "salary"))
+        t0 = dt.datetime(2024, 3, 1)
+        rows = [(i, f"p{i % 3}", t0 + dt.timedelta(hours=7 * i), f"c{i % 2}") for i in range(90)]
+        sessions = spark.createDataFrame(rows, "session_id long, principal string, started_at timestamp, client string")
+        visits = land_in_order(sessions.repartition(16), "started_at", f"{scratch_dir}/visits", 4)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    key = _key(spark)
+    encrypt_change_stream(file_stream(spark, feed, changes.schema), key, f"{scratch_dir}/sink", f"{scratch_dir}/ck").awaitTermination()
+    got = read_batches(spark, f"{scratch_dir}/sink").select("change_id", "ingested_at").collect()
+    want = {r.change_id: r[1] for r in changes.groupBy("change_id").agg(F.min("ingested_at")).collect()}
+    assert len(got) == len(want) and dict(map(tuple, got)) == want
+    reader_activity_stream(file_stream(spark, visits, sessions.schema, 5), f"{scratch_dir}/seen", f"{scratch_dir}/ck2").awaitTermination()
+    assert read_reader_activity(spark, f"{scratch_dir}/seen").agg(F.sum("sessions")).first()[0] == 90
+
+
+@pytest.mark.parametrize("batch", [0, 2])
+def test_stop_between_write_and_commit_of_the_sink(spark, scratch_dir, monkeypatch, batch):
+    import sealroll.streaming.changes as module
+
+    changes = _changes(spark)
+    feed = land_in_order(changes, "ingested_at", f"{scratch_dir}/land", 4)
+    run = lambda: encrypt_change_stream(file_stream(spark, feed, changes.schema), _key(spark), f"{scratch_dir}/sink", f"{scratch_dir}/ck").awaitTermination()
+    commit, stopped = module.write_text_file, []
+
+    def stop(session, path, text):
+        if f"/{batch}." in path and not stopped:
+            stopped.append(path)
+            raise RuntimeError("made-up stop before the marker is written")
+        commit(session, path, text)
+
+    monkeypatch.setattr(module, "write_text_file", stop)
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    sink = read_batches(spark, f"{scratch_dir}/sink")
+    assert stopped and sink.count() == sink.select("change_id").distinct().count() == 62
