@@ -21,7 +21,7 @@ SHARD_BYTES = 16 << 20
 
 def topic(text: str) -> Column:
     """Rough topic of a document by its form: table, contact data or prose."""
-    contact = F.rlike(text, F.lit(r"[\w.]+@[\w-]+\.\w+|\+\d[\d ()-]{6,}"))
+    contact = F.rlike(text, F.lit(r"\w@[\w-]++\.\w|\+\d[\d ()-]{6}"))
     return F.when(F.contains(text, F.lit(" | ")), "table").when(contact, "contact").otherwise("prose")
 
 
