@@ -42,7 +42,7 @@ FROM staff
 def multi_column_encrypt(spark: SparkSession, data_dir: str, scope: str = DEFAULT_SCOPE) -> DataFrame:
     """Encrypt names and salary text together; read back byte for byte."""
     dep = Deployment(spark, data_dir, "multi_column_encrypt")
-    dep.vault.require_scope(scope)
+    dep.require_scope(scope)
     cols = ["first_name", "last_name", "salary"]
     staff = dep.staff().select("employee_id", *cols)
     stored = dep.write(encrypt_columns(staff, cols, dep.vault.scope_key(scope), scope), "roster_encrypted")
@@ -77,7 +77,7 @@ FROM staff s LEFT JOIN ({PROVISIONED_SQL}) p ON s.unit = p.scope AND p.stored
 def deterministic_encrypt(spark: SparkSession, data_dir: str, scope: str = DEFAULT_SCOPE) -> DataFrame:
     """Opt-in deterministic cells: equal salaries in a scope share one cell."""
     dep = Deployment(spark, data_dir, "deterministic_encrypt")
-    dep.vault.require_scope(scope)
+    dep.require_scope(scope)
     key = dep.vault.scope_key(scope, with_iv_pads=True)
     staff = dep.staff().select("employee_id", "salary")
     stored = dep.write(encrypt_columns(staff, ["salary"], key, scope, IV_DETERMINISTIC), "salary_deterministic")
@@ -239,7 +239,7 @@ def table_replace(spark: SparkSession, data_dir: str, scope: str = DEFAULT_SCOPE
                   keep_unit: str = "OPS-0001") -> DataFrame:
     """Write the encrypted roster, then replace it whole from a read of itself."""
     dep = Deployment(spark, data_dir, "table_replace")
-    dep.vault.require_scope(scope)
+    dep.require_scope(scope)
     table = SnapshotTable(spark, dep.path("payroll_table"))
     staff = dep.staff().select("employee_id", "salary", "unit")
     table.write(encrypt_columns(staff, ["salary"], dep.vault.scope_key(scope), scope))
@@ -351,7 +351,7 @@ def deterministic_equality_join(spark: SparkSession, data_dir: str, scope: str =
     joined on the cells, without decrypting either side first.
     """
     dep = Deployment(spark, data_dir, "deterministic_equality_join")
-    dep.vault.require_scope(scope)
+    dep.require_scope(scope)
     key = dep.vault.scope_key(scope, with_iv_pads=True)
     staff = dep.table("staff").select("employee_id", "salary")
     latest = latest_changes(dep.table("salary_changes")).select("employee_id", "salary")

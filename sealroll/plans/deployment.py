@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sealroll.operators.access import join_owners, with_policy
 from sealroll.operators.cells import encrypt_by_scope, encrypt_columns, spread
-from sealroll.operators.wrapping import KeyVault
+from sealroll.operators.wrapping import KeyVault, wrap_keys
 from sealroll.session import new_run_dir
 from sealroll.sources.tables import read_table
 
@@ -51,19 +51,25 @@ class Deployment:
         df.write.mode("errorifexists").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
+    def require_scope(self, scope: str) -> None:
+        """Fail unless ``scope`` gets a usable data key; reads only, so nothing is written before."""
+        material = self.table("dek_material").where(F.col("scope") == scope)
+        if wrap_keys(material, self.table("kek_ring")).where("stored").isEmpty():
+            raise LookupError(f"scope {scope!r} has no data key wrapped under a usable KEK")
+
     # --- stored tables shared by several jobs -----------------------------
 
     def encrypted_staff(self, scope: str = DEFAULT_SCOPE, name: str = "payroll_encrypted",
                         columns: list[str] | None = None) -> DataFrame:
         """Staff with salary encrypted under one scope: names in clear."""
-        self.vault.require_scope(scope)
+        self.require_scope(scope)
         staff = self.staff().select(*(columns or STAFF_COLUMNS))
         enc = encrypt_columns(staff, ["salary"], self.vault.scope_key(scope), scope)
         return self.write(enc, name)
 
     def policy_table(self, scope: str = DEFAULT_SCOPE, name: str = "payroll_data") -> DataFrame:
         """Staff LEFT JOIN owners, salary encrypted, owners frozen, policy recorded."""
-        self.vault.require_scope(scope)
+        self.require_scope(scope)
         joined = join_owners(self.staff().select(*STAFF_COLUMNS), self.table("reporting_lines"))
         joined = joined.select(
             "employee_id", "first_name", "last_name", "manager_id", "manager_email", "salary"

@@ -42,14 +42,14 @@ def payroll_view_protection(spark: SparkSession, data_dir: str, principal: str =
     """Encrypt staff salaries under one wrapped DEK, then read one owner's rows.
 
     Fails before writing anything when the scope has no usable KEK. The
-    stored table keeps names in clear; the view joins the ownership map
-    as it is when queried.
+    stored table keeps names in clear. The temporary view
+    ``payroll_decrypted`` joins the ownership map whenever it is queried.
     """
     dep = Deployment(spark, data_dir, "payroll_view_protection")
     enc = dep.encrypted_staff(scope)
-    return view_rows(enc, dep.table("reporting_lines"), dep.vault.keys(), principal).select(
-        *PAYROLL_COLUMNS
-    )
+    rows = view_rows(enc, dep.table("reporting_lines"), dep.vault.keys(), principal)
+    rows.select(*PAYROLL_COLUMNS).createOrReplaceTempView("payroll_decrypted")
+    return spark.table("payroll_decrypted")
 
 
 def payroll_policy_protection(spark: SparkSession, data_dir: str, principal: str = DEFAULT_READER,
@@ -335,7 +335,7 @@ def sql_crypto_functions(spark: SparkSession, data_dir: str, principal: str = DE
     from sealroll.functions.sql import register_sql_functions
 
     dep = Deployment(spark, data_dir, "sql_crypto_functions")
-    dep.vault.require_scope(scope)
+    dep.require_scope(scope)
     db = "sealroll_" + dep.run_dir.rsplit("/", 1)[-1].replace("-", "_").lower()
     register_sql_functions(spark, db, dep.vault, scope, principal, location=dep.path("catalog"))
     for name in ("staff", "reporting_lines"):

@@ -104,7 +104,7 @@ def roster_csv_encrypted_load(spark: SparkSession, data_dir: str, scope: str = D
     a salary). No plaintext salary is ever written.
     """
     dep = Deployment(spark, data_dir, "roster_csv_encrypted_load")
-    dep.vault.require_scope(scope)
+    dep.require_scope(scope)
     key = dep.vault.scope_key(scope)
     parsed = parse_csv_lines(dep.table("roster_lines"))
     rejected = F.col("status") == "rejected"

@@ -49,7 +49,7 @@ def _decrypted_sink(dep: Deployment, sink: str, key) -> DataFrame:
 def salary_change_stream_encrypt(spark: SparkSession, data_dir: str, scope: str = DEFAULT_SCOPE) -> DataFrame:
     """Stream the change feed into an encrypted sink, each change once."""
     dep = Deployment(spark, data_dir, "salary_change_stream_encrypt")
-    dep.vault.require_scope(scope)
+    dep.require_scope(scope)
     key = dep.vault.scope_key(scope)
     sink, ckpt = dep.path("changes_encrypted"), dep.path("changes_checkpoint")
     encrypt_change_stream(_feed(dep, "salary_changes", "ingested_at", CHANGE_TIES), key, sink, ckpt).awaitTermination()
@@ -73,7 +73,7 @@ SALARY_CHANGE_STREAM_ENCRYPT_SQL = FIRST_ARRIVALS_SQL
 def salary_change_stream_latest(spark: SparkSession, data_dir: str, scope: str = DEFAULT_SCOPE) -> DataFrame:
     """Keep each employee's latest salary, encrypted, upserted per micro-batch."""
     dep = Deployment(spark, data_dir, "salary_change_stream_latest")
-    dep.vault.require_scope(scope)
+    dep.require_scope(scope)
     key = dep.vault.scope_key(scope)
     deltas, ckpt = dep.path("latest_salary_deltas"), dep.path("latest_checkpoint")
     latest_salary_stream(_feed(dep, "salary_changes", "ingested_at", CHANGE_TIES), key, deltas, ckpt).awaitTermination()
@@ -116,7 +116,7 @@ def stream_encrypt_exactly_once(spark: SparkSession, data_dir: str, scope: str =
     import random
 
     dep = Deployment(spark, data_dir, "stream_encrypt_exactly_once")
-    dep.vault.require_scope(scope)
+    dep.require_scope(scope)
     key = dep.vault.scope_key(scope)
     sink, ckpt = dep.path("changes_encrypted"), dep.path("changes_checkpoint")
     source = _feed(dep, "salary_changes", "ingested_at", CHANGE_TIES)

@@ -14,6 +14,8 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from sealroll.session import shared_root
+from sealroll.sources.storage import child_names
 from sealroll.plans import cells, changes, keys, ownership, payroll, roster, streams
 
 JOBS = [
@@ -191,8 +193,16 @@ def test_stream_exactly_once_drill(spark, small_dir):
 
 
 def test_unknown_scope_writes_nothing(spark, small_dir):
+    root = f"{shared_root(spark)}/sealroll/payroll_view_protection"
+    before = child_names(spark, root)
     with pytest.raises(LookupError):
         payroll.payroll_view_protection(spark, small_dir, scope="NO-SUCH-SCOPE")
+    assert child_names(spark, root) == before
+
+
+def test_view_job_defines_the_view(spark, small_dir):
+    rows = payroll.payroll_view_protection(spark, small_dir).collect()
+    assert sorted(spark.sql("SELECT * FROM payroll_decrypted").collect()) == sorted(rows)
 
 
 def test_strict_decrypt_fails_on_sealed_cells(spark, small_dir):
