@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from sealroll.functions.crypto import seal
 from sealroll.operators.cells import SCOPE_COLUMN, decrypt_columns
 from sealroll.plans.deployment import DEFAULT_SCOPE, Deployment
-from sealroll.sources.roster_csv import (
-    EXTRACT_PATTERN, LINE_PATTERN, latest_per_key, line_counts, parse_csv_lines,
-)
+from sealroll.sources.roster_csv import latest_per_key, line_counts, parse_csv_lines
 from sealroll.sources.storage import SnapshotTable, replace_table
 
+# The reference SQL knows lines without stray quotes only; its regular expressions lack lookahead.
+_FIELD = r'(?:\s*"(?:[^"]|"")*"\s*|[^,"]*)'
 PARSED_COLUMNS = ["file_name", "line_no", "employee_id", "first_name", "last_name", "salary", "unit",
                   "status", "reason"]
 ROSTER_COLUMNS = ["employee_id", "first_name", "last_name", "salary", "unit"]
@@ -41,11 +41,12 @@ def roster_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: lines, blank lines, loaded and rejected lines."""
     dep = Deployment(spark, data_dir, "roster_quarantine_report")
-    return line_counts(dep.table("roster_lines"), _load(dep))
+    lines = dep.table("roster_lines")
+    return line_counts(lines, parse_csv_lines(lines))
 
 
 def _winners(dep: Deployment) -> DataFrame:
-    ok = _load(dep).where(F.col("status") == "ok").select(*PARSED_COLUMNS[:7])
+    ok = parse_csv_lines(dep.table("roster_lines")).where(F.col("status") == "ok").select(*PARSED_COLUMNS[:7])
     return latest_per_key(ok, "employee_id", ["file_name", "line_no"])
 
 
@@ -137,8 +138,8 @@ def _duck_int(x: str, t: str) -> str:
 ROSTER_PARSE_SQL = f"""
 WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS t
            FROM roster_lines WHERE line_no > 1),
-p AS (SELECT file_name, line_no, regexp_full_match(t, '{LINE_PATTERN[1:-1]}') AS shape,
-             list_transform(regexp_extract_all(',' || t, '{EXTRACT_PATTERN}', 1), lambda x: {_duck_clean('x')}) AS f
+p AS (SELECT file_name, line_no, regexp_full_match(t, '{_FIELD}(?:,{_FIELD})*') AS shape,
+             list_transform(regexp_extract_all(',' || t, ',({_FIELD})', 1), lambda x: {_duck_clean('x')}) AS f
       FROM l WHERE t <> ''),
 q AS (SELECT *, CASE WHEN NOT shape THEN 'malformed quoting'
                      WHEN len(f) <> 5 THEN 'expected 5 fields, found ' || len(f)
