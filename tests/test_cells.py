@@ -102,3 +102,11 @@ def test_encrypt_deterministic(spark, scratch_dir):
     other = vault.scope_key("U2", with_iv_pads=True)
     again = encrypt_deterministic(staff, ["salary"], other, "U2").where("salary IS NOT NULL")
     assert again.join(cells, "salary").count() == 0
+
+
+def test_digits_before_a_line_break_are_no_digits(spark):
+    from sealroll.operators.audit import classify_cells
+
+    rows = spark.createDataFrame([("12",), ("12\n",), ("12\r\n",)], "cell string")
+    assert [r[0] for r in rows.select(classify_cells(F.col("cell"))).collect()][0] == "digits"
+    assert "digits" not in [r[0] for r in rows.select(classify_cells(F.col("cell"))).collect()][1:]
