@@ -144,6 +144,21 @@ def with_policy(df: DataFrame, owner_col: str, masked: Iterable[str]) -> DataFra
     return df.withColumns(out)
 
 
+def refresh_owners(stored: DataFrame, owners: DataFrame, on: str = "employee_id") -> DataFrame:
+    """Replace the frozen owners of a protected table, keeping its cells and policy.
+
+    ``stored`` holds a row per owner line, each with a cell of its own. One of
+    those rows stands for the employee, the one with the smallest cell, so that
+    a second refresh gives the same table.
+    """
+    rest = [c for c in stored.columns if c != on and c not in OWNER_COLUMNS]
+    _, masked = table_policy(stored)
+    one = F.min(F.struct(*masked, *[c for c in rest if c not in masked])).alias("_one")
+    joined = join_owners(stored.groupBy(on).agg(one), owners, on)
+    kept = {c: F.col(f"_one.{c}") for c in rest}
+    return joined.select(*[kept.get(c, F.col(c)).alias(c, metadata=stored.schema[c].metadata) for c in stored.columns])
+
+
 def table_policy(df: DataFrame) -> tuple[str | None, list[str]]:
     """``(row filter column, masked columns)`` recorded in ``df``'s schema."""
     owner_col = None

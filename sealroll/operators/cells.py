@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sealroll.functions.crypto import deterministic_iv, deterministic_iv_pads, seal, unseal
+from sealroll.operators.audit import classify_cells
 
 META_KEY = "sealroll"
 SCOPE_COLUMN = "key_scope"
@@ -171,6 +172,28 @@ def encrypt_by_scope(df: DataFrame, scope_col: str, keys: DataFrame, cols: Itera
     return stored, quarantine
 
 
+def seal_clear_cells(df: DataFrame, column: str, scope_col: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Finish a half-encrypted column: seal every value that is not shaped as a cell.
+
+    Any such text, the empty one included, becomes a cell under the key of the
+    row's scope, which ``key_scope`` then names. Cells and NULLs stay as they
+    are. Returns ``(stored, held_back)``; the latter are the rows in clear whose
+    scope has no usable key, without the text. A second run over the stored
+    rows changes nothing.
+    """
+    k = broadcast_if_bounded(key_table(keys))
+    joined = df.join(k, df[scope_col] == k["_k_scope"], "left")
+    clear = ~classify_cells(F.col(column)).isin("null", "cell")
+    has_key = F.col("_k_dek").isNotNull()
+    value = F.when(clear, seal(column, F.col("_k_dek"), F.col("_k_aad"))).otherwise(F.col(column))
+    before = F.col(SCOPE_COLUMN) if SCOPE_COLUMN in df.columns else F.lit(None)
+    stored = joined.where(~clear | has_key).select(
+        *[value.alias(c) if c == column else F.col(c) for c in df.columns if c != SCOPE_COLUMN],
+        F.when(clear, F.col("_k_scope")).otherwise(before).alias(SCOPE_COLUMN),
+    )
+    return stored, joined.where(clear & ~has_key).select(*[c for c in df.columns if c not in (column, SCOPE_COLUMN)])
+
+
 def decrypt_columns(df: DataFrame, cols: Iterable[str], key: Column,
                     on_error: str = "keep", restore_types: bool = False) -> DataFrame:
     """Decrypt ``cols`` with one scope's key struct.

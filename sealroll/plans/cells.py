@@ -9,7 +9,7 @@ from sealroll.functions.crypto import cell_bytes, cell_iv, open_cell, seal, unse
 from sealroll.operators.audit import ciphertext_audit as audit_cells, classify_cells, iv_reuse
 from sealroll.operators.cells import (
     IV_DETERMINISTIC, IV_FIXED, SCOPE_COLUMN, broadcast_if_bounded, decrypt_by_scope, decrypt_columns,
-    encrypt_by_scope, encrypt_columns, key_table,
+    encrypt_by_scope, encrypt_columns, key_table, seal_clear_cells,
 )
 from sealroll.operators.changes import latest_changes
 from sealroll.plans.deployment import DEFAULT_SCOPE, Deployment
@@ -413,3 +413,32 @@ SELECT s.unit, count(s.salary) AS cells, count(s.salary) AS resealed,
 FROM staff s JOIN ({PROVISIONED_SQL}) p ON s.unit = p.scope AND p.stored
 GROUP BY s.unit HAVING count(s.salary) > 0
 """
+
+
+def clear_cell_sealing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal the imported salary cells that are still in clear, and report every record.
+
+    Records in clear whose unit has no usable key are held back from the table
+    and listed on their own, without their text.
+    """
+    dep = Deployment(spark, data_dir, "clear_cell_sealing")
+    sealed, held_back = seal_clear_cells(dep.table("sealed_import"), "salary_cell", "unit", dep.vault.keys())
+    stored, held_back = dep.write(sealed, "salary_cells"), dep.write(held_back, "held_back")
+    # Only cells sealed now have a key scope; the others belong to the older system's keys.
+    now = F.col(SCOPE_COLUMN).isNotNull()
+    status = F.when(F.col("salary_cell").isNull(), "null").when(now, "encrypted").otherwise("sealed")
+    opened = decrypt_by_scope(stored.withColumn("status", status), dep.vault.keys(), ["salary_cell"], on_error="null")
+    return opened.select("record_id", "status", F.col("salary_cell").alias("opened")).unionByName(
+        held_back.select("record_id", F.lit("held_back").alias("status"), F.lit(None).cast("string").alias("opened"))
+    )
+
+
+CLEAR_CELL_SEALING_SQL = f"""
+WITH t AS ({SEALED_CELL_TRIAGE_SQL}),
+s AS (SELECT i.record_id, i.salary_cell,
+        CASE WHEN t.class = 'null' THEN 'null' WHEN t.class = 'cell' THEN 'sealed'
+             WHEN p.stored THEN 'encrypted' ELSE 'held_back' END AS status
+      FROM sealed_import i JOIN t ON i.record_id = t.record_id
+      LEFT JOIN ({PROVISIONED_SQL}) p ON i.unit = p.scope AND p.stored)
+SELECT record_id, status, CASE WHEN status = 'encrypted' THEN salary_cell END AS opened FROM s
+"""

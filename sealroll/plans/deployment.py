@@ -67,15 +67,20 @@ class Deployment:
         enc = encrypt_columns(staff, ["salary"], self.vault.scope_key(scope), scope)
         return self.write(enc, name)
 
-    def policy_table(self, scope: str = DEFAULT_SCOPE, name: str = "payroll_data") -> DataFrame:
+    def policy_rows(self, scope: str = DEFAULT_SCOPE, owners: DataFrame | None = None) -> DataFrame:
         """Staff LEFT JOIN owners, salary encrypted, owners frozen, policy recorded."""
         self.require_scope(scope)
-        joined = join_owners(self.staff().select(*STAFF_COLUMNS), self.table("reporting_lines"))
+        owners = self.table("reporting_lines") if owners is None else owners
+        joined = join_owners(self.staff().select(*STAFF_COLUMNS), owners)
         joined = joined.select(
             "employee_id", "first_name", "last_name", "manager_id", "manager_email", "salary"
         )
         enc = encrypt_columns(joined, ["salary"], self.vault.scope_key(scope), scope)
-        return self.write(with_policy(enc, "manager_email", ["salary"]), name)
+        return with_policy(enc, "manager_email", ["salary"])
+
+    def policy_table(self, scope: str = DEFAULT_SCOPE, name: str = "payroll_data") -> DataFrame:
+        """The protected table, written under the run folder."""
+        return self.write(self.policy_rows(scope), name)
 
     def unit_scoped_staff(self, name: str = "payroll_by_unit") -> tuple[DataFrame, DataFrame]:
         """Staff salary encrypted under each row's unit scope, plus quarantine."""

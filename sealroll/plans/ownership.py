@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sealroll.operators.access import release_keys
 from sealroll.operators.cells import SCOPE_COLUMN
+from sealroll.operators.exposure import salary_exposure
 from sealroll.operators.ownership import (
     edges_of, owner_email_anomalies as email_anomalies, ownership_drift, reachable_from,
     span_of_control as spans, transitive_closure,
@@ -174,3 +175,20 @@ SELECT s.employee_id, CAST(min(r.depth) AS INTEGER) AS depth, CAST(s.salary AS V
 FROM r JOIN staff s ON s.employee_id = r.employee_id
 GROUP BY s.employee_id, s.salary
 """
+
+
+def salary_exposure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readers who could have seen each employee's salary, in how many sessions and when."""
+    staff = read_table(spark, data_dir, "staff").select("employee_id")
+    owners = read_table(spark, data_dir, "reporting_lines").join(staff, "employee_id", "left_semi")
+    return salary_exposure(owners, read_table(spark, data_dir, "reader_sessions"))
+
+
+SALARY_EXPOSURE_AUDIT_SQL = """
+SELECT r.employee_id, s.principal, count(DISTINCT s.session_id) AS sessions,
+       min(s.started_at) AS first_seen, max(s.started_at) AS last_seen
+FROM reader_sessions s
+JOIN reporting_lines r ON r.manager_email = s.principal AND r.assigned_at <= s.started_at
+WHERE r.employee_id IN (SELECT employee_id FROM staff)
+GROUP BY r.employee_id, s.principal
+"""

@@ -8,17 +8,19 @@ owner" in one pass and aggregate with partial aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealroll.operators.access import (
-    apply_policy, masked_read, read_as_every_owner, row_filter, secure_view as view_rows,
+    apply_policy, masked_read, read_as_every_owner, refresh_owners, row_filter, secure_view as view_rows,
     visible_count as count_visible,
 )
 from sealroll.operators.cells import decrypt_by_scope
 from sealroll.operators.stats import band_of, basic_stats, exact_median, top_k_per_group, value_counts
 from sealroll.plans.deployment import DEFAULT_READER, DEFAULT_SCOPE, Deployment, salary_int
-from sealroll.sources.storage import preview_table
+from sealroll.sources.storage import SnapshotTable, preview_table
 
 PAYROLL_COLUMNS = ["employee_id", "first_name", "last_name", "manager_id", "manager_email", "salary"]
 
@@ -29,6 +31,7 @@ SALARY_BANDS = [
     ("200k_plus", 200_000, None),
 ]
 QUANTILE_ACCURACY = 10_000
+FROZEN_AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _q(text: str) -> str:
@@ -427,3 +430,30 @@ def secure_view_leak_resistance(spark: SparkSession, data_dir: str, principal: s
     return spark.createDataFrame(
         probes, "probe string, hidden_rows_returned int, error_raised boolean, leaked boolean, key_in_plan boolean"
     )
+
+
+def protected_owner_refresh(spark: SparkSession, data_dir: str, frozen_at: dt.datetime = FROZEN_AT,
+                            scope: str = DEFAULT_SCOPE) -> DataFrame:
+    """Bring the frozen owners of the protected table up to date, keeping its cells.
+
+    The table starts with the owner lines assigned before ``frozen_at``. The
+    result is the refreshed table decrypted, and whether each cell is one that
+    the employee had before.
+    """
+    dep = Deployment(spark, data_dir, "protected_owner_refresh")
+    lines = dep.table("reporting_lines")
+    table = SnapshotTable(spark, dep.path("payroll_data"))
+    table.write(dep.policy_rows(scope, lines.where(F.col("assigned_at") < F.lit(frozen_at))))
+    before = table.read().select("employee_id", F.col("salary").alias("cell")).distinct().withColumn("kept", F.lit(True))
+    table.write(refresh_owners(table.read(), lines))
+    after = table.read()
+    marked = after.withColumn("cell", F.col("salary")).join(before, ["employee_id", "cell"], "left")
+    kept = F.when(F.col("cell").isNotNull(), F.coalesce("kept", F.lit(False))).alias("cell_kept")
+    return masked_read(marked, dep.vault.keys()).select("employee_id", "manager_id", "manager_email", "salary", kept)
+
+
+PROTECTED_OWNER_REFRESH_SQL = """
+SELECT s.employee_id, r.manager_id, r.manager_email, CAST(s.salary AS VARCHAR) AS salary,
+       CASE WHEN s.salary IS NOT NULL THEN true END AS cell_kept
+FROM staff s LEFT JOIN reporting_lines r ON s.employee_id = r.employee_id
+"""

@@ -34,6 +34,7 @@ JOBS = [
     (payroll.top_salaries_per_owner, payroll.TOP_SALARIES_PER_OWNER_SQL),
     (payroll.salary_band_counts, payroll.SALARY_BAND_COUNTS_SQL),
     (payroll.sql_crypto_functions, payroll.SQL_CRYPTO_FUNCTIONS_SQL),
+    (payroll.protected_owner_refresh, payroll.PROTECTED_OWNER_REFRESH_SQL),
     (keys.active_keys, keys.ACTIVE_KEYS_SQL),
     (keys.keyring_listing, keys.KEYRING_LISTING_SQL),
     (keys.keyring_validation, keys.KEYRING_VALIDATION_SQL),
@@ -67,6 +68,7 @@ JOBS = [
     (cells.unit_payroll_summary, cells.UNIT_PAYROLL_SUMMARY_SQL),
     (cells.deterministic_equality_join, cells.DETERMINISTIC_EQUALITY_JOIN_SQL),
     (cells.legacy_cell_reseal, cells.LEGACY_CELL_RESEAL_SQL),
+    (cells.clear_cell_sealing, cells.CLEAR_CELL_SEALING_SQL),
     (ownership.unowned_rows_report, ownership.UNOWNED_ROWS_REPORT_SQL),
     (ownership.ownership_fanout_report, ownership.OWNERSHIP_FANOUT_REPORT_SQL),
     (ownership.orphan_ownership_report, ownership.ORPHAN_OWNERSHIP_REPORT_SQL),
@@ -76,10 +78,12 @@ JOBS = [
     (ownership.reporting_chain_closure, ownership.REPORTING_CHAIN_CLOSURE_SQL),
     (ownership.span_of_control, ownership.SPAN_OF_CONTROL_SQL),
     (ownership.skip_level_visibility, ownership.SKIP_LEVEL_VISIBILITY_SQL),
+    (ownership.salary_exposure_audit, ownership.SALARY_EXPOSURE_AUDIT_SQL),
     (changes.salary_change_latest, changes.SALARY_CHANGE_LATEST_SQL),
     (changes.salary_as_of, changes.SALARY_AS_OF_SQL),
     (changes.late_change_report, changes.LATE_CHANGE_REPORT_SQL),
     (changes.payroll_change_merge, changes.PAYROLL_CHANGE_MERGE_SQL),
+    (changes.encrypted_salary_history, changes.ENCRYPTED_SALARY_HISTORY_SQL),
     (roster.roster_csv_load, roster.ROSTER_CSV_LOAD_SQL),
     (roster.roster_quarantine_report, roster.ROSTER_QUARANTINE_REPORT_SQL),
     (roster.roster_dedup, roster.ROSTER_DEDUP_SQL),
