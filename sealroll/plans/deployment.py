@@ -82,10 +82,14 @@ class Deployment:
         """The protected table, written under the run folder."""
         return self.write(self.policy_rows(scope), name)
 
-    def unit_scoped_staff(self, name: str = "payroll_by_unit") -> tuple[DataFrame, DataFrame]:
+    def unit_scoped_rows(self) -> tuple[DataFrame, DataFrame]:
         """Staff salary encrypted under each row's unit scope, plus quarantine."""
         staff = self.staff().select("employee_id", "first_name", "last_name", "salary", "unit")
-        stored, quarantine = encrypt_by_scope(staff, "unit", self.vault.keys(), ["salary"])
+        return encrypt_by_scope(staff, "unit", self.vault.keys(), ["salary"])
+
+    def unit_scoped_staff(self, name: str = "payroll_by_unit") -> tuple[DataFrame, DataFrame]:
+        """Both of these tables, written under the run folder."""
+        stored, quarantine = self.unit_scoped_rows()
         return self.write(stored, name), self.write(quarantine, f"{name}_quarantine")
 
     def owner_joined(self) -> DataFrame:

@@ -45,15 +45,16 @@ def roster_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_counts(lines, parse_csv_lines(lines))
 
 
-def _winners(dep: Deployment) -> DataFrame:
-    ok = parse_csv_lines(dep.table("roster_lines")).where(F.col("status") == "ok").select(*PARSED_COLUMNS[:7])
+def latest_roster_rows(lines: DataFrame) -> DataFrame:
+    """Of the landed lines that load, the latest one of each employee."""
+    ok = parse_csv_lines(lines).where(F.col("status") == "ok").select(*PARSED_COLUMNS[:7])
     return latest_per_key(ok, "employee_id", ["file_name", "line_no"])
 
 
 def roster_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One roster row per employee: the latest line delivered."""
     dep = Deployment(spark, data_dir, "roster_dedup")
-    return _winners(dep).select(*ROSTER_COLUMNS, "file_name", "line_no")
+    return latest_roster_rows(dep.table("roster_lines")).select(*ROSTER_COLUMNS, "file_name", "line_no")
 
 
 def merge_roster(table: SnapshotTable, winners: DataFrame) -> None:
@@ -91,7 +92,7 @@ def roster_merge_into_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     dep = Deployment(spark, data_dir, "roster_merge_into_staff")
     table = SnapshotTable(spark, dep.path("staff"))
     table.write(dep.table("staff").select(*ROSTER_COLUMNS).withColumn("origin", F.lit("staff")))
-    winners = dep.write(_winners(dep), "roster_winners")
+    winners = dep.write(latest_roster_rows(dep.table("roster_lines")), "roster_winners")
     merge_roster(table, winners)
     return table.read()
 

@@ -16,7 +16,7 @@ import pytest
 
 from sealroll.session import shared_root
 from sealroll.sources.storage import child_names
-from sealroll.plans import cells, changes, keys, ownership, payroll, roster, streams
+from sealroll.plans import cells, changes, keys, ownership, payroll, rekeying, roster, streams
 
 JOBS = [
     (payroll.owner_join_encrypt, payroll.OWNER_JOINED_ROWS_SQL),
@@ -89,6 +89,8 @@ JOBS = [
     (roster.roster_dedup, roster.ROSTER_DEDUP_SQL),
     (roster.roster_merge_into_staff, roster.ROSTER_MERGE_INTO_STAFF_SQL),
     (roster.roster_csv_encrypted_load, roster.ROSTER_CSV_ENCRYPTED_LOAD_SQL),
+    (rekeying.dek_rotation, rekeying.DEK_ROTATION_SQL),
+    (rekeying.unit_transfer_rekey, rekeying.UNIT_TRANSFER_REKEY_SQL),
     (streams.salary_change_stream_encrypt, streams.SALARY_CHANGE_STREAM_ENCRYPT_SQL),
     (streams.salary_change_stream_latest, changes.SALARY_CHANGE_LATEST_SQL),
     (streams.reader_daily_activity_stream, streams.READER_DAILY_ACTIVITY_STREAM_SQL),
