@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from sealroll.functions.crypto import seal
 from sealroll.operators.cells import SCOPE_COLUMN, decrypt_columns
 from sealroll.plans.deployment import DEFAULT_SCOPE, Deployment
-from sealroll.sources.roster_csv import latest_per_key, line_counts, parse_csv_lines
+from sealroll.sources.csv_files import load_csv_table
+from sealroll.sources.roster_csv import ROSTER_SCHEMA, latest_per_key, line_counts, parse_csv_lines
 from sealroll.sources.storage import SnapshotTable, replace_table
 
 # The reference SQL knows lines without stray quotes only; its regular expressions lack lookahead.
@@ -16,6 +18,24 @@ _FIELD = r'(?:\s*"(?:[^"]|"")*"\s*|[^,"]*)'
 PARSED_COLUMNS = ["file_name", "line_no", "employee_id", "first_name", "last_name", "salary", "unit",
                   "status", "reason"]
 ROSTER_COLUMNS = ["employee_id", "first_name", "last_name", "salary", "unit"]
+STAFF_FILE_SCHEMA = StructType([*ROSTER_SCHEMA.fields, StructField("updated_at", TimestampType())])
+OWNER_FILE_SCHEMA = StructType([
+    StructField("manager_id", LongType()),
+    StructField("employee_id", LongType()),
+    StructField("manager_email", StringType()),
+    StructField("assigned_at", TimestampType()),
+])
+
+
+def load_employee_files(spark: SparkSession, roster_files: str, owner_files: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Load CSV files into the tables ``staff`` and ``reporting_lines`` below ``folder``.
+
+    The first step of both protection jobs. Each table is replaced whole.
+    """
+    return (
+        load_csv_table(spark, roster_files, STAFF_FILE_SCHEMA, f"{folder}/staff"),
+        load_csv_table(spark, owner_files, OWNER_FILE_SCHEMA, f"{folder}/reporting_lines"),
+    )
 
 
 def _load(dep: Deployment) -> DataFrame:

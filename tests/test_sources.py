@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from sealroll.sources.csv_files import csv_ingest
-from sealroll.sources.storage import SnapshotTable, preview_table, replace_table
+from sealroll.sources.csv_files import csv_ingest, load_csv_table
+from sealroll.sources.storage import SnapshotTable, preview_table, replace_table, write_text_file
 from sealroll.sources.tables import read_table
 
 CUSTOMER = StructType([
@@ -29,6 +30,29 @@ def test_csv_round_trip_and_replace(spark, small_dir, scratch_dir):
     assert after.count() == customer.where("c_nationkey = 1").count()
 
 
+def test_csv_text_is_kept_exactly(spark, scratch_dir):
+    # Made-up fields, written as one file by hand.
+    texts = ["", None, " a ", 'say "x"', "a,b", "line\nbreak", "line\r\nbreak", "#", "\\", '\\"', "é", "NULL", '"', "\t"]
+    quoted = ["" if t is None else '"' + t.replace('"', '""') + '"' for t in texts]
+    lines = "\n".join(["id,text", *[f"{i},{q}" for i, q in enumerate(quoted)]]) + "\n"
+    write_text_file(spark, f"{scratch_dir}/text.csv", lines)
+    schema = StructType([StructField("id", IntegerType()), StructField("text", StringType())])
+    rows = load_csv_table(spark, f"{scratch_dir}/text.csv", schema, f"{scratch_dir}/text").orderBy("id").collect()
+    assert [r.text for r in rows] == texts
+
+
+def test_csv_load_fails_whole(spark, scratch_dir):
+    schema = StructType([StructField("id", IntegerType()), StructField("n", IntegerType())])
+    write_text_file(spark, f"{scratch_dir}/good.csv", "id,n\n1,2\n")
+    write_text_file(spark, f"{scratch_dir}/bad.csv", "id,n\n3,x\n")
+    write_text_file(spark, f"{scratch_dir}/other.csv", "n,id\n3,4\n")
+    load_csv_table(spark, f"{scratch_dir}/good.csv", schema, f"{scratch_dir}/t")
+    for name in ("bad", "other"):
+        with pytest.raises(Exception):
+            load_csv_table(spark, f"{scratch_dir}/{name}.csv", schema, f"{scratch_dir}/t")
+    assert [tuple(r) for r in SnapshotTable(spark, f"{scratch_dir}/t").read().collect()] == [(1, 2)]
+
+
 def test_csv_quarantine(spark, scratch_dir):
     path = f"{scratch_dir}/bad.csv"
     # Made-up file with one line that does not fit the schema.
