@@ -87,30 +87,17 @@ RETURN coalesce(owner = {who}, false)
 """)
 
 
-def create_secure_view(spark: SparkSession, database: str, view: str, encrypted_table: str,
-                       owners_table: str, columns: list[str], owner_columns: list[str],
-                       on: str = "employee_id", principal: str | None = None,
-                       decrypt: tuple[str, ...] = ("salary",)) -> None:
-    """Create a persistent SQL view of the rows the reader owns, decrypted.
-
-    The view joins the current ownership map when queried (owners are read
-    at query time, ``current_user()`` unless a principal is given). As in
-    the DataFrame view, the data key reaches a row only through a join on
-    the scope that the ownership match releases, so a reader's predicate
-    on a decrypted column cannot be evaluated on rows they do not own.
-    Requires :func:`register_sql_functions` on ``database`` first.
+def secure_view_query(encrypted: str, owners: str, wrapped_keys: str, kek_ring: str, columns: list[str],
+                      owner_columns: list[str], on: str = "employee_id", principal: str | None = None,
+                      decrypt: tuple[str, ...] = ("salary",)) -> str:
+    """SQL for the rows the reader owns, decrypted, over tables given as SQL names.
+
+    As in the DataFrame view, the data key reaches a row only through a join on
+    the scope that the ownership match releases, so a reader's predicate on a
+    decrypted column cannot be evaluated on rows they do not own. The reader is
+    ``current_user()`` unless a principal is given.
     """
-    db = _ident(database)
     who = "current_user()" if principal is None else _q(principal)
-    spark.sql(f"""
-CREATE OR REPLACE VIEW {db}.data_keys AS
-SELECT w.scope,
-       max_by(CAST(aes_decrypt(unbase64(w.wrapped_dek), k.key, 'GCM', 'DEFAULT') AS STRING), k.id) AS dek,
-       max_by(CAST(aes_decrypt(unbase64(w.wrapped_aad), k.key, 'GCM', 'DEFAULT') AS STRING), k.id) AS aad
-FROM {db}.wrapped_keys w JOIN {db}.kek_ring k
-  ON k.key_name = w.key_name AND k.key_version = w.key_version AND k.key_enabled
-GROUP BY w.scope
-""")
     select = []
     for c in columns:
         if c in decrypt:
@@ -121,12 +108,43 @@ GROUP BY w.scope
         else:
             select.append(f"e.{_ident(c)}")
     select += [f"m.{_ident(c)}" for c in owner_columns]
-    spark.sql(f"""
-CREATE OR REPLACE VIEW {db}.{_ident(view)} AS
+    return f"""
+WITH data_keys AS (
+  SELECT w.scope,
+         max_by(CAST(aes_decrypt(unbase64(w.wrapped_dek), k.key, 'GCM', 'DEFAULT') AS STRING), k.id) AS dek,
+         max_by(CAST(aes_decrypt(unbase64(w.wrapped_aad), k.key, 'GCM', 'DEFAULT') AS STRING), k.id) AS aad
+  FROM {wrapped_keys} w JOIN {kek_ring} k
+    ON k.key_name = w.key_name AND k.key_version = w.key_version AND k.key_enabled
+  GROUP BY w.scope)
 SELECT {', '.join(select)}
-FROM {encrypted_table} e
-JOIN {owners_table} m ON e.{_ident(on)} = m.{_ident(on)}
-LEFT JOIN {db}.data_keys k
-  ON k.scope = CASE WHEN m.manager_email = {who} THEN e.key_scope END
+FROM {encrypted} e
+JOIN {owners} m ON e.{_ident(on)} = m.{_ident(on)}
+LEFT JOIN data_keys k ON k.scope = CASE WHEN m.manager_email = {who} THEN e.key_scope END
 WHERE m.manager_email = {who}
-""")
+"""
+
+
+def create_secure_view(spark: SparkSession, database: str, view: str, encrypted_table: str,
+                       owners_table: str, columns: list[str], owner_columns: list[str], **options) -> None:
+    """Create a persistent SQL view of the rows the reader owns, decrypted.
+
+    The view joins the ownership map as it is when queried. Takes the options of
+    :func:`secure_view_query`. Requires :func:`register_sql_functions` on
+    ``database`` first.
+    """
+    db = _ident(database)
+    query = secure_view_query(encrypted_table, owners_table, f"{db}.wrapped_keys", f"{db}.kek_ring", columns, owner_columns, **options)
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.{_ident(view)} AS {query}")
+
+
+def create_file_view(spark: SparkSession, view: str, encrypted: str, owners: str, vault: KeyVault,
+                     columns: list[str], owner_columns: list[str], **options) -> None:
+    """Create the view for this session, straight over the Parquet folders ``encrypted`` and ``owners``.
+
+    Both are listed anew by every query, so new owner files count at once. After
+    a key rotation create the view again. Takes the options of
+    :func:`secure_view_query`.
+    """
+    keys = [t.snapshot_path(t.current_version()) for t in (vault.wrapped, vault.ring)]
+    files = [f"parquet.{_ident(path)}" for path in (encrypted, owners, *keys)]
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_ident(view)} AS {secure_view_query(*files, columns, owner_columns, **options)}")

@@ -7,8 +7,8 @@ Keys arrive in one of two ways, and never as literals:
 * one scope per row: a key table joined on a scope column of the data.
   The key table has a row per scope; it is broadcast only after its row
   count is checked against :data:`MAX_BROADCAST_KEYS`, and joined by
-  shuffle beyond that, so a hot scope holding a third of the rows never
-  concentrates in one task.
+  shuffle beyond that. Adaptive execution, on by default in Spark, then
+  splits the partition of a hot scope; keep it on for such key tables.
 
 Each encrypted column keeps its name, becomes a string of cells and
 records in its field metadata the original type and the key scope, so a

@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealroll.functions.sql import create_file_view, create_secure_view, register_sql_functions
 from sealroll.operators.access import (
-    apply_policy, masked_read, read_as_every_owner, refresh_owners, row_filter, secure_view as view_rows,
-    visible_count as count_visible,
+    OWNER_COLUMNS, apply_policy, masked_read, read_as_every_owner, refresh_owners, row_filter,
+    secure_view as view_rows, visible_count as count_visible,
 )
 from sealroll.operators.cells import decrypt_by_scope
 from sealroll.operators.stats import band_of, basic_stats, exact_median, top_k_per_group, value_counts
@@ -49,10 +50,11 @@ def payroll_view_protection(spark: SparkSession, data_dir: str, principal: str =
     ``payroll_decrypted`` joins the ownership map whenever it is queried.
     """
     dep = Deployment(spark, data_dir, "payroll_view_protection")
-    enc = dep.encrypted_staff(scope)
-    rows = view_rows(enc, dep.table("reporting_lines"), dep.vault.keys(), principal)
-    rows.select(*PAYROLL_COLUMNS).createOrReplaceTempView("payroll_decrypted")
-    return spark.table("payroll_decrypted")
+    dep.encrypted_staff(scope, name="payroll_encrypted")
+    owners = f"{data_dir.rstrip('/')}/reporting_lines.parquet"
+    create_file_view(spark, "payroll_decrypted", dep.path("payroll_encrypted"), owners, dep.vault,
+                     ["employee_id", "first_name", "last_name", "salary"], OWNER_COLUMNS, principal=principal)
+    return spark.table("payroll_decrypted").select(*PAYROLL_COLUMNS)
 
 
 def payroll_policy_protection(spark: SparkSession, data_dir: str, principal: str = DEFAULT_READER,
@@ -335,8 +337,6 @@ def sql_crypto_functions(spark: SparkSession, data_dir: str, principal: str = DE
     tables over the roster and owner map and a persistent view calling the
     functions, and returns the view.
     """
-    from sealroll.functions.sql import register_sql_functions
-
     dep = Deployment(spark, data_dir, "sql_crypto_functions")
     dep.require_scope(scope)
     db = "sealroll_" + dep.run_dir.rsplit("/", 1)[-1].replace("-", "_").lower()
@@ -395,8 +395,6 @@ def secure_view_leak_resistance(spark: SparkSession, data_dir: str, principal: s
     dek_text = dep.table("dek_material").where(F.col("scope") == F.lit(scope)).first()["dek"]
     enc = dep.encrypted_staff(scope)
     stored = dep.policy_table(scope)
-    from sealroll.functions.sql import create_secure_view, register_sql_functions
-
     db = "sealroll_" + dep.run_dir.rsplit("/", 1)[-1].replace("-", "_").lower()
     register_sql_functions(spark, db, dep.vault, scope, principal, location=dep.path("catalog"))
     spark.sql(f"CREATE TABLE `{db}`.payroll_encrypted USING parquet LOCATION '{dep.path('payroll_encrypted')}'")

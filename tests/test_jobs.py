@@ -13,7 +13,9 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from sealroll.plans.deployment import Deployment
 from sealroll.session import shared_root
 from sealroll.sources.storage import child_names
 from sealroll.plans import cells, changes, keys, ownership, payroll, rekeying, roster, streams
@@ -208,7 +210,20 @@ def test_unknown_scope_writes_nothing(spark, small_dir):
 
 def test_view_job_defines_the_view(spark, small_dir):
     rows = payroll.payroll_view_protection(spark, small_dir).collect()
-    assert sorted(spark.sql("SELECT * FROM payroll_decrypted").collect()) == sorted(rows)
+    assert sorted(spark.table("payroll_decrypted").select(*payroll.PAYROLL_COLUMNS).collect()) == sorted(rows)
+
+
+def test_view_follows_the_owner_map(spark, small_dir, scratch_dir):
+    copy = Deployment(spark, small_dir, "test_view").table
+    for name in ("staff", "kek_ring", "dek_material"):
+        copy(name).write.parquet(f"{scratch_dir}/{name}.parquet")
+    owners = f"{scratch_dir}/reporting_lines.parquet"
+    lines = copy("reporting_lines").where(F.col("manager_email") == payroll.DEFAULT_READER).orderBy("employee_id", "manager_id")
+    lines.limit(3).write.parquet(owners)
+    assert payroll.payroll_view_protection(spark, scratch_dir).count() > 0
+    before = spark.table("payroll_decrypted").count()
+    lines.limit(40).write.mode("append").parquet(owners)
+    assert spark.table("payroll_decrypted").count() > before
 
 
 def test_strict_decrypt_fails_on_sealed_cells(spark, small_dir):
