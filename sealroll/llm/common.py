@@ -45,17 +45,24 @@ class Stages:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame, max_rows: int = 500_000, max_bytes: int = 256 << 20) -> DataFrame:
-    """Mark a staged table for broadcast only when it is proven small.
+def is_small(df: DataFrame, max_rows: int = 500_000, max_bytes: int = 256 << 20) -> bool:
+    """Whether a staged table is proven small enough for broadcast.
 
-    Its rows are counted, and if few, their size as text is summed. Beyond
-    either limit the table is returned as it is, and Spark joins it by shuffle;
-    the result is the same.
+    Its rows are counted, and if few, their size as text is summed.
     """
     if df.limit(max_rows + 1).count() > max_rows:
-        return df
+        return False
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*columns(df)))))).first()[0]
-    return F.broadcast(df) if (size or 0) <= max_bytes else df
+    return (size or 0) <= max_bytes
+
+
+def small(df: DataFrame, **limits: int) -> DataFrame:
+    """Mark a staged table for broadcast only when it :func:`is_small`.
+
+    Beyond the limits the table is returned as it is, and Spark joins it by
+    shuffle; the result is the same.
+    """
+    return F.broadcast(df) if is_small(df, **limits) else df
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

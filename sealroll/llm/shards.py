@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealroll.llm.common import Stages, small
+from sealroll.llm.common import Stages, is_small, small
 
 #: Bits by which one pass over the open rows can deepen the directory.
 STEP = 12
@@ -45,6 +45,13 @@ def shard_directory(rows: DataFrame, max_bytes: int, stages: Stages) -> DataFram
         base, deepest = deepest + 1, min(BITS, deepest + STEP)
 
 
+def _looked_up(rows: DataFrame, directory: DataFrame, depths: list[int]) -> DataFrame:
+    """Rows with a ``hash``, joined to their bucket by the prefix of every depth in use."""
+    rows = rows.withColumn("depth", F.explode(F.lit(depths).cast("array<int>")))
+    prefix = F.when(F.col("depth") == 0, 0).otherwise(F.expr(f"shiftrightunsigned(hash, {BITS} - depth)"))
+    return rows.withColumn("prefix", prefix).join(directory, ["depth", "prefix"])
+
+
 def assign_shards(documents: DataFrame, key: str = "doc_id", text: str = "text", max_bytes: int = 64 << 20) -> DataFrame:
     """Add ``shard`` (the bits of its prefix) and ``shard_bytes`` to every row.
 
@@ -67,10 +74,12 @@ def assign_shards(documents: DataFrame, key: str = "doc_id", text: str = "text",
     marked = stages.keep(marked)
     directory = shard_directory(marked.select("hash", "bytes"), max_bytes, stages)
     depths = [r[0] for r in directory.select("depth").distinct().collect()]  # at most 65
+    if is_small(directory):
+        placed = _looked_up(marked, F.broadcast(directory), depths)
+    else:  # only hashes are repeated for every depth, and each text moves once
+        found = _looked_up(marked.select("hash").distinct(), directory, depths)
+        placed = marked.join(found.select("hash", "depth", "shard_bytes"), "hash")
     name = F.expr(f"substr(lpad(bin(hash), {BITS}, '0'), 1, depth)")
-    probes = marked.withColumn("depth", F.explode(F.array(*[F.lit(d) for d in depths]))) if len(depths) > 1 else marked.withColumn("depth", F.lit(depths[0] if depths else 0))
-    probes = probes.withColumn("prefix", F.when(F.col("depth") == 0, 0).otherwise(F.expr(f"shiftrightunsigned(hash, {BITS} - depth)")))
-    placed = probes.join(small(directory), ["depth", "prefix"])
     return placed.select("row.*", name.alias("shard"), "shard_bytes")
 
 

@@ -126,6 +126,15 @@ def test_shards_fit_and_split_only_when_needed(make_documents, odd_texts, tmp_pa
     assert assign_shards(docs.limit(0)).count() == 0
 
 
+def test_large_directories_place_rows_alike(make_documents, odd_texts, monkeypatch):
+    import sealroll.llm.shards as shards
+
+    docs = make_documents([*odd_texts, *[(None, "no key" * 9)] * 50]).coalesce(1)
+    whole = sorted(assign_shards(docs, max_bytes=500).select("shard", "shard_bytes", "n_chars").collect())
+    monkeypatch.setattr(shards, "is_small", lambda table: False)
+    assert sorted(assign_shards(docs, max_bytes=500).select("shard", "shard_bytes", "n_chars").collect()) == whole
+
+
 def test_licences_are_found_and_inherited(spark):
     apache = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.\n\ncode here'
     files = [
