@@ -19,42 +19,70 @@ def rake(
     stages: Stages,
     targets: Mapping[str, Mapping[str, float]] | None = None,
     temper: float = 0.8,
+    keep: float = 0.4,
     tolerance: float = 1e-4,
     max_cycles: int = 50,
 ) -> DataFrame:
-    """Add ``weight`` to cells with ``tokens``, so that every marginal meets its target shares.
+    """Add to cells with ``tokens`` the ``probability`` of keeping each of them.
 
-    ``targets`` gives shares by value for some dimensions; values it does not
-    name get none. For the others the shares are the present ones to the power
-    ``temper``, which raises small values. Each cycle scales the weights to one
-    dimension after the other until the marginals are met within ``tolerance``
-    or ``max_cycles`` is reached, as happens only for targets that contradict
-    each other; the last dimension is then met exactly.
+    ``targets`` gives shares by value for some dimensions; cells of values it
+    does not name are left out. For the others the shares are the present ones
+    to the power ``temper``, which raises small values. ``keep`` is the share
+    of the tokens to keep. A value with fewer tokens than its target asks for
+    keeps them all, and the other values share the rest in proportion.
+
+    Each cycle scales the cells to one dimension after the other, none above
+    its own tokens, until the marginals are met within ``tolerance`` or
+    ``max_cycles`` is reached, as happens only for targets that contradict each
+    other; the last dimension is then met exactly.
     """
-    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    wanted = {}
     for d in dimensions:
-        share = F.sum("tokens").over(Window.partitionBy(d)) / total
         if d in (targets or {}):
             shares = F.create_map(*[F.lit(x) for pair in targets[d].items() for x in pair])
-            wanted = F.coalesce(F.try_element_at(shares, F.col(d).cast("string")), F.lit(0.0))
-        else:
-            wanted = F.pow(share, temper)
-        cells = cells.withColumn(f"target_{d}", wanted).withColumn(f"share_{d}", F.col("tokens") / total / share)
-    cells = stages.keep(cells)
-    sums = cells.agg(*[F.sum(F.col(f"target_{d}") * F.col(f"share_{d}")).alias(d) for d in dimensions]).first()
-    columns = {f"target_{d}": F.col(f"target_{d}") / (sums[d] or 1.0) for d in dimensions}
-    cells = cells.withColumns(columns).withColumn("weight", F.col("tokens") / total)
+            wanted[d] = F.coalesce(F.try_element_at(shares, F.col(d).cast("string")), F.lit(0.0)).cast("double")
+            cells = cells.where(wanted[d] > 0)
+    budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 1)
+    cells = cells.withColumn("room", F.col("tokens") / budget).withColumn("weight", F.col("room"))
+    for d in dimensions:
+        cells = cells.withColumn(f"room_{d}", F.sum("room").over(Window.partitionBy(d)))
+        cells = cells.withColumn(f"target_{d}", wanted.get(d, F.pow(f"room_{d}", F.lit(temper))))
+    cells = _within_room(stages.keep(cells), dimensions)
     for _ in range(max_cycles):
         off = F.lit(0.0)
         for d in dimensions:
-            now = F.sum("weight").over(Window.partitionBy(d))
-            cells = cells.withColumn("now", now).withColumn("off", F.greatest(off, F.abs(F.col("now") - F.col(f"target_{d}"))))
-            cells = cells.withColumn("weight", F.when(F.col("now") > 0, F.col("weight") * F.col(f"target_{d}") / F.col("now")).otherwise(0.0))
+            now = F.sum(F.least("weight", "room")).over(Window.partitionBy(d))
+            cells = cells.withColumn("off", F.greatest(off, F.abs(now - F.col(f"target_{d}"))))
+            # Cells fill up in the order of room by weight. The factor that meets the
+            # target is the largest of those found with the first 0, 1, 2, ... cells full.
+            unfilled = Window.partitionBy(d).orderBy(F.desc(F.col("room") / F.col("weight"))).rowsBetween(Window.unboundedPreceding, 0)
+            full = F.col(f"room_{d}") - F.sum("room").over(unfilled)
+            cells = cells.withColumn("factor", (F.col(f"target_{d}") - full) / F.sum("weight").over(unfilled))
+            cells = cells.withColumn("weight", F.col("weight") * F.max("factor").over(Window.partitionBy(d)))
             off = F.col("off")
         cells = stages.keep(cells)
         if (cells.agg(F.max("off")).first()[0] or 0) <= tolerance:
             break
-    return cells.drop("now", "off", *[f"{kind}_{d}" for kind in ("target", "share") for d in dimensions])
+    extra = [f"{kind}_{d}" for kind in ("target", "room") for d in dimensions]
+    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") / F.col("room"))).drop("room", "weight", "off", "factor", *extra)
+
+
+def _within_room(cells: DataFrame, dimensions: Sequence[str], max_steps: int = 50) -> DataFrame:
+    """Scale the targets of each dimension to a sum of one, none above the room of its value."""
+    scales = dict.fromkeys(dimensions, 0.0)
+    for _ in range(max_steps):
+        sums = []
+        for d in dimensions:
+            part, target, room = F.col("room") / F.col(f"room_{d}"), F.col(f"target_{d}"), F.col(f"room_{d}")
+            full = target * scales[d] >= room
+            sums += [F.sum(F.when(full, part * room).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(part * target))]
+        found = cells.agg(*[x.alias(str(i)) for i, x in enumerate(sums)]).first()
+        new = {d: (1 - found[2 * i]) / found[2 * i + 1] if found[2 * i + 1] else scales[d] for i, d in enumerate(dimensions)}
+        done = all(new[d] <= scales[d] * (1 + 1e-9) for d in dimensions)
+        scales = {d: max(new[d], scales[d]) for d in dimensions}
+        if done:
+            break
+    return cells.withColumns({f"target_{d}": F.least(F.col(f"target_{d}") * scales[d], f"room_{d}") for d in dimensions})
 
 
 def sample_mix(
@@ -65,12 +93,14 @@ def sample_mix(
     targets: Mapping[str, Mapping[str, float]] | None = None,
     temper: float = 0.8,
     seed: int = 17,
+    keep: float = 0.4,
 ) -> DataFrame:
     """Sample documents so that token shares meet targets in every dimension.
 
-    A document's probability is the raked token weight of its cell over the
-    tokens that the cell has, scaled so that the highest probability is one:
-    the largest sample that meets the targets without repeating a document.
+    The sample has the share ``keep`` of the tokens, whatever the mix. Where a
+    value has fewer tokens than its target asks for, all its documents are kept
+    and the other values make up the rest, so rare values never shrink the
+    sample. All documents of a cell have the same probability.
     Returns the sampled rows with all input columns, ``n_tokens`` and
     ``probability`` (columns of these names are replaced). The draw depends on
     the key and ``seed`` alone, so repeated rows are drawn together.
@@ -84,9 +114,7 @@ def sample_mix(
     counted = documents.withColumn("n_tokens", F.regexp_count(text, F.lit(WORDS)).cast("long")).withColumns(values)
     cells = stages.keep(counted.where("n_tokens > 0").groupBy(*names).agg(F.sum("n_tokens").alias("tokens")))
     wanted = {n: targets[d] for n, d in zip(names, dimensions, strict=True) if d in (targets or {})}
-    cells = rake(cells, names, stages, wanted, temper)
-    top = cells.agg(F.max(F.col("weight") / F.col("tokens"))).first()[0] or 1.0
-    chances = stages.keep(cells.select(*names, (F.col("weight") / F.col("tokens") / top).alias("probability")))
+    chances = stages.keep(rake(cells, names, stages, wanted, temper, keep).drop("tokens"))
     drawn = counted.drop("probability").where("n_tokens > 0").join(small(chances), names)
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / float(1 << 53)
     return drawn.where(uniform < F.col("probability")).drop(*names)

@@ -105,6 +105,20 @@ def test_mixture_meets_targets(spark):
     assert sample_mix(table.limit(0), ["source"]).count() == 0
 
 
+def test_rare_values_do_not_shrink_the_mixture(spark):
+    rng = random.Random(7)
+    rows = [(i, "w " * rng.randrange(1, 40), rng.choice("aaaab"), rng.choice("xxy")) for i in range(20_000)]
+    rows += [(-1, "w " * 20, "rare", "x"), (-2, "w " * 20, "a", "rare")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    got = sample_mix(table, ["source", "lang"]).collect()
+    total = sum(t.count("w") for _, t, _, _ in rows)
+    assert sum(r.n_tokens for r in got) / total == pytest.approx(0.4, abs=0.02)
+    assert {r.doc_id: r.probability for r in got if r.doc_id < 0} == {-1: pytest.approx(1, abs=0.01), -2: pytest.approx(1, abs=0.01)}
+    shares = {"a": 0.8**0.8, "b": 0.2**0.8}
+    assert sum(r.n_tokens for r in got if r.source == "b") / sum(r.n_tokens for r in got) == pytest.approx(shares["b"] / sum(shares.values()), abs=0.02)
+    assert sample_mix(table, ["source", "lang"], keep=1.0).count() == len(rows)
+
+
 def test_shards_fit_and_split_only_when_needed(make_documents, odd_texts, tmp_path):
     rows = [*odd_texts, *[(7, "copy of one document" * 3)] * 50, *[(None, "no key" * 9)] * 50]
     docs = make_documents(rows)
