@@ -17,6 +17,8 @@ from sealroll.llm.vectors import near_vectors
 
 #: Text bytes of one shard of the corpus.
 SHARD_BYTES = 16 << 20
+#: A repeated run of one or two lines counts from this size, about twenty words.
+LONG_RUN_BYTES = 100
 
 
 def topic(text: str) -> Column:
@@ -73,5 +75,5 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without later copies of repeated runs of lines."""
-    return remove_repeated_lines(table(spark, folder, "documents"))
+    """Documents without later copies of runs of three lines or of ``LONG_RUN_BYTES``."""
+    return remove_repeated_lines(table(spark, folder, "documents"), min_bytes=LONG_RUN_BYTES)

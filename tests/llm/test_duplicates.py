@@ -133,6 +133,19 @@ def test_repeated_line_runs_match_all_runs(make_documents, odd_texts):
         assert {r.doc_id: tuple(r[1:]) for r in got} == plain_lines(odd_texts, size)
 
 
+def test_short_runs_of_long_lines_are_removed(make_documents):
+    long, half = "a passage on one line " * 5, "half of a passage " * 3
+    texts = [(1, f"x\n{long}\ny"), (2, long), (3, f"{half}\n{half}é\nz"), (4, f"q\n{half}\n{half}é\nx"), (5, f"{half}\nw\ny"), (6, f"{long}\n{long}"), (6, f"{long}\n{long}")]
+    got = remove_repeated_lines(make_documents(texts), min_bytes=100).collect()
+    assert sorted((r.doc_id, r.n_removed, r.kept_text) for r in got if r.doc_id != 6) == [
+        (1, 0, texts[0][1]), (2, 1, None), (3, 0, texts[2][1]), (4, 2, "q\nx"), (5, 0, texts[4][1]),
+    ]
+    assert [(r.n_removed, r.kept_text) for r in got if r.doc_id == 6] == [(2, None)] * 2
+    three = "\n".join(f"{i} {half}" for i in range(3))
+    got = remove_repeated_lines(make_documents([(1, three), (2, f"{three}\nend")]), min_lines=5, min_bytes=150).collect()
+    assert {r.doc_id: r.kept_text for r in got} == {1: three, 2: "end"}
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(6, 16))
