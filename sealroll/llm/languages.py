@@ -56,7 +56,6 @@ def primary(declared: str) -> Column:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
-    rows: dict[str, int] = {}
     for batch in batches:
         declared = batch.column(1).to_pylist()
         for row, end, offsets, data in text_slices(batch.column(0)):
@@ -65,27 +64,32 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = grams[offsets[i - row] : offsets[i - row + 1]]
                 counts.setdefault(declared[i], np.zeros(BUCKETS + 1, np.int64))
                 counts[declared[i]] += np.bincount(own, minlength=BUCKETS + 1)
-                rows[declared[i]] = rows.get(declared[i], 0) + 1
-    columns = [pa.array(list(counts), pa.string()), pa.array([rows[x] for x in counts], pa.int64())]
-    columns.append(pa.array([c.astype(np.int32).tobytes() for c in counts.values()], pa.binary()))
-    yield pa.RecordBatch.from_arrays(columns, names=["language", "texts", "counts"])
+    found = {x: np.flatnonzero(c[:BUCKETS]) for x, c in counts.items()}
+    columns = [pa.array(list(counts), pa.string()), pa.array([b.astype(np.uint16).tobytes() for b in found.values()], pa.binary())]
+    columns.append(pa.array([counts[x][b].astype(np.int32).tobytes() for x, b in found.items()], pa.binary()))
+    yield pa.RecordBatch.from_arrays(columns, names=["language", "buckets", "counts"])
 
 
-def fit_text_model(documents: DataFrame, text: str, declared: str, max_texts: int = 20_000, min_texts: int = 10, seed: int = 5) -> TextModel:
-    """Fit the text model on a random sample of about ``max_texts`` texts with a declared language.
+def fit_text_model(documents: DataFrame, text: str, declared: str, max_texts: int = 5_000, min_texts: int = 10, seed: int = 5) -> TextModel:
+    """Fit the text model on a random sample of about ``max_texts`` texts of each declared language.
 
-    Languages that fewer than ``min_texts`` of them declare are left out, so the
-    model has at most ``max_texts / min_texts`` languages whatever the corpus.
+    Every language that ``min_texts`` texts of the whole table declare is in the
+    model, however rare it is among them. Each takes 256 KB of memory.
     """
     labelled = documents.select(F.col(text).alias("text"), primary(declared).alias("language")).where("text is not null and language is not null")
-    share = min(1.0, max_texts / max(1, labelled.count()))
-    parts = labelled.sample(share, seed).repartition(8).mapInArrow(_counted, "language string, texts long, counts binary").collect()
-    languages = {r.language for r in parts}
-    texts = {x: sum(r.texts for r in parts if r.language == x) for x in languages}
-    languages = sorted(x for x in languages if texts[x] >= min_texts)
+    declared_by = labelled.groupBy("language").count().where(F.col("count") >= min_texts).collect()  # one row per language
+    shares = {r["language"]: min(1.0, max_texts / r["count"]) for r in declared_by}
+    if not shares:
+        return TextModel([], np.zeros((0, BUCKETS + 1), np.float32))
+    sample = labelled.sampleBy("language", shares, seed).repartition(8)
+    parts = sample.mapInArrow(_counted, "language string, buckets binary, counts binary").collect()
+    languages = sorted({r.language for r in parts})
     table = np.zeros((len(languages), BUCKETS + 1), np.float32)
     for i, language in enumerate(languages):
-        counts = sum(np.frombuffer(r.counts, np.int32)[:BUCKETS].astype(np.int64) for r in parts if r.language == language)
+        counts = np.zeros(BUCKETS, np.int64)
+        for r in parts:
+            if r.language == language:
+                counts[np.frombuffer(r.buckets, np.uint16)] += np.frombuffer(r.counts, np.int32)
         table[i, :BUCKETS] = np.log((counts + 0.1) / (counts.sum() + 0.1 * BUCKETS))
     return TextModel(languages, table)
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sealroll.llm.contamination import find_contained, without_contained
-from sealroll.llm.languages import identify_languages, keep_languages
+from sealroll.llm.languages import fit_text_model, identify_languages, keep_languages
 from sealroll.llm.licenses import scan_licences
 from sealroll.llm.mixing import sample_mix
 from sealroll.llm.revisits import canonical_url, resolve_revisits
@@ -50,6 +50,12 @@ def test_host_and_declaration_decide_short_texts(spark):
     assert [got[i] for i in range(900, 905)] == ["fr", "de", None, None, None]
 
 
+def test_rare_languages_are_learnt(spark):
+    rows = [(i, t, "fr" if x == "fr" and i % 10 == 0 else "en") for i, t, x in web_texts(random.Random(4), 1500) if x == "en" or x == "fr" and i % 10 == 0]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert fit_text_model(table, "text", "lang", max_texts=20).languages == ["en", "fr"]
+
+
 def test_languages_without_anything_to_learn(make_documents):
     assert identify_languages(make_documents([(1, "x")])).first().language is None
     assert keep_languages(make_documents([(1, "x")]).limit(0)).count() == 0
