@@ -70,13 +70,14 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(columns, names=["language", "buckets", "counts"])
 
 
-def fit_text_model(documents: DataFrame, text: str, declared: str, max_texts: int = 5_000, min_texts: int = 10, seed: int = 5) -> TextModel:
+def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_texts: int = 5_000, min_texts: int = 10, seed: int = 5) -> TextModel:
     """Fit the text model on a random sample of about ``max_texts`` texts of each declared language.
 
     Every language that ``min_texts`` texts of the whole table declare is in the
     model, however rare it is among them. Each takes 256 KB of memory.
     """
-    labelled = documents.select(F.col(text).alias("text"), primary(declared).alias("language")).where("text is not null and language is not null")
+    language = primary(declared) if declared else F.lit(None).cast("string")
+    labelled = documents.select(F.col(text).alias("text"), language.alias("language")).where("text is not null and language is not null")
     declared_by = labelled.groupBy("language").count().where(F.col("count") >= min_texts).collect()  # one row per language
     shares = {r["language"]: min(1.0, max_texts / r["count"]) for r in declared_by}
     if not shares:
@@ -192,8 +193,17 @@ def keep_languages(documents: DataFrame, accepted: list[str] | None = None, min_
 
     ``accepted`` names languages; without it every language of the model is
     accepted. Takes the options of :func:`identify_languages`.
+
+    If too few texts declare a language to learn any, all documents with
+    letters are kept; asking for accepted languages then is an error.
     """
-    found = _identified(documents, **options).where(F.col("language_probability") >= min_probability)
+    text = options.get("text", "text")
+    model = options.pop("model", None) or fit_text_model(documents, text, options.get("declared", "lang"))
+    if not model.languages:
+        if accepted is not None and not documents.isEmpty():
+            raise ValueError("no language can be told: too few texts declare one, and no model is given")
+        return documents.where(F.rlike(text, F.lit(r"\p{L}")))
+    found = _identified(documents, model=model, **options).where(F.col("language_probability") >= min_probability)
     if accepted is not None:
         found = found.where(F.col("language").isin(accepted))
     return found.select("row.*")

@@ -61,6 +61,14 @@ def test_languages_without_anything_to_learn(make_documents):
     assert keep_languages(make_documents([(1, "x")]).limit(0)).count() == 0
 
 
+def test_documents_stay_when_no_language_can_be_learnt(spark):
+    rows = [(i, t, None) for i, t, _ in web_texts(random.Random(8), 30)] + [(90, "12 !", None), (91, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit("x"))
+    assert sorted(r.doc_id for r in keep_languages(table).collect()) == list(range(30))
+    with pytest.raises(ValueError, match="no language"):
+        keep_languages(table, ["en"])
+
+
 def plain_contained(docs, items):
     def runs(text):
         words = [w for w in re.split("[\x20\x09-\x0d]+", (text or "").lower()) if w]
