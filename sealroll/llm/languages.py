@@ -17,6 +17,8 @@ from sealroll.llm.common import Stages, columns, small, text_slices
 BUCKETS = 1 << 16
 #: Neighbouring trigrams overlap, so each adds a third of its evidence.
 TRIGRAM_WEIGHT = 1 / 3
+#: Log likelihood that a text may lack before it counts as foreign to a language; only matters for short texts.
+SLACK = 20.0
 
 
 def _trigrams(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -33,10 +35,14 @@ def _trigrams(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TextModel:
-    """Naive Bayes over byte trigrams: log probabilities by bucket and language."""
+    """Naive Bayes over byte trigrams: log probabilities by bucket and language.
+
+    ``floors`` has the least log likelihood per trigram of texts in each language.
+    """
 
     languages: list[str]
     table: np.ndarray
+    floors: np.ndarray | None = None
 
     def log_likelihoods(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         out = np.zeros((len(offsets) - 1, len(self.languages)))
@@ -47,6 +53,13 @@ class TextModel:
                 out[filled, i] = np.add.reduceat(self.table[i][grams], offsets[filled], dtype=np.float64)
         return out * TRIGRAM_WEIGHT
 
+    def foreign(self, offsets: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Whether texts with these log likelihoods fit none of the languages."""
+        if self.floors is None:
+            return np.zeros(len(scores), bool)
+        trigrams = np.maximum(np.diff(offsets) - 2, 0)[:, None]
+        return (scores / TRIGRAM_WEIGHT + SLACK < trigrams * self.floors).all(axis=1)
+
 
 def primary(declared: str) -> Column:
     """Primary subtag of a declared language (``en`` of ``en-GB``); null if there is none."""
@@ -75,6 +88,10 @@ def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_te
 
     Every language that ``min_texts`` texts of the whole table declare is in the
     model, however rare it is among them. Each takes 256 KB of memory.
+
+    Each text of the sample is also scored by the counts of the others in its
+    language. The floor of a language lies three quarters of the way from the
+    lowest twentieth of these scores to the score of random bytes.
     """
     language = primary(declared) if declared else F.lit(None).cast("string")
     labelled = documents.select(F.col(text).alias("text"), language.alias("language")).where("text is not null and language is not null")
@@ -82,17 +99,37 @@ def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_te
     shares = {r["language"]: min(1.0, max_texts / r["count"]) for r in declared_by}
     if not shares:
         return TextModel([], np.zeros((0, BUCKETS + 1), np.float32))
-    sample = labelled.sampleBy("language", shares, seed).repartition(8)
+    sample = Stages(documents.sparkSession, "language_model").keep(labelled.sampleBy("language", shares, seed).repartition(8))
     parts = sample.mapInArrow(_counted, "language string, buckets binary, counts binary").collect()
     languages = sorted({r.language for r in parts})
+    counts = np.zeros((len(languages), BUCKETS), np.int32)
+    for r in parts:
+        counts[languages.index(r.language), np.frombuffer(r.buckets, np.uint16)] += np.frombuffer(r.counts, np.int32)
+    totals = counts.sum(axis=1, dtype=np.int64)
     table = np.zeros((len(languages), BUCKETS + 1), np.float32)
-    for i, language in enumerate(languages):
-        counts = np.zeros(BUCKETS, np.int64)
-        for r in parts:
-            if r.language == language:
-                counts[np.frombuffer(r.buckets, np.uint16)] += np.frombuffer(r.counts, np.int32)
-        table[i, :BUCKETS] = np.log((counts + 0.1) / (counts.sum() + 0.1 * BUCKETS))
-    return TextModel(languages, table)
+    for i in range(len(languages)):
+        table[i, :BUCKETS] = np.log((counts[i] + 0.1) / (totals[i] + 0.1 * BUCKETS))
+    shared = documents.sparkSession.sparkContext.broadcast((languages, counts, totals))
+
+    def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages, counts, totals = shared.value
+        for batch in batches:
+            declared, fits = batch.column(1).to_pylist(), []
+            for row, end, offsets, data in text_slices(batch.column(0)):
+                grams = _trigrams(offsets, data) if len(data) > 2 else np.zeros(0, np.uint32)
+                for i in range(row, end):
+                    own = grams[offsets[i - row] : offsets[i - row + 1]]
+                    own, n = np.unique(own[own < BUCKETS], return_counts=True)
+                    at = languages.index(declared[i])
+                    others = np.log((counts[at, own] - n + 0.1) / (totals[at] - n.sum() + 0.1 * BUCKETS))
+                    fits.append(float(others @ n / n.sum()) if len(n) else None)
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(fits, pa.float64())], names=["language", "fit"])
+
+    fits = sample.mapInArrow(held_out, "language string, fit double").groupBy("language").agg(F.percentile_approx("fit", 0.05).alias("low"))
+    lows = dict(fits.collect())  # one row per language
+    random_bytes = table[:, :BUCKETS].mean(axis=1, dtype=np.float64)
+    low = np.array([random_bytes[i] if lows[x] is None else lows[x] for i, x in enumerate(languages)])
+    return TextModel(languages, table, low + 0.75 * (random_bytes - low))
 
 
 def host_priors(evidence: DataFrame, languages: int, stages: Stages, strength: float = 20.0) -> DataFrame:
@@ -133,8 +170,8 @@ def identify_languages(
     address suffix, the part after the last dot. Missing evidence counts for
     nothing. Without a ``model`` one is fitted on the declared languages.
 
-    A text that is null or has no letter has no language: both columns are
-    null. They are null everywhere if no language could be learnt. Columns of
+    A text that is null, has no letter or fits none of the languages, such as
+    noise or a language nobody declares, has no language: both columns are null. They are null everywhere if no language could be learnt. Columns of
     these names in the input are replaced.
     """
     found = _identified(documents, text, declared, host, trust, model)
@@ -160,10 +197,13 @@ def _identified(
 
     @F.arrow_udf("array<double>")
     def likelihoods(column: pa.Array) -> pa.Array:
-        found = [shared.value.log_likelihoods(offsets, data) for _, _, offsets, data in text_slices(column)]
+        found, foreign = [], [np.zeros(0, bool)]
+        for _, _, offsets, data in text_slices(column):
+            found.append(shared.value.log_likelihoods(offsets, data))
+            foreign.append(shared.value.foreign(offsets, found[-1]))
         flat = np.concatenate(found).ravel() if found else np.zeros(0)
         size = len(shared.value.languages)
-        return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, size), pa.int32()), pa.array(flat))
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, size), pa.int32()), pa.array(flat), mask=pa.array(np.concatenate(foreign)))
 
     told = F.array_position(F.array(*map(F.lit, model.languages)), primary(declared)) if declared else F.lit(0)
     at = F.lower(F.trim(F.col(host).cast("string"))) if host else F.lit("")
@@ -172,7 +212,7 @@ def _identified(
     told_score = lambda i: F.when(F.col("told") == 0, 0.0).when(F.col("told") == i + 1, right).otherwise(wrong)
     scored = scored.withColumn("score", F.transform("text_score", lambda x, i: x + told_score(i))).drop("text_score", "told")
 
-    evidence = scored.where("letters").select("host", F.regexp_extract("host", r"\.([^.]+)$", 1).alias("suffix"), _chances("score").alias("chances"))
+    evidence = scored.where("letters and score is not null").select("host", F.regexp_extract("host", r"\.([^.]+)$", 1).alias("suffix"), _chances("score").alias("chances"))
     priors = host_priors(evidence, len(model.languages), stages)
     joined = scored.join(small(priors), "host", "left")
     joined = joined.withColumn("chances", _chances(F.when(F.col("prior").isNull(), F.col("score")).otherwise(F.zip_with("score", "prior", lambda a, b: a + b))))

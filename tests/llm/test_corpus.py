@@ -61,6 +61,17 @@ def test_languages_without_anything_to_learn(make_documents):
     assert keep_languages(make_documents([(1, "x")]).limit(0)).count() == 0
 
 
+def test_noise_and_undeclared_languages_have_no_language(spark):
+    rng = random.Random(9)
+    known = web_texts(rng, 600)
+    # Random characters and a Russian sentence, made up for the test.
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 ", k=200)) for _ in range(50)]
+    noise.append("Старый мост через реку закрыли на ремонт, и поезда теперь идут в обход. " * 2)
+    rows = [(*x, "x") for x in known] + [(1000 + i, t, None, "x") for i, t in enumerate(noise)]
+    kept = {r.doc_id for r in keep_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert len([i for i in kept if i < 1000]) >= 597 and not [i for i in kept if i >= 1000]
+
+
 def test_documents_stay_when_no_language_can_be_learnt(spark):
     rows = [(i, t, None) for i, t, _ in web_texts(random.Random(8), 30)] + [(90, "12 !", None), (91, None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit("x"))
