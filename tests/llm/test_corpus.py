@@ -190,6 +190,22 @@ def test_licences_are_found_and_inherited(spark):
     assert scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_licences_inside_longer_lines(spark):
+    say = lambda n: " ".join(f"w{i}" for i in range(n))
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+    texts = {
+        "MIT": f'{grant} (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify and merge {say(30)}',
+        "Apache-2.0": f"{say(9)} Licensed under the Apache License, Version 2.0. {say(8)}",
+        "MPL-2.0": f"{say(9)} This Source Code Form is subject to\nthe terms of the Mozilla Public License, v. 2.0 {say(8)}",
+        "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007",
+        "GPL-2.0": "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;",
+        "Zlib OR MIT": "/* SPDX-License-Identifier: Zlib OR MIT */",
+        "none": say(60),
+    }
+    files = spark.createDataFrame([(f"{i}/x", t) for i, t in texts.items()], "path string, text string")
+    assert {r.path[:-2]: r.licence for r in scan_licences(files).collect()} == {x: None if x == "none" else x for x in texts}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda day, hour=0: dt.datetime(2024, 1, day, hour)
     rows = [
