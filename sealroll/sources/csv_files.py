@@ -47,9 +47,11 @@ def csv_ingest(spark: SparkSession, path: str | list[str], schema: StructType |
     return parsed.where(fits).drop(CORRUPT_COLUMN), parsed.where(~fits).select(CORRUPT_COLUMN)
 
 
-def load_csv_table(spark: SparkSession, files: str | list[str], schema: StructType, path: str) -> DataFrame:
+def load_csv_table(spark: SparkSession, files: str | list[str], schema: StructType, path: str, multiline: bool = True) -> DataFrame:
     """Load CSV files into the table at ``path``, replacing its content whole.
 
     A line that does not fit fails the load, and the table stays as it was.
+    One task parses each file, so large loads should come as many files. If no
+    field holds a line break, ``multiline=False`` splits large files as well.
     """
-    return replace_table(csv_ingest(spark, files, schema), path)
+    return replace_table(csv_ingest(spark, files, schema, multiline=multiline), path)

@@ -70,3 +70,16 @@ def test_snapshot_replaces_from_itself(spark, scratch_dir):
     assert sorted(r.id for r in t.read().collect()) == [0, 3, 6, 9]
     assert t.versions() == [1, 2]
     assert preview_table(t.read(), 2, "id").collect()[1].id == 3
+
+
+def test_large_csv_file_without_line_breaks_is_split(spark, scratch_dir):
+    schema = StructType([StructField("id", LongType()), StructField("note", StringType())])
+    write_text_file(spark, f"{scratch_dir}/large.csv", "id,note\n" + "".join(f'{i},"a, {i}"\n' for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        loaded = load_csv_table(spark, f"{scratch_dir}/large.csv", schema, f"{scratch_dir}/large", multiline=False)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(loaded.inputFiles()) > 1
+    assert sorted(tuple(r) for r in loaded.collect()) == [(i, f"a, {i}") for i in range(5000)]
