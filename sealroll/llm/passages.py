@@ -1,14 +1,13 @@
-"""Removal of repeated passages by relative Lempel-Ziv parsing of documents.
+"""Removal of repeated passages by an index of anchored blocks of words.
 
-Every document is parsed against all others at once. Its windows of
+Every document is compared with all others at once. Its windows of
 ``window_words`` words are grouped by the anchor they hold: the run of
 ``ANCHOR_WORDS`` words with the smallest hash. The windows of one anchor cover
 one block of words, and equal passages give equal blocks wherever they stand.
 All blocks of all documents are indexed by anchor. A block found earlier in the
-index is copied from there, so that runs of such blocks are the factors of the
-parse. Where a factor ends, the blocks around its end differ from the indexed
-ones of the same anchor in part; there each single window is looked up. A word
-is removed if a factor or such a window covers it.
+index is a repeat whole. Where a repeated passage ends, the blocks around its
+end differ from the indexed ones of the same anchor in part; there each single
+window is looked up. A word is removed if such a block or window covers it.
 """
 
 from __future__ import annotations
