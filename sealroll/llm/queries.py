@@ -11,6 +11,7 @@ from sealroll.llm.languages import identify_languages
 from sealroll.llm.line_runs import remove_repeated_lines
 from sealroll.llm.mixing import sample_mix
 from sealroll.llm.passages import remove_repeated_passages
+from sealroll.llm.resampling import importance_ranks
 from sealroll.llm.shards import assign_shards
 from sealroll.llm.simhash import simhash_groups
 from sealroll.llm.vectors import near_vectors
@@ -77,3 +78,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without later copies of runs of three lines or of ``LONG_RUN_BYTES``."""
     return remove_repeated_lines(table(spark, folder, "documents"), min_bytes=LONG_RUN_BYTES)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document for the benchmark, and the rank of the twentieth drawn by it."""
+    ranks = importance_ranks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return ranks.select("doc_id", "n_features", "weight", "score", "rank")
