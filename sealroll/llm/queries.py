@@ -10,10 +10,12 @@ from sealroll.llm.contamination import find_contained
 from sealroll.llm.languages import identify_languages
 from sealroll.llm.line_runs import remove_repeated_lines
 from sealroll.llm.mixing import sample_mix
+from sealroll.llm.packing import pack, token_pieces
 from sealroll.llm.passages import remove_repeated_passages
 from sealroll.llm.resampling import importance_ranks
 from sealroll.llm.shards import assign_shards
 from sealroll.llm.simhash import simhash_groups
+from sealroll.llm.tokens import tokenizer_file
 from sealroll.llm.vectors import near_vectors
 
 #: Text bytes of one shard of the corpus.
@@ -84,3 +86,10 @@ def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of every document for the benchmark, and the rank of the twentieth drawn by it."""
     ranks = importance_ranks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return ranks.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in training sequences of 4096 tokens."""
+    pieces = token_pieces(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return pack(pieces)
