@@ -10,59 +10,68 @@ room and all places are taken, the fullest one is closed for a new one.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from sealroll.llm.common import Stages, columns
-from sealroll.llm.tokens import part_groups
+from sealroll.llm.tokens import WordTokens, slices
 
 #: Pieces packed by one task: enough that its last, partly filled sequences hardly count.
 TASK_PIECES = 1 << 18
 
 
+@lru_cache(maxsize=2)
+def _word_tokens(tokenizer: bytes) -> WordTokens:
+    """Encoder of a worker process, kept for its next tasks."""
+    encoder = Tokenizer.from_str(tokenizer.decode())
+    return WordTokens(lambda word: encoder.encode(word, add_special_tokens=False).ids)
+
+
 def token_pieces(
     documents: DataFrame, tokenizer: bytes, key: str = "doc_id", text: str = "text", end_id: int = 1, max_tokens: int = 4096
 ) -> DataFrame:
     """Encode documents and cut those longer than ``max_tokens``.
 
-    ``tokenizer`` is the content of a JSON file of the ``tokenizers`` library.
-    ``end_id`` follows every document. Returns per piece ``key``, ``piece``
-    (from 0), ``start`` (tokens of the document before it), ``length`` and
-    ``tokens``, the ids as little-endian unsigned 32-bit numbers. A null or
-    empty text is ``end_id`` alone.
+    ``tokenizer`` is the content of a JSON file of the ``tokenizers`` library
+    for one that drops white space; the words between spaces can then be encoded
+    one by one. ``end_id`` follows every document. Returns per piece ``key``,
+    ``piece`` (from 0), ``start`` (tokens of the document before it), ``length``
+    and ``tokens``, the ids as little-endian unsigned 32-bit numbers. A null or
+    empty text is ``end_id`` alone. Other columns are not read.
     """
+    encoder = Tokenizer.from_str(tokenizer.decode())
+    if encoder.encode("a b", add_special_tokens=False).ids != [i for w in "ab" for i in encoder.encode(w, add_special_tokens=False).ids]:
+        raise ValueError("The tokenizer must drop white space")
+
+    def pieces(rows: pa.RecordBatch, encode: WordTokens) -> Iterator[tuple]:
+        # Punctuation after a letter is a word of its own, so that fewer words differ.
+        texts = pc.replace_substring(pc.fill_null(rows.column(1), ""), "\n", " ")
+        words = pc.split_pattern(pc.replace_substring_regex(texts, r"(\pL)([.,] )", r"\1 \2"), " ")
+        ids, sizes = encode(words.flatten().dictionary_encode())
+        ends = np.cumsum(sizes)[np.cumsum(words.value_lengths().to_numpy()) - 1]
+        start = 0
+        for key, end in zip(rows.column(0).to_pylist(), ends.tolist(), strict=True):
+            document = np.append(ids[start:end], np.array(end_id, "<u4"))
+            start = end
+            for piece, at in enumerate(range(0, len(document), max_tokens)):
+                cut = document[at : at + max_tokens]
+                yield key, piece, at, len(cut), cut.tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(tokenizer.decode())
-
-        def encoded(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
-            for group in part_groups(t or "" for t in texts):
-                rows, parts = zip(*group, strict=True)
-                for row, encoding in zip(rows, encoder.encode_batch_fast(list(parts), add_special_tokens=False), strict=True):
-                    yield row, np.array(encoding.ids, "<u4")
-
-        def pieces(keys: pa.Array, texts: list[str | None]) -> Iterator[tuple]:
-            for row, parts in groupby(encoded(texts), itemgetter(0)):
-                ids = np.concatenate([*(p for _, p in parts), np.array([end_id], "<u4")])
-                for piece, start in enumerate(range(0, len(ids), max_tokens)):
-                    cut = ids[start : start + max_tokens]
-                    yield keys[row].as_py(), piece, start, len(cut), cut.tobytes()
-
+        encode = _word_tokens(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                found = list(pieces(part.column(0), part.column(1).to_pylist()))
-                types = [part.column(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                arrays = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
+            types = [batch.column(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+            for rows in slices(batch):
+                found = zip(*pieces(rows, encode), strict=True)
+                arrays = [pa.array(c, t) for c, t in zip(found, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["key", "piece", "start", "length", "tokens"])
 
     kind = documents.schema[key].dataType.simpleString()

@@ -1,16 +1,19 @@
-"""Tokenizer files for tasks, and texts in parts of bounded size."""
+"""Token ids of texts, with each distinct word encoded once."""
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
-#: Characters of a long text that are encoded at once.
-PART_CHARS = 1 << 19
-#: No token of a tokenizer that splits at spaces reaches across a space between two letters or digits.
-BREAK = re.compile(r"(?<=\w) (?=\w)")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: Text handled at once inside a task.
+SLICE_BYTES = 4 << 20
+#: Words that a cache holds before it starts anew.
+CACHED_WORDS = 1 << 19
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -22,29 +25,40 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
-def text_parts(text: str, size: int | None = None) -> Iterator[str]:
-    """Cut a text at spaces between words, one about every ``size`` characters.
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch of keys and texts into runs of rows with about ``SLICE_BYTES`` of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    row = 0
+    while row < batch.num_rows:
+        end = int(np.searchsorted(ends, ends[row] - sizes[row] + SLICE_BYTES, "right"))
+        end = max(end, row + 1)
+        yield batch.slice(row, end - row)
+        row = end
+
+
+class WordTokens:
+    """Token ids of words, kept between calls so that a word is seldom encoded twice.
 
-    The spaces at the cuts are left out. A text without such spaces stays whole.
+    ``encode`` gives the ids of one word.
     """
-    size = size or PART_CHARS
-    start = 0
-    while cut := BREAK.search(text, start + size):
-        yield text[start : cut.start()]
-        start = cut.end()
-    yield text[start:]
-
-
-def part_groups(texts: Iterable[str], size: int | None = None) -> Iterator[list[tuple[int, str]]]:
-    """Parts of texts with the number of their text, in groups of about ``size`` characters."""
-    size = size or PART_CHARS
-    group, held = [], 0
-    for row, text in enumerate(texts):
-        for part in text_parts(text, size):
-            group.append((row, part))
-            held += len(part)
-            if held >= size:
-                yield group
-                group, held = [], 0
-    if group:
-        yield group
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        self.encode = encode
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order, and how many belong to each word."""
+        distinct = words.dictionary.to_pylist()
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = [w for w in distinct if w not in self.known]
+        self.known.update((w, np.array(self.encode(w), "<u4").tobytes()) for w in new)
+        found = [self.known[w] for w in distinct]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        at = words.indices.to_numpy()
+        starts, sizes = starts[at], sizes[at]
+        places = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        return ids[places], sizes

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from sealroll.llm import packing, tokens
 from sealroll.llm.packing import OpenSequences, pack, token_pieces, training_sequences
-from sealroll.llm.tokens import text_parts, tokenizer_file
+from sealroll.llm.tokens import tokenizer_file
 
 NAME = "word_bpe_49k.json"
 
@@ -48,20 +48,17 @@ def test_sequences_hold_every_piece_once_without_gaps(make_documents, odd_texts,
     assert joined == {s: (b"".join(t for _, _, t in sorted(p)), [n for _, n, _ in sorted(p)]) for s, p in sequences.items()}
 
 
-def test_text_in_parts_gives_the_same_tokens(make_documents, odd_texts, encoder):
-    texts = [t for _, t in odd_texts if t] + ["ΟΔΟΣ ΟΔΟΣ é ́a <|endoftext|> it's 1 000 x  y   z\n a_b", "漢字" * 40]
-    for text in texts:
-        parts = list(text_parts(text, 5))
-        assert " ".join(parts) == text
-        whole = encoder.encode(text, add_special_tokens=False).ids
-        assert [i for p in parts for i in encoder.encode(p, add_special_tokens=False).ids] == whole
+def test_words_give_the_tokens_of_the_whole_text(make_documents, odd_texts, encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 60)
+    texts = ["ΟΔΟΣ ΟΔΟΣ é ́a <|endoftext|> it's 1 000 x  y   z\n a_b", "漢字" * 40, "  ", "A\u00a0 b\x1f c", " 'S x ' s", "a. b... c., d ., é,\nf.\n"]
+    rows = odd_texts + list(enumerate(texts, 100))
+    got = [tuple(r) for r in token_pieces(make_documents(rows), tokenizer_file(NAME)).collect()]
+    assert sorted(got) == sorted(plain_pieces(rows, encoder, 4096))
 
 
-def test_long_texts_are_encoded_in_parts(make_documents, odd_texts, encoder):
-    groups = list(tokens.part_groups([t or "" for _, t in odd_texts], 100))
-    assert [row for group in groups for row, _ in group] == sorted(row for group in groups for row, _ in group)
-    assert len({row for group in groups for row, _ in group}) == len(odd_texts)
-    assert all(sum(len(p) for _, p in group[:-1]) < 100 for group in groups)
+def test_tokenizers_that_keep_spaces_are_refused(make_documents):
+    with pytest.raises(ValueError, match="white space"):
+        token_pieces(make_documents([]), tokenizer_file("byte_bpe_50k.json"))
 
 
 def plain_best_fit(lengths, size, places):
