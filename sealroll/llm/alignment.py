@@ -19,10 +19,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sealroll.llm.common import Stages
-from sealroll.llm.tokens import WordTokens, slices
+from sealroll.llm.tokens import WordTokens, distinct_words, slices
 
 #: No token of either kind reaches from another character across a space.
 BREAK = re.compile(r"(?<=\S) (?=[\s\S])")
+#: Text aligned at once: each byte takes about a hundred in the arrays of its tokens.
+SLICE_BYTES = 1 << 19
 #: Pairs of token ids that are broadcast, the most frequent ones; rarer ones are joined by shuffle.
 FREQUENT_PAIRS = 1 << 20
 
@@ -53,7 +55,7 @@ class _Side:
             ids = encode(word)
             return ids if b"".join([octets[i] for i in ids]) == f" {word}".encode() else []
 
-        self.tokens = WordTokens(checked)
+        self.tokens = WordTokens(checked, capacity=1 << 18)
         self.sizes = np.array(list(map(len, octets)))
 
 
@@ -101,8 +103,8 @@ def _aligned(rows: pa.RecordBatch, a: _Side, b: _Side) -> list[pa.Array]:
     n = len(rows)
     words = [BREAK.split(t) if t else [] for t in rows.column(1).to_pylist()]
     row = np.repeat(np.arange(n), list(map(len, words)))
-    coded = pa.array([w for text in words for w in text], pa.string()).dictionary_encode()
-    (ids_a, sizes_a), (ids_b, sizes_b) = a.tokens(coded), b.tokens(coded)
+    coded = distinct_words(pa.array([w for text in words for w in text], pa.string()))
+    (ids_a, sizes_a), (ids_b, sizes_b) = a.tokens(*coded), b.tokens(*coded)
     # A word without tokens is one that a tokenizer changes, and spoils its text.
     whole = np.bincount(row[(sizes_a == 0) | (sizes_b == 0)], minlength=n) == 0
     row_a, row_b = np.repeat(row, sizes_a), np.repeat(row, sizes_b)
@@ -156,7 +158,7 @@ def token_alignments(documents: DataFrame, byte_level: bytes, pieces: bytes, key
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = _sides(byte_level, pieces)
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([rows.column(0), *_aligned(rows, *sides)], names=names)
 
     names = ["key", "n_a", "n_b", "n_groups", "groups", "links"]

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from sealroll.llm.common import Stages, columns
-from sealroll.llm.tokens import WordTokens, slices
+from sealroll.llm.tokens import WordTokens, distinct_words, slices
 
 #: Pieces packed by one task: enough that its last, partly filled sequences hardly count.
 TASK_PIECES = 1 << 18
@@ -55,7 +55,7 @@ def token_pieces(
         # Punctuation after a letter is a word of its own, so that fewer words differ.
         texts = pc.replace_substring(pc.fill_null(rows.column(1), ""), "\n", " ")
         words = pc.split_pattern(pc.replace_substring_regex(texts, r"(\pL)([.,] )", r"\1 \2"), " ")
-        ids, sizes = encode(words.flatten().dictionary_encode())
+        ids, sizes = encode(*distinct_words(words.flatten()))
         ends = np.cumsum(sizes)[np.cumsum(words.value_lengths().to_numpy()) - 1]
         start = 0
         for key, end in zip(rows.column(0).to_pylist(), ends.tolist(), strict=True):

@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from sealroll.llm import alignment, tokens
+from sealroll.llm import alignment
 from sealroll.llm.alignment import token_alignments, with_link_counts
 from sealroll.llm.tokens import tokenizer_file
 
@@ -72,7 +72,7 @@ def mixed_texts(odd_texts):
 @pytest.mark.parametrize("frequent", [1 << 20, 150, 0])
 def test_alignments_match_all_pairs(make_documents, mixed_texts, plain_tokens, monkeypatch, frequent):
     monkeypatch.setattr(alignment, "FREQUENT_PAIRS", frequent)
-    monkeypatch.setattr(tokens, "SLICE_BYTES", 500)
+    monkeypatch.setattr(alignment, "SLICE_BYTES", 500)
     found = [(key, *plain_alignment(text, plain_tokens)) for key, text in mixed_texts]
     count = sum((f[-1] for f in found), Counter())
     highest = Counter()
