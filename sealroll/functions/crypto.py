@@ -24,7 +24,7 @@ ON_ERROR_MODES = ("keep", "null", "raise")
 
 # Standard base64 (A-Z, a-z, 0-9, +, /), length a multiple of 4, '=' padding
 # only at the end.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 LINE_BREAKS = r"[\r\n]"
 
 
@@ -149,10 +149,14 @@ def hmac_sha256(pads: Column, message: Column) -> Column:
 DETERMINISTIC_IV_LABEL = "sealroll deterministic iv v1"
 
 
+def derived_pads(dek: Column, label: str) -> Column:
+    """HMAC blocks of a sub-key of the DEK that serves one purpose, named by ``label``."""
+    return hmac_pads(hmac_sha256(hmac_pads(dek), F.lit(label)))
+
+
 def deterministic_iv_pads(dek: Column) -> Column:
     """HMAC blocks of the IV key, a sub-key derived from the DEK."""
-    iv_key = hmac_sha256(hmac_pads(dek), F.lit(DETERMINISTIC_IV_LABEL))
-    return hmac_pads(iv_key)
+    return derived_pads(dek, DETERMINISTIC_IV_LABEL)
 
 
 def deterministic_iv(iv_pads: Column, value: Column) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sealroll.functions.crypto import deterministic_iv_pads, key_usable, unwrap, wrap
+from sealroll.functions.crypto import derived_pads, deterministic_iv_pads, key_usable, unwrap, wrap
 from sealroll.operators.keyring import RING_COLUMNS, active_kek_rows
 from sealroll.sources.storage import SnapshotTable
 
@@ -159,6 +159,13 @@ class KeyVault:
             .scalar()
         )
 
+    def derived_key(self, scope: str, label: str) -> Column:
+        """HMAC blocks of a sub-key of one scope for one purpose, as a scalar subquery.
+
+        It depends on the data key alone, so it survives new key-encryption keys.
+        """
+        return self.keys().where(F.col("scope") == F.lit(scope)).select(derived_pads(F.col("dek"), label).alias("k")).scalar()
+
     def require_scope(self, scope: str) -> None:
         """Fail unless ``scope`` has a stored, unwrappable data key."""
         found = self.wrapped.read().where(F.col("scope") == F.lit(scope)).limit(1).count()

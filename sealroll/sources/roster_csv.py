@@ -68,7 +68,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType = ROSTER_SCHEMA,
     ``status`` (``ok`` or ``rejected``) and ``reason`` (NULL when ok), plus
     the raw ``line``.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     lines = spread(lines)
     body = lines.where(F.col("line_no") > 1).withColumn("_text", text).where(F.col("_text") != "")
     n = len(schema.fields)
@@ -108,7 +108,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType = ROSTER_SCHEMA,
 
 def line_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per file: all lines, blank lines, and ok and rejected data lines."""
-    blank = (F.col("line_no") > 1) & (F.regexp_replace(F.col("line"), "\r$", "") == "")
+    blank = (F.col("line_no") > 1) & (F.regexp_replace(F.col("line"), r"\r\z", "") == "")
     per_file = lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(blank).alias("blank")
     )

@@ -8,6 +8,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from sealroll.functions.crypto import open_cell
+from sealroll.operators.audit import classify_cells
 from sealroll.operators.cells import (
     column_info, decrypt_by_scope, decrypt_columns, encrypt_by_scope, encrypt_columns,
 )
@@ -105,8 +106,13 @@ def test_encrypt_deterministic(spark, scratch_dir):
 
 
 def test_digits_before_a_line_break_are_no_digits(spark):
-    from sealroll.operators.audit import classify_cells
-
     rows = spark.createDataFrame([("12",), ("12\n",), ("12\r\n",)], "cell string")
     assert [r[0] for r in rows.select(classify_cells(F.col("cell"))).collect()][0] == "digits"
     assert "digits" not in [r[0] for r in rows.select(classify_cells(F.col("cell"))).collect()][1:]
+
+
+def test_cells_with_another_character_at_the_end_are_junk(spark):
+    # Made-up text that looks like a cell up to its last character.
+    body = "A" * 40
+    rows = spark.createDataFrame([(body + end,) for end in ("", "\x85", "\u2028", "\x0b")], "cell string")
+    assert [r[0] for r in rows.select(classify_cells(F.col("cell"))).collect()] == ["cell", "junk", "junk", "junk"]

@@ -122,6 +122,10 @@ def test_random_lines_match_brute_force(spark, lines):
     _check(spark, lines)
 
 
+def test_one_carriage_return_ends_a_line(spark):
+    _check(spark, ["employee_id,first_name,last_name,salary,unit\r", "\r", "\r\r", "1,a,b,2,U\r", "1,a,b,2,U\r\r", "1,a,b,2,U\r\n"])
+
+
 @pytest.mark.parametrize("name", ["x" * 1_000_000, '"' + '""' * 500_000 + '"', '"' * 1_000_001, '" a, b "'])
 def test_fields_of_any_length(spark, name):
     lines = spark.createDataFrame([("f", 2, f'7,{name},Ol"d," 5 ",u')], "file_name string, line_no long, line string")
