@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sealroll.plans.deployment import Deployment
 from sealroll.session import shared_root
 from sealroll.sources.storage import child_names
-from sealroll.plans import cells, changes, keys, ownership, payroll, rekeying, roster, streams
+from sealroll.plans import cells, changes, keys, ownership, payroll, rekeying, roster, search, streams
 
 JOBS = [
     (payroll.owner_join_encrypt, payroll.OWNER_JOINED_ROWS_SQL),
@@ -71,6 +71,9 @@ JOBS = [
     (cells.deterministic_equality_join, cells.DETERMINISTIC_EQUALITY_JOIN_SQL),
     (cells.legacy_cell_reseal, cells.LEGACY_CELL_RESEAL_SQL),
     (cells.clear_cell_sealing, cells.CLEAR_CELL_SEALING_SQL),
+    (search.encrypted_salary_range, search.ENCRYPTED_SALARY_RANGE_SQL),
+    (search.encrypted_name_search, search.ENCRYPTED_NAME_SEARCH_SQL),
+    (changes.bitemporal_salary, changes.BITEMPORAL_SALARY_SQL),
     (ownership.unowned_rows_report, ownership.UNOWNED_ROWS_REPORT_SQL),
     (ownership.ownership_fanout_report, ownership.OWNERSHIP_FANOUT_REPORT_SQL),
     (ownership.orphan_ownership_report, ownership.ORPHAN_OWNERSHIP_REPORT_SQL),
