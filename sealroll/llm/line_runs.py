@@ -74,8 +74,8 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
     stages = Stages(documents.sparkSession, "line_runs")
-    texts = documents.select(F.col(key).alias("key"), F.split(text, "\n").alias("lines"))
-    hashed = F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("id"), F.octet_length(x).cast("long").alias("own")))
+    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    hashed = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("id"), F.octet_length(x).cast("long").alias("own")))
     lines = texts.where("key is not null").select("key", F.posexplode(hashed).alias("line", "content"))
     lines = stages.keep(lines.select("key", "line", "content.id", "content.own"))
     starts = repeated_runs(lines, min_lines, stages, min_bytes)
@@ -84,7 +84,8 @@ def remove_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str =
     runs = starts.withColumn("run", run).groupBy("key", "length", "run")
     runs = runs.agg(F.min("line").alias("start"), (F.max("line") + F.col("length")).alias("end"))
     runs = stages.keep(runs.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("runs")))
-    joined = texts.join(runs, "key", "left")
+    # Always a join by shuffle: runs grow with the documents, so a broadcast would fail some day.
+    joined = texts.join(runs.hint("merge"), "key", "left").withColumn("lines", F.split("text", "\n"))
     kept = F.filter("lines", lambda x, i: ~F.exists("runs", lambda r: (r.start <= i) & (i < r.end)))
     kept = F.when(F.col("runs").isNull(), F.col("lines")).otherwise(kept)
     joined = joined.select("key", F.coalesce(F.size("lines"), F.lit(0)).alias("size"), F.col("lines").isNull().alias("none"), kept.alias("kept"))

@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 import xxhash
 
 from sealroll.llm.line_runs import remove_repeated_lines
@@ -113,24 +114,31 @@ def test_documents_without_key_keep_their_words(make_documents):
     assert [r.n_removed for r in got] == [0, 0, 0]
 
 
-def plain_lines(rows, size):
+def plain_lines(rows, size, min_bytes=None):
+    """Delete runs that start earlier too: of ``size`` lines, or of fewer with ``min_bytes`` bytes."""
     lines = {i: [] if t is None else t.split("\n") for i, t in rows}
-    first, out = {}, {}
-    for i in sorted(lines):
-        for s in range(len(lines[i]) - size + 1):
-            first.setdefault(tuple(lines[i][s : s + size]), (i, s))
+    gone = {i: set() for i in lines}
+    for n in range(1 if min_bytes else size, size + 1):
+        first = {}
+        for i in sorted(lines):
+            for s in range(len(lines[i]) - n + 1):
+                run = tuple(lines[i][s : s + n])
+                if first.setdefault(run, (i, s)) != (i, s) and (n == size or sum(len(x.encode()) for x in run) >= min_bytes):
+                    gone[i].update(range(s, s + n))
+    out = {}
     for i, x in lines.items():
-        gone = {p for s in range(len(x) - size + 1) if first[tuple(x[s : s + size])] != (i, s) for p in range(s, s + size)}
-        kept = [line for p, line in enumerate(x) if p not in gone]
-        out[i] = (len(x), len(gone), "\n".join(kept) if kept else None)
+        kept = [line for p, line in enumerate(x) if p not in gone[i]]
+        out[i] = (len(x), len(gone[i]), "\n".join(kept) if kept else None)
     return out
 
 
-def test_repeated_line_runs_match_all_runs(make_documents, odd_texts):
-    for size in (1, 3, 4):
-        got = remove_repeated_lines(make_documents(odd_texts), min_lines=size).collect()
-        assert len(got) == len(odd_texts)
-        assert {r.doc_id: tuple(r[1:]) for r in got} == plain_lines(odd_texts, size)
+@pytest.mark.parametrize("size, min_bytes", [(1, None), (3, None), (4, None), (3, 4), (3, 5), (4, 100), (5, 1)])
+def test_repeated_line_runs_match_all_runs(make_documents, odd_texts, size, min_bytes):
+    lines = [(i, "" if i % 3 else None) for i in (200, 201)]
+    lines += [(300 + i, "\n".join("abc é"[(i * j) % 5] * (j % 4) for j in range(i % 13))) for i in range(40)]
+    got = remove_repeated_lines(make_documents(odd_texts + lines), min_lines=size, min_bytes=min_bytes).collect()
+    assert len(got) == len(odd_texts + lines)
+    assert {r.doc_id: tuple(r[1:]) for r in got} == plain_lines(odd_texts + lines, size, min_bytes)
 
 
 def test_short_runs_of_long_lines_are_removed(make_documents):
