@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ BUCKETS = 1 << 16
 TRIGRAM_WEIGHT = 1 / 3
 #: Log likelihood that a text may lack before it counts as foreign to a language; only matters for short texts.
 SLACK = 20.0
+#: ISO 639 code for a language that can't be determined.
+UNDETERMINED = "und"
 
 
 def _trigrams(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -38,11 +40,13 @@ class TextModel:
     """Naive Bayes over byte trigrams: log probabilities by bucket and language.
 
     ``floors`` has the least log likelihood per trigram of texts in each language.
+    ``any_text`` is a model of texts in whatever language: what fits neither is noise.
     """
 
     languages: list[str]
     table: np.ndarray
     floors: np.ndarray | None = None
+    any_text: TextModel | None = None
 
     def log_likelihoods(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
         out = np.zeros((len(offsets) - 1, len(self.languages)))
@@ -56,10 +60,16 @@ class TextModel:
     def foreign(self, offsets: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Whether texts with these log likelihoods fit none of the languages."""
         if self.floors is None:
-            return np.zeros(len(scores), bool)
+            return np.full(len(scores), not self.languages)
         trigrams = np.maximum(np.diff(offsets) - 2, 0)[:, None]
         return (scores / TRIGRAM_WEIGHT + SLACK < trigrams * self.floors).all(axis=1)
 
+    def noise(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Whether texts are unlike the texts of any language in the corpus."""
+        if self.any_text is None or not self.any_text.languages:
+            return np.zeros(len(offsets) - 1, bool)
+        return self.any_text.foreign(offsets, self.any_text.log_likelihoods(offsets, data))
+
 
 def primary(declared: str) -> Column:
     """Primary subtag of a declared language (``en`` of ``en-GB``); null if there is none."""
@@ -83,7 +93,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(columns, names=["language", "buckets", "counts"])
 
 
-def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_texts: int = 5_000, min_texts: int = 10, seed: int = 5) -> TextModel:
+def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_texts: int = 5_000, min_texts: int = 10, seed: int = 5, low: float = 0.05, discount: int = 0) -> TextModel:
     """Fit the text model on a random sample of about ``max_texts`` texts of each declared language.
 
     Every language that ``min_texts`` texts of the whole table declare is in the
@@ -91,7 +101,9 @@ def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_te
 
     Each text of the sample is also scored by the counts of the others in its
     language. The floor of a language lies three quarters of the way from the
-    lowest twentieth of these scores to the score of random bytes.
+    quantile ``low`` of these scores to the score of random bytes. ``discount``
+    is taken off every trigram's count, so that a text of the sample doesn't
+    count as usual for its own rare trigrams.
     """
     language = primary(declared) if declared else F.lit(None).cast("string")
     labelled = documents.select(F.col(text).alias("text"), language.alias("language")).where("text is not null and language is not null")
@@ -108,7 +120,7 @@ def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_te
     totals = counts.sum(axis=1, dtype=np.int64)
     table = np.zeros((len(languages), BUCKETS + 1), np.float32)
     for i in range(len(languages)):
-        table[i, :BUCKETS] = np.log((counts[i] + 0.1) / (totals[i] + 0.1 * BUCKETS))
+        table[i, :BUCKETS] = np.log((np.maximum(counts[i] - discount, 0) + 0.1) / (totals[i] + 0.1 * BUCKETS))
     shared = documents.sparkSession.sparkContext.broadcast((languages, counts, totals))
 
     def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +137,20 @@ def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_te
                     fits.append(float(others @ n / n.sum()) if len(n) else None)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(fits, pa.float64())], names=["language", "fit"])
 
-    fits = sample.mapInArrow(held_out, "language string, fit double").groupBy("language").agg(F.percentile_approx("fit", 0.05).alias("low"))
+    fits = sample.mapInArrow(held_out, "language string, fit double").groupBy("language").agg(F.percentile_approx("fit", low).alias("low"))
     lows = dict(fits.collect())  # one row per language
     random_bytes = table[:, :BUCKETS].mean(axis=1, dtype=np.float64)
-    low = np.array([random_bytes[i] if lows[x] is None else lows[x] for i, x in enumerate(languages)])
-    return TextModel(languages, table, low + 0.75 * (random_bytes - low))
+    usual = np.array([random_bytes[i] if lows[x] is None else lows[x] for i, x in enumerate(languages)])
+    return TextModel(languages, table, usual + 0.75 * (random_bytes - usual))
+
+
+def fit_models(documents: DataFrame, text: str, declared: str | None) -> TextModel:
+    """The text model, with a second one of all texts, labelled or not, to tell noise from unknown languages.
+
+    Up to a quarter of all texts may be noise without passing for a language.
+    """
+    unlabelled = documents.select(F.col(text).alias("text"), F.lit(UNDETERMINED).alias("any"))
+    return replace(fit_text_model(documents, text, declared), any_text=fit_text_model(unlabelled, "text", "any", max_texts=20_000, low=0.25, discount=1))
 
 
 def host_priors(evidence: DataFrame, languages: int, stages: Stages, strength: float = 20.0) -> DataFrame:
@@ -170,9 +191,11 @@ def identify_languages(
     address suffix, the part after the last dot. Missing evidence counts for
     nothing. Without a ``model`` one is fitted on the declared languages.
 
-    A text that is null, has no letter or fits none of the languages, such as
-    noise or a language nobody declares, has no language: both columns are null. They are null everywhere if no language could be learnt. Columns of
-    these names in the input are replaced.
+    A text that fits none of the declared languages but resembles other texts of
+    the corpus is in a language that too few texts declare. It is ``und``, with a
+    null probability. A text that is null, has no letter or resembles nothing,
+    such as noise, has no language: both columns are null. Columns of these
+    names in the input are replaced.
     """
     found = _identified(documents, text, declared, host, trust, model)
     kept = [F.col(f"row.`{c}`") for c in documents.columns if c.lower() not in ("language", "language_probability")]
@@ -190,60 +213,58 @@ def _identified(
     """``row`` with all input columns, ``language`` and ``language_probability``."""
     stages = Stages(documents.sparkSession, "languages")
     row = F.struct(*columns(documents)).alias("row")
-    model = model or fit_text_model(documents, text, declared)
-    if not model.languages:
-        return documents.select(row, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("language_probability"))
+    model = model or fit_models(documents, text, declared)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")
     def likelihoods(column: pa.Array) -> pa.Array:
-        found, foreign = [], [np.zeros(0, bool)]
+        """Scores by language; none for texts foreign to all languages, null for noise."""
+        found, sizes, noise = [np.zeros(0)], [np.zeros(0, np.int32)], [np.zeros(0, bool)]
         for _, _, offsets, data in text_slices(column):
-            found.append(shared.value.log_likelihoods(offsets, data))
-            foreign.append(shared.value.foreign(offsets, found[-1]))
-        flat = np.concatenate(found).ravel() if found else np.zeros(0)
-        size = len(shared.value.languages)
-        return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, size), pa.int32()), pa.array(flat), mask=pa.array(np.concatenate(foreign)))
-
-    told = F.array_position(F.array(*map(F.lit, model.languages)), primary(declared)) if declared else F.lit(0)
+            scores = shared.value.log_likelihoods(offsets, data)
+            foreign = shared.value.foreign(offsets, scores)
+            found.append(scores[~foreign].ravel())
+            sizes.append(np.where(foreign, 0, scores.shape[1]))
+            noise.append(foreign & shared.value.noise(offsets, data) if foreign.any() else foreign)
+        ends = np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)), mask=pa.array(np.concatenate(noise)))
+
+    languages = F.lit(model.languages).cast("array<string>")
+    told = F.array_position(languages, primary(declared)) if declared else F.lit(0)
     at = F.lower(F.trim(F.col(host).cast("string"))) if host else F.lit("")
     scored = documents.select(row, F.coalesce(at, F.lit("")).alias("host"), F.coalesce(told, F.lit(0)).alias("told"), F.rlike(text, F.lit(r"\p{L}")).alias("letters"), likelihoods(text).alias("text_score"))
     right, wrong = math.log(trust), math.log((1 - trust) / max(1, len(model.languages) - 1))
     told_score = lambda i: F.when(F.col("told") == 0, 0.0).when(F.col("told") == i + 1, right).otherwise(wrong)
     scored = scored.withColumn("score", F.transform("text_score", lambda x, i: x + told_score(i))).drop("text_score", "told")
 
-    evidence = scored.where("letters and score is not null").select("host", F.regexp_extract("host", r"\.([^.]+)$", 1).alias("suffix"), _chances("score").alias("chances"))
+    evidence = scored.where("letters and size(score) > 0").select("host", F.regexp_extract("host", r"\.([^.]+)$", 1).alias("suffix"), _chances("score").alias("chances"))
     priors = host_priors(evidence, len(model.languages), stages)
     joined = scored.join(small(priors), "host", "left")
     joined = joined.withColumn("chances", _chances(F.when(F.col("prior").isNull(), F.col("score")).otherwise(F.zip_with("score", "prior", lambda a, b: a + b))))
     best = F.array_max("chances")
-    language = F.array(*map(F.lit, model.languages))[(F.array_position("chances", best) - 1).cast("int")]
+    language = F.when(F.size("score") == 0, UNDETERMINED).otherwise(F.get(languages, (F.array_position("chances", best) - 1).cast("int")))
     return joined.select("row", F.when(F.col("letters"), language).alias("language"), F.when(F.col("letters"), best).alias("language_probability"))
 
 
 def _chances(scores: Column | str) -> Column:
-    """Probabilities from log scores."""
+    """Probabilities from log scores; none from none."""
     scores = F.col(scores) if isinstance(scores, str) else scores
     raised = F.transform(scores, lambda x: F.exp(x - F.array_max(scores)))
     return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
 
 
 def keep_languages(documents: DataFrame, accepted: list[str] | None = None, min_probability: float = 0.5, **options) -> DataFrame:
-    """The documents whose language is known and accepted, with their own columns.
-
-    ``accepted`` names languages; without it every language of the model is
-    accepted. Takes the options of :func:`identify_languages`.
+    """The documents in a language, or in one of the ``accepted`` ones, with their own columns.
 
-    If too few texts declare a language to learn any, all documents with
-    letters are kept; asking for accepted languages then is an error.
+    Without ``accepted`` only texts without letters and noise go: a document
+    stays however few texts declare its language. With it, the language must be
+    named and have ``min_probability``; an error is raised if no language could
+    be learnt. Takes the options of :func:`identify_languages`.
     """
-    text = options.get("text", "text")
-    model = options.pop("model", None) or fit_text_model(documents, text, options.get("declared", "lang"))
-    if not model.languages:
-        if accepted is not None and not documents.isEmpty():
-            raise ValueError("no language can be told: too few texts declare one, and no model is given")
-        return documents.where(F.rlike(text, F.lit(r"\p{L}")))
-    found = _identified(documents, model=model, **options).where(F.col("language_probability") >= min_probability)
+    model = options.pop("model", None) or fit_models(documents, options.get("text", "text"), options.get("declared", "lang"))
+    found = _identified(documents, model=model, **options).where("language is not null")
     if accepted is not None:
-        found = found.where(F.col("language").isin(accepted))
+        if not model.languages and not documents.isEmpty():
+            raise ValueError("no language can be told: too few texts declare one, and no model is given")
+        found = found.where(F.col("language").isin(accepted) & (F.col("language_probability") >= min_probability))
     return found.select("row.*")

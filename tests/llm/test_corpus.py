@@ -57,7 +57,7 @@ def test_rare_languages_are_learnt(spark):
 
 
 def test_languages_without_anything_to_learn(make_documents):
-    assert identify_languages(make_documents([(1, "x")])).first().language is None
+    assert identify_languages(make_documents([(1, "x")])).first().language == "und"
     assert keep_languages(make_documents([(1, "x")]).limit(0)).count() == 0
 
 
@@ -68,8 +68,26 @@ def test_noise_and_undeclared_languages_have_no_language(spark):
     noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 ", k=200)) for _ in range(50)]
     noise.append("Старый мост через реку закрыли на ремонт, и поезда теперь идут в обход. " * 2)
     rows = [(*x, "x") for x in known] + [(1000 + i, t, None, "x") for i, t in enumerate(noise)]
-    kept = {r.doc_id for r in keep_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
-    assert len([i for i in kept if i < 1000]) >= 597 and not [i for i in kept if i >= 1000]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.language for r in identify_languages(table).collect()}
+    assert len([i for i in range(600) if found[i] in SYLLABLES]) >= 597
+    assert {found[i] for i in range(1000, 1050)} == {None} and found[1050] in (None, "und")
+    kept = {r.doc_id for r in keep_languages(table).collect()}
+    assert len([i for i in kept if i < 1000]) >= 597 and not [i for i in kept if 1000 <= i < 1050]
+
+
+def test_few_declarations_drop_no_documents(spark):
+    rng = random.Random(12)
+    texts = [x for x in web_texts(rng, 700) if x[2] != "fr"]
+    noise = [(1000 + i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789 ", k=200)), None) for i in range(20)]
+    kept = []
+    for declared in (0, 9, 10):
+        german = [i for i, _, x in texts if x == "de"][:declared]
+        rows = [(i, t, x if x == "en" or i in german else None) for i, t, x in texts] + noise
+        table = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("source", F.lit("x"))
+        kept.append({r.doc_id for r in keep_languages(table).collect()})
+    assert kept[0] == kept[1] == kept[2]
+    assert len(kept[0]) >= len(texts) - 3 and max(kept[0]) < 1000
 
 
 def test_documents_stay_when_no_language_can_be_learnt(spark):
