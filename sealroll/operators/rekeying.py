@@ -19,8 +19,9 @@ from sealroll.operators.keyring import active_kek_rows
 from sealroll.operators.wrapping import IV_TEXT_BYTES, WRAPPED_COLUMNS, KeyVault
 from sealroll.sources.storage import SnapshotTable
 
-#: A replaced data key is stored under its scope's name and a running number.
-GENERATION = r"#(\d+)$"
+#: A replaced data key is stored under its scope's name, this control character and a running number.
+MARK = "\x1f"
+GENERATION = rf"{MARK}(\d+)\z"
 
 
 def owner_scope(stored_scope: str) -> Column:
@@ -90,10 +91,14 @@ def rotate_data_keys(vault: KeyVault, table: SnapshotTable, column: str, key_col
 
     Every cell stays readable after each step. After a stop, call it again: it
     starts over with new keys from the state it finds. Scopes whose key name has
-    no usable KEK keep their key and cells.
+    no usable KEK keep their key and cells. A scope whose own name holds the
+    mark of replaced keys is refused, as it could pass for another's key.
     """
     spark = vault.spark
+    scopes = None if scopes is None else list(scopes)
     stored = vault.wrapped.read().withColumn("_owner", owner_scope("scope"))
+    if not stored.where(F.contains("_owner", F.lit(MARK))).isEmpty() or any(MARK in s for s in scopes or ()):
+        raise ValueError("the name of a scope holds the control character U+001F")
     if scopes is not None:
         wanted = spark.createDataFrame([(s,) for s in scopes], "_owner string")
         leaked = stored.join(wanted.distinct(), "_owner", "left_semi")
@@ -104,7 +109,7 @@ def rotate_data_keys(vault: KeyVault, table: SnapshotTable, column: str, key_col
     keks = active_kek_rows(vault.ring.read()).where("usable").select("key_name", F.col("key_version").cast("int"), F.col("key").alias("_kek"))
     aads = vault.keys().select(F.col("scope").alias("_owner"), "aad")
     named = next_names.join(keks, "key_name").join(aads, "_owner")
-    fresh = fresh_material(named.withColumn("scope", F.concat("_owner", F.lit("#"), "_n")))
+    fresh = fresh_material(named.withColumn("scope", F.concat("_owner", F.lit(MARK), "_n")))
     wrapped = fresh.select("scope", "key_name", "key_version", *[wrap(p, F.col("_kek")).alias(f"wrapped_{p}") for p in ("dek", "iv", "aad")])
     vault.wrapped.write(stored.select(*WRAPPED_COLUMNS).unionByName(wrapped))
 

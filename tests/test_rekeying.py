@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sealroll.operators import rekeying as operators
 from sealroll.operators.access import apply_policy, refresh_owners
-from sealroll.operators.cells import decrypt_by_scope, seal_clear_cells
+from sealroll.operators.cells import decrypt_by_scope, encrypt_by_scope, seal_clear_cells
+from sealroll.operators.wrapping import KeyVault
 from sealroll.plans.deployment import DEFAULT_READER, DEFAULT_SCOPE, Deployment
 from sealroll.plans.rekeying import transfer_units
 from sealroll.plans.roster import latest_roster_rows
@@ -47,6 +48,27 @@ def test_rotation_of_one_scope_twice(deployment, table):
     assert own.select("dek").distinct().count() == 1
 
 
+def test_scopes_named_like_numbered_ones_are_rotated(spark, scratch_dir, small_dir):
+    ring = spark.read.parquet(f"{small_dir}/kek_ring.parquet")
+    # Made-up key material for units whose names end like a running number.
+    row = spark.read.parquet(f"{small_dir}/dek_material.parquet").where(F.col("scope") == DEFAULT_SCOPE)
+    material = row.withColumn("scope", F.explode(F.array(F.lit("OPS"), F.lit("OPS#1"), F.lit("OPS#2"))))
+    material = material.withColumn("dek", F.substring(F.sha2(F.col("scope").cast("binary"), 256), 1, 32))
+    vault = KeyVault.create(spark, f"{scratch_dir}/keys", ring, material)
+    leaked = {r.scope: r.dek for r in vault.keys().collect()}
+    table = SnapshotTable(spark, f"{scratch_dir}/payroll")
+    rows = spark.createDataFrame([(i, f"OPS{x}", i) for i, x in enumerate(["", "#1", "#2"] * 4)], "employee_id long, unit string, salary int")
+    table.write(encrypt_by_scope(rows, "unit", vault.keys(), ["salary"])[0])
+    before = _cells(table.read())
+    operators.rotate_data_keys(vault, table, "salary", "employee_id", ["OPS#1"])
+    after = _cells(table.read())
+    assert {i for i in after if after[i] != before[i]} == {1, 4, 7, 10}
+    opened = decrypt_by_scope(table.read(), vault.keys(), ["salary"], on_error="raise")
+    assert _cells(opened) == {i: str(i) for i in range(12)}
+    now = {r.scope: r.dek for r in vault.keys().collect()}
+    assert {s for s in leaked if leaked[s] != now[s]} == {"OPS#1"}
+
+
 def test_rotation_stays_readable_at_every_stop(deployment, table, monkeypatch):
     clear = _readable(deployment, table)
     for stop in (1, 2, 3):
