@@ -89,22 +89,25 @@ RETURN coalesce(owner = {who}, false)
 
 def secure_view_query(encrypted: str, owners: str, wrapped_keys: str, kek_ring: str, columns: list[str],
                       owner_columns: list[str], on: str = "employee_id", principal: str | None = None,
-                      decrypt: tuple[str, ...] = ("salary",)) -> str:
+                      decrypt: tuple[str, ...] = ("salary",), types: dict[str, str] | None = None) -> str:
     """SQL for the rows the reader owns, decrypted, over tables given as SQL names.
 
     As in the DataFrame view, the data key reaches a row only through a join on
     the scope that the ownership match releases, so a reader's predicate on a
     decrypted column cannot be evaluated on rows they do not own. The reader is
-    ``current_user()`` unless a principal is given.
+    ``current_user()`` unless a principal is given. ``types`` names the SQL types
+    of decrypted columns that are not text; values that do not fit are NULL.
     """
     who = "current_user()" if principal is None else _q(principal)
     select = []
     for c in columns:
         if c in decrypt:
-            select.append(
+            text = (
                 f"nvl(CAST(try_aes_decrypt(try_to_binary(regexp_replace(e.{_ident(c)}, '[\\\\r\\\\n]', ''), "
-                f"'base64'), k.dek, 'GCM', 'DEFAULT', k.aad) AS STRING), e.{_ident(c)}) AS {_ident(c)}"
+                f"'base64'), k.dek, 'GCM', 'DEFAULT', k.aad) AS STRING), e.{_ident(c)})"
             )
+            value = f"TRY_CAST({text} AS {types[c]})" if c in (types or {}) else text
+            select.append(f"{value} AS {_ident(c)}")
         else:
             select.append(f"e.{_ident(c)}")
     select += [f"m.{_ident(c)}" for c in owner_columns]
@@ -138,13 +141,15 @@ def create_secure_view(spark: SparkSession, database: str, view: str, encrypted_
 
 
 def create_file_view(spark: SparkSession, view: str, encrypted: str, owners: str, vault: KeyVault,
-                     columns: list[str], owner_columns: list[str], **options) -> None:
-    """Create the view for this session, straight over the Parquet folders ``encrypted`` and ``owners``.
+                     columns: list[str], owner_columns: list[str], database: str | None = None, **options) -> None:
+    """Create the view straight over the Parquet folders ``encrypted`` and ``owners``.
 
-    Both are listed anew by every query, so new owner files count at once. After
-    a key rotation create the view again. Takes the options of
-    :func:`secure_view_query`.
+    With a ``database`` the view is stored there for later sessions, otherwise it
+    lasts as long as this one. Both folders are listed anew by every query, so
+    new files count at once. After a key rotation create the view again. Takes
+    the options of :func:`secure_view_query`.
     """
     keys = [t.snapshot_path(t.current_version()) for t in (vault.wrapped, vault.ring)]
     files = [f"parquet.{_ident(path)}" for path in (encrypted, owners, *keys)]
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_ident(view)} AS {secure_view_query(*files, columns, owner_columns, **options)}")
+    name = f"VIEW {_ident(database)}.{_ident(view)}" if database else f"TEMPORARY VIEW {_ident(view)}"
+    spark.sql(f"CREATE OR REPLACE {name} AS {secure_view_query(*files, columns, owner_columns, **options)}")

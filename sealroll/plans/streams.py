@@ -17,14 +17,16 @@ from pyspark.errors import StreamingQueryException
 from sealroll.operators.cells import decrypt_columns
 from sealroll.plans.deployment import DEFAULT_SCOPE, Deployment
 from sealroll.sources.storage import replace_table
+from sealroll.streaming.bursts import burst_alert_stream, read_alerts
 from sealroll.streaming.changes import (
     encrypt_change_stream, file_stream, first_arrivals, land_in_order, latest_salary_stream, read_batches, read_latest_salaries,
     read_reader_activity, reader_activity_stream,
 )
 
-#: Micro-batches that a landed table is replayed in, and the most rows of one file of it.
+#: Fewest micro-batches that a landed table is replayed in, the most rows of one file of it, and the most files of a batch.
 BATCHES = 8
 FILE_ROWS = 500_000
+BATCH_FILES = 32
 
 
 def _feed(dep: Deployment, table: str, order_col: str, ties: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +34,7 @@ def _feed(dep: Deployment, table: str, order_col: str, ties: Sequence[str] = ())
     source = dep.table(table)
     files = BATCHES * math.ceil(max(1, source.count()) / (BATCHES * FILE_ROWS))
     feed = land_in_order(source, order_col, dep.path(f"{table}_landing"), files, ties)
-    return file_stream(dep.spark, feed, source.schema, files // BATCHES)
+    return file_stream(dep.spark, feed, source.schema, min(files // BATCHES, BATCH_FILES))
 
 
 #: Order of changes that arrived together, as in ``arrival_order``.
@@ -98,6 +100,26 @@ FROM reader_sessions GROUP BY 1, 2
 """
 
 
+def reader_burst_alerts(spark: SparkSession, data_dir: str, burst: int = 5, history: int = 10) -> DataFrame:
+    """Sessions that end a burst of payroll reading unlike the reader's own past."""
+    dep = Deployment(spark, data_dir, "reader_burst_alerts")
+    sink, ckpt = dep.path("alerts"), dep.path("alerts_checkpoint")
+    burst_alert_stream(_feed(dep, "reader_sessions", "started_at", ["session_id"]), sink, ckpt, burst, history).awaitTermination()
+    return read_alerts(spark, sink)
+
+
+READER_BURST_ALERTS_SQL = """
+WITH s AS (
+  SELECT session_id, principal, started_at, epoch_us(started_at) AS t, row_number() OVER w AS r,
+         epoch_us(first_value(started_at) OVER w) AS t0,
+         lag(epoch_us(started_at), 4) OVER w AS burst_start, lag(epoch_us(started_at), 5) OVER w AS past_end
+  FROM reader_sessions WINDOW w AS (PARTITION BY principal ORDER BY started_at, session_id))
+SELECT session_id, principal, started_at, (t - burst_start) / 1e6 AS burst_seconds,
+       (past_end - t0) / 1e6 / (r - 6) AS usual_gap_seconds
+FROM s WHERE r - 5 >= 10 AND (t - burst_start) * (r - 6) < past_end - t0
+"""
+
+
 class _Crash(RuntimeError):
     pass
 

@@ -89,6 +89,7 @@ JOBS = [
     (changes.late_change_report, changes.LATE_CHANGE_REPORT_SQL),
     (changes.payroll_change_merge, changes.PAYROLL_CHANGE_MERGE_SQL),
     (changes.encrypted_salary_history, changes.ENCRYPTED_SALARY_HISTORY_SQL),
+    (changes.salary_history_view, changes.SALARY_HISTORY_VIEW_SQL),
     (roster.roster_csv_load, roster.ROSTER_CSV_LOAD_SQL),
     (roster.roster_quarantine_report, roster.ROSTER_QUARANTINE_REPORT_SQL),
     (roster.roster_dedup, roster.ROSTER_DEDUP_SQL),
@@ -99,6 +100,7 @@ JOBS = [
     (streams.salary_change_stream_encrypt, streams.SALARY_CHANGE_STREAM_ENCRYPT_SQL),
     (streams.salary_change_stream_latest, changes.SALARY_CHANGE_LATEST_SQL),
     (streams.reader_daily_activity_stream, streams.READER_DAILY_ACTIVITY_STREAM_SQL),
+    (streams.reader_burst_alerts, streams.READER_BURST_ALERTS_SQL),
 ]
 
 TABLES = ["staff", "reporting_lines", "roster_lines", "salary_changes", "reader_sessions",
