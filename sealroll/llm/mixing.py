@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -26,45 +27,57 @@ def rake(
     """Add to cells with ``tokens`` the ``probability`` of keeping each of them.
 
     ``targets`` gives shares by value for some dimensions; cells of values it
-    does not name are left out. For the others the shares are the present ones
-    to the power ``temper``, which raises small values. ``keep`` is the share
-    of the tokens to keep. A value with fewer tokens than its target asks for
-    keeps them all, and the other values share the rest in proportion.
+    does not name are left out. For the others, the tokens of the cells to the
+    power ``temper``, which raises small cells, are scaled to the given targets,
+    and their sums by value are the shares. So all shares come from one mix and
+    can be met together. ``keep`` is the share of the tokens to keep. A value
+    with fewer tokens than its share asks for keeps them all, and the other
+    values share the rest in proportion.
 
     Each cycle scales the cells to one dimension after the other, none above
-    its own tokens, until the marginals are met within ``tolerance`` or
-    ``max_cycles`` is reached, as happens only for targets that contradict each
-    other; the last dimension is then met exactly.
+    its own tokens, until the marginals are met within ``tolerance`` or a cycle
+    brings them less than a tenth nearer. Given targets that are then missed by
+    more than a hundredth of the tokens contradict each other and raise an error.
+    Where full cells keep another dimension that far from its shares, a warning
+    says so.
     """
-    wanted = {}
-    for d in dimensions:
-        if d in (targets or {}):
-            shares = F.create_map(*[F.lit(x) for pair in targets[d].items() for x in pair])
-            wanted[d] = F.coalesce(F.try_element_at(shares, F.col(d).cast("string")), F.lit(0.0)).cast("double")
-            cells = cells.where(wanted[d] > 0)
+    given = [d for d in dimensions if d in (targets or {})]
+    for d in given:
+        shares = F.create_map(*[F.lit(x) for pair in targets[d].items() for x in pair])
+        share = F.coalesce(F.try_element_at(shares, F.col(d).cast("string")), F.lit(0.0)).cast("double")
+        cells = cells.withColumn(f"target_{d}", share).where(F.col(f"target_{d}") > 0)
     budget = keep * (cells.agg(F.sum("tokens")).first()[0] or 1)
-    cells = cells.withColumn("room", F.col("tokens") / budget).withColumn("weight", F.col("room"))
+    cells = cells.withColumn("room", F.col("tokens") / budget).withColumn("weight", F.pow("room", F.lit(temper)))
+    for d in given:
+        cells = cells.withColumn("weight", F.col("weight") * F.col(f"target_{d}") / F.sum("weight").over(Window.partitionBy(d)))
     for d in dimensions:
         cells = cells.withColumn(f"room_{d}", F.sum("room").over(Window.partitionBy(d)))
-        cells = cells.withColumn(f"target_{d}", wanted.get(d, F.pow(f"room_{d}", F.lit(temper))))
-    cells = _within_room(stages.keep(cells), dimensions)
+        if d not in given:
+            cells = cells.withColumn(f"target_{d}", F.sum("weight").over(Window.partitionBy(d)))
+    cells = _within_room(stages.keep(cells.withColumn("weight", F.col("room"))), dimensions)
+    order = [d for d in dimensions if d not in given] + given
+    missed = float("inf")
     for _ in range(max_cycles):
-        off = F.lit(0.0)
-        for d in dimensions:
-            now = F.sum(F.least("weight", "room")).over(Window.partitionBy(d))
-            cells = cells.withColumn("off", F.greatest(off, F.abs(now - F.col(f"target_{d}"))))
+        for d in order:
             # Cells fill up in the order of room by weight. The factor that meets the
             # target is the largest of those found with the first 0, 1, 2, ... cells full.
             unfilled = Window.partitionBy(d).orderBy(F.desc(F.col("room") / F.col("weight"))).rowsBetween(Window.unboundedPreceding, 0)
             full = F.col(f"room_{d}") - F.sum("room").over(unfilled)
             cells = cells.withColumn("factor", (F.col(f"target_{d}") - full) / F.sum("weight").over(unfilled))
             cells = cells.withColumn("weight", F.col("weight") * F.max("factor").over(Window.partitionBy(d)))
-            off = F.col("off")
-        cells = stages.keep(cells)
-        if (cells.agg(F.max("off")).first()[0] or 0) <= tolerance:
+        cells = stages.keep(cells.drop("factor"))
+        now = {d: F.sum(F.least("weight", "room")).over(Window.partitionBy(d)) for d in dimensions}
+        gaps = cells.select(*[F.abs(now[d] - F.col(f"target_{d}")).alias(d) for d in dimensions])
+        off = gaps.agg(*[F.coalesce(F.max(d), F.lit(0.0)).alias(d) for d in dimensions]).first().asDict()
+        before, missed = missed, max(off.values())
+        if missed <= tolerance or missed > 0.9 * before:
             break
+    if max((off[d] for d in given), default=0) > 0.01:
+        raise ValueError(f"The given targets contradict each other: a share is missed by {max(off[d] for d in given):.1%}")
+    if missed > 0.01:
+        warnings.warn(f"Values without more tokens keep a share of the mix {missed:.1%} from its target", stacklevel=2)
     extra = [f"{kind}_{d}" for kind in ("target", "room") for d in dimensions]
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") / F.col("room"))).drop("room", "weight", "off", "factor", *extra)
+    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") / F.col("room"))).drop("room", "weight", *extra)
 
 
 def _within_room(cells: DataFrame, dimensions: Sequence[str], max_steps: int = 50) -> DataFrame:

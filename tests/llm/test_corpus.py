@@ -162,6 +162,22 @@ def test_rare_values_do_not_shrink_the_mixture(spark):
     assert sample_mix(table, ["source", "lang"], keep=1.0).count() == len(rows)
 
 
+def test_sources_with_one_language_meet_their_shares(spark, recwarn):
+    rng = random.Random(8)
+    sizes = {("a", "x"): 40, ("b", "x"): 8, ("c", "y"): 20, ("d", "z"): 4, ("e", "z"): 10, ("f", "x"): 9, ("f", "y"): 9}
+    cells = rng.choices(list(sizes), weights=list(sizes.values()), k=40_000)
+    table = spark.createDataFrame([(i, "w " * 9, *c) for i, c in enumerate(cells)], "doc_id long, text string, source string, lang string")
+    got = sample_mix(table, ["source", "lang"]).collect()
+    shares = {c: (n / 100) ** 0.8 for c, n in sizes.items()}
+    for by in (0, 1):
+        for value in {c[by] for c in sizes}:
+            want = sum(n for c, n in shares.items() if c[by] == value) / sum(shares.values())
+            assert sum((r.source, r.lang)[by] == value for r in got) / len(got) == pytest.approx(want, abs=0.01)
+    assert not [w for w in recwarn if "mix" in str(w.message)]
+    with pytest.raises(ValueError, match="contradict"):
+        sample_mix(table, ["source", "lang"], targets={"source": {"a": 0.9, "c": 0.1}, "lang": {"x": 0.1, "y": 0.9}}, keep=0.1)
+
+
 def test_shards_fit_and_split_only_when_needed(make_documents, odd_texts, tmp_path):
     rows = [*odd_texts, *[(7, "copy of one document" * 3)] * 50, *[(None, "no key" * 9)] * 50]
     docs = make_documents(rows)
