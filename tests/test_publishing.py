@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from sealroll.operators.anonymity import k_anonymous_groups
 from sealroll.operators.privacy import spend_privacy
-from sealroll.plans.publishing import private_unit_totals, salary_k_anonymity
-from sealroll.sources.storage import SnapshotTable
+from sealroll.plans.publishing import PERSON_ROW_COUNTS_SQL, payroll_pseudonymized_copy, private_unit_totals, salary_k_anonymity
+from sealroll.session import shared_root
+from sealroll.sources.storage import SnapshotTable, child_names
 from sealroll.sources.tables import read_table
 
 
@@ -78,3 +80,21 @@ def test_budget_refuses_a_further_release(spark, small_dir, scratch_dir):
     assert ledger.read().count() == 2
     with pytest.raises(ValueError):
         spend_privacy(ledger, "free", 0.0, 1.0)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_pseudonymized_copies_join_like_the_originals(spark, data_root, folder):
+    runs = f"{shared_root(spark)}/sealroll/payroll_pseudonymized_copy"
+    before = set(child_names(spark, runs))
+    got = payroll_pseudonymized_copy(spark, f"{data_root}/{folder}").collect()
+    con = duckdb.connect()
+    for t in ("staff", "reporting_lines", "salary_changes"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/{folder}/{t}.parquet')")
+    assert sorted((r[0], *r[2:]) for r in got) == sorted(con.execute(PERSON_ROW_COUNTS_SQL).fetchall())
+    assert len({r.pseudonym for r in got}) == len(got)
+    (run,) = set(child_names(spark, runs)) - before
+    for t, left in {"staff": {"employee_id", "salary", "unit", "updated_at"}, "reporting_lines": {"employee_id", "manager_id", "assigned_at"}}.items():
+        copy = spark.read.parquet(f"{runs}/{run}/{t}")
+        assert set(copy.columns) == left and copy.where("employee_id RLIKE '^[0-9]{1,20}$'").isEmpty()
+    again = payroll_pseudonymized_copy(spark, f"{data_root}/{folder}").collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, got))
