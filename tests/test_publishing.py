@@ -46,6 +46,17 @@ def test_groups_match_single_cuts(spark, scratch_dir, k):
     assert sorted(got, key=str) == sorted(plain_groups(rows, k), key=str)
 
 
+@pytest.mark.parametrize("task_rows", [0, 40, 300])
+def test_small_groups_take_no_further_levels(spark, scratch_dir, task_rows):
+    rng = random.Random(7)
+    rows = [(rng.choice(["A", "B", "é", None]), rng.choice([None, rng.randrange(900)])) for _ in range(300)]
+    table = spark.createDataFrame(rows, "unit string, salary int")
+    got = [tuple(r) for r in k_anonymous_groups(table, ["unit", "salary"], 3, scratch_dir, task_rows).collect()]
+    assert sorted(got, key=str) == sorted(plain_groups(rows, 3), key=str)
+    levels = len([n for n in child_names(spark, f"{scratch_dir}/levels") if n.startswith("level=")])
+    assert {0: levels > 6, 40: 3 < levels < 7, 300: levels == 1}[task_rows]
+
+
 def test_no_rows_give_no_groups(spark, scratch_dir):
     empty = spark.createDataFrame([], "unit string, salary int")
     assert k_anonymous_groups(empty, ["unit", "salary"], 2, scratch_dir).collect() == []
