@@ -7,6 +7,8 @@ data first and join the small key tables to the aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -285,14 +287,17 @@ FROM kek_ring k LEFT JOIN pv ON k.key_name = pv.key_name AND k.key_version = pv.
 
 # --- rotation -----------------------------------------------------------------
 
+def _open_all_cells(stored: DataFrame, keys: DataFrame) -> None:
+    """Fail unless every stored salary cell decrypts with the keys of its scope."""
+    cells = stored.withColumn("_cell", F.col("salary"))
+    opened = decrypt_by_scope(cells, keys, ["salary"], on_error="null")
+    if opened.where(F.col("_cell").isNotNull() & F.col("salary").isNull()).limit(1).count():
+        raise RuntimeError("a stored salary cell no longer decrypts")
+
+
 def _unit_cells_check(stored: DataFrame):
     """A check that every stored salary cell still decrypts through the vault."""
-    def check(vault: KeyVault) -> None:
-        cells = stored.withColumn("_cell", F.col("salary"))
-        opened = decrypt_by_scope(cells, vault.keys(), ["salary"], on_error="null")
-        if opened.where(F.col("_cell").isNotNull() & F.col("salary").isNull()).limit(1).count():
-            raise RuntimeError("a stored salary cell no longer decrypts")
-    return check
+    return lambda vault: _open_all_cells(stored, vault.keys())
 
 
 def _rotation_result(dep: Deployment, before: DataFrame, plan: DataFrame) -> DataFrame:
@@ -315,11 +320,14 @@ def _rotation_result(dep: Deployment, before: DataFrame, plan: DataFrame) -> Dat
     )
 
 
+def _wrapped_before(dep: Deployment) -> DataFrame:
+    return dep.write(dep.vault.wrapped.read().select("scope", "key_version"), "wrapped_before_rotation")
+
+
 def _rotation_deployment(spark: SparkSession, data_dir: str, job: str):
     dep = Deployment(spark, data_dir, job)
     stored, _ = dep.unit_scoped_staff()
-    before = dep.write(dep.vault.wrapped.read().select("scope", "key_version"), "wrapped_before_rotation")
-    return dep, stored, before
+    return dep, stored, _wrapped_before(dep)
 
 
 def kek_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,24 +350,40 @@ LEFT JOIN (SELECT key_name, max(key_version) AS v FROM kek_ring GROUP BY 1) t ON
 """
 
 
+def _open_at_every_point(stored: DataFrame, points: list[DataFrame]) -> None:
+    """Fail unless every stored salary cell decrypts with the keys of each of the points in time.
+
+    Points mostly hold the same keys, and each different key is tried once on a cell.
+    """
+    keys = reduce(DataFrame.unionByName, [p.select("scope", *MATERIAL_PARTS, F.lit(i).alias("point")) for i, p in enumerate(points)])
+    keys = keys.groupBy("scope", *MATERIAL_PARTS).agg(F.collect_set("point").alias("points"))
+    present = keys.groupBy("scope").agg(F.size(F.array_distinct(F.flatten(F.collect_list("points")))).alias("n"))
+    if present.where(F.col("n") < len(points)).limit(1).count():
+        raise RuntimeError("a data key is missing at a stop point")
+    _open_all_cells(stored, keys)
+
+
 def kek_rotation_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a rotation after each stage in turn, rerun it, and check it ends whole.
 
     At every stop point every stored cell must still decrypt; the rerun
     must finish from the stage reached without a second new version. The
-    three runs must agree; their common result is returned.
+    three runs, over the same stored cells, must agree; their common result
+    is returned.
     """
-    results = []
+    results, points = [], []
+    stored, _ = Deployment(spark, data_dir, "kek_rotation_resume").unit_scoped_staff()
+    check = _unit_cells_check(stored)
     for stop in (1, 2, 3):
-        dep, stored, before = _rotation_deployment(spark, data_dir, f"kek_rotation_resume_{stop}")
-        check = _unit_cells_check(stored)
+        dep = Deployment(spark, data_dir, f"kek_rotation_resume_{stop}")
+        before = _wrapped_before(dep)
         rotate_kek(dep.vault, verify=check, stop_after=stop)
-        check(dep.vault)
+        points.append(dep.vault.keys())  # of the snapshots current now
         plan = pending_plan(dep.vault)
         if plan is None or rotation_stage(dep.vault, plan) != stop:
             raise RuntimeError(f"rotation stopped after stage {stop} is not detected as such")
         rotate_kek(dep.vault, verify=check)
-        check(dep.vault)
+        points.append(dep.vault.keys())
         ring = dep.vault.ring.read()
         extra = ring.groupBy("key_name").count().join(
             dep.table("kek_ring").groupBy("key_name").count().withColumnRenamed("count", "_before"),
@@ -368,6 +392,7 @@ def kek_rotation_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         if extra.limit(1).count():
             raise RuntimeError("a key name gained more than one new version")
         results.append(dep.write(_rotation_result(dep, before, plan), "result"))
+    _open_at_every_point(stored, points)
     first = results[0]
     for other in results[1:]:
         if first.exceptAll(other).limit(1).count() or other.exceptAll(first).limit(1).count():

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sealroll.operators import keyring, rotation
 from sealroll.operators.cells import decrypt_by_scope, encrypt_by_scope
 from sealroll.operators.wrapping import KeyVault, material_status, unwrap_keys, wrap_keys
+from sealroll.plans import keys as key_jobs
 
 RING_SCHEMA = (
     "id bigint, created_date date, created_time timestamp, last_modified_time timestamp, "
@@ -205,3 +206,21 @@ def test_disable_given_versions(spark):
     assert out[1] == (False, True)
     assert out[2] == (True, False)
     assert out[5] == (False, False)
+
+
+def test_resumed_rotations_decrypt_no_cell_twice_with_equal_keys(spark, small_dir, monkeypatch):
+    decrypt, passes = key_jobs.decrypt_by_scope, []
+    monkeypatch.setattr(key_jobs, "decrypt_by_scope", lambda *args, **options: passes.append(1) or decrypt(*args, **options))
+    assert key_jobs.kek_rotation_resume(spark, small_dir).where("dek_matches").count() > 0
+    assert len(passes) == 4  # one before old versions are retired in each rotation, one for all stop points
+
+
+def test_every_stop_point_must_open_all_cells(spark):
+    # Keys made up for the test.
+    good = spark.createDataFrame([(s, s * 16, "i" * 12, "x") for s in "ab"], "scope string, dek string, iv string, aad string")
+    rows = spark.createDataFrame([(s, i) for s in "ab" for i in range(3)], "unit string, salary int")
+    stored = encrypt_by_scope(rows, "unit", good, ["salary"])[0].localCheckpoint()
+    key_jobs._open_at_every_point(stored, [good, good])
+    for bad in (good.where("scope = 'a'"), good.withColumn("dek", F.lit("c" * 16))):
+        with pytest.raises(RuntimeError):
+            key_jobs._open_at_every_point(stored, [good, bad])
