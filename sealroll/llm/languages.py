@@ -78,53 +78,58 @@ def primary(declared: str) -> Column:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trigrams of one task's texts: ``language``, ``bucket`` and ``n``."""
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         declared = batch.column(1).to_pylist()
         for row, end, offsets, data in text_slices(batch.column(0)):
             grams = _trigrams(offsets, data) if len(data) > 2 else np.zeros(0, np.uint32)
+            texts: dict[str, list[np.ndarray]] = {}
             for i in range(row, end):
-                own = grams[offsets[i - row] : offsets[i - row + 1]]
-                counts.setdefault(declared[i], np.zeros(BUCKETS + 1, np.int64))
-                counts[declared[i]] += np.bincount(own, minlength=BUCKETS + 1)
-    found = {x: np.flatnonzero(c[:BUCKETS]) for x, c in counts.items()}
-    columns = [pa.array(list(counts), pa.string()), pa.array([b.astype(np.uint16).tobytes() for b in found.values()], pa.binary())]
-    columns.append(pa.array([counts[x][b].astype(np.int32).tobytes() for x, b in found.items()], pa.binary()))
-    yield pa.RecordBatch.from_arrays(columns, names=["language", "buckets", "counts"])
+                texts.setdefault(declared[i], []).append(grams[offsets[i - row] : offsets[i - row + 1]])
+            for language, own in texts.items():
+                counts.setdefault(language, np.zeros(BUCKETS + 1, np.int64))
+                counts[language] += np.bincount(np.concatenate(own), minlength=BUCKETS + 1)
+    for language, n in counts.items():
+        found = np.flatnonzero(n[:BUCKETS])
+        columns = [pa.array([language] * len(found), pa.string()), pa.array(found, pa.int32()), pa.array(n[found], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["language", "bucket", "n"])
 
 
-def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_texts: int = 5_000, min_texts: int = 10, seed: int = 5, low: float = 0.05, discount: int = 0) -> TextModel:
-    """Fit the text model on a random sample of about ``max_texts`` texts of each declared language.
+def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_texts: int | None = None, min_texts: int = 10, seed: int = 5, low: float = 0.05, discount: int = 0) -> TextModel:
+    """Fit the text model on all texts that declare a language.
 
-    Every language that ``min_texts`` texts of the whole table declare is in the
-    model, however rare it is among them. Each takes 256 KB of memory.
+    Every language that ``min_texts`` texts declare is in the model, however
+    rare it is among them. Each takes 256 KB of memory. For a quick trial,
+    ``max_texts`` limits the fit to about that many random texts of each language.
 
-    Each text of the sample is also scored by the counts of the others in its
+    Each text is also scored by the counts of the others in its
     language. The floor of a language lies three quarters of the way from the
     quantile ``low`` of these scores to the score of random bytes. ``discount``
-    is taken off every trigram's count, so that a text of the sample doesn't
-    count as usual for its own rare trigrams.
+    is taken off every trigram's count, so that a text doesn't count as
+    usual for its own rare trigrams.
     """
     language = primary(declared) if declared else F.lit(None).cast("string")
     labelled = documents.select(F.col(text).alias("text"), language.alias("language")).where("text is not null and language is not null")
     declared_by = labelled.groupBy("language").count().where(F.col("count") >= min_texts).collect()  # one row per language
-    shares = {r["language"]: min(1.0, max_texts / r["count"]) for r in declared_by}
-    if not shares:
+    if not declared_by:
         return TextModel([], np.zeros((0, BUCKETS + 1), np.float32))
-    sample = Stages(documents.sparkSession, "language_model").keep(labelled.sampleBy("language", shares, seed).repartition(8))
-    parts = sample.mapInArrow(_counted, "language string, buckets binary, counts binary").collect()
-    languages = sorted({r.language for r in parts})
-    counts = np.zeros((len(languages), BUCKETS), np.int32)
-    for r in parts:
-        counts[languages.index(r.language), np.frombuffer(r.buckets, np.uint16)] += np.frombuffer(r.counts, np.int32)
-    totals = counts.sum(axis=1, dtype=np.int64)
+    languages = sorted(r["language"] for r in declared_by)
+    texts = labelled.where(F.col("language").isin(languages))
+    if max_texts is not None:
+        texts = Stages(documents.sparkSession, "language_model").keep(texts.sampleBy("language", {r["language"]: min(1.0, max_texts / r["count"]) for r in declared_by}, seed))
+    at = {language: i for i, language in enumerate(languages)}
+    found = texts.mapInArrow(_counted, "language string, bucket int, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((len(languages), BUCKETS), np.int64)
+    counts[[at[x] for x in found["language"].to_pylist()], found["bucket"].to_numpy()] = found["n"].to_numpy()
+    totals = counts.sum(axis=1)
     table = np.zeros((len(languages), BUCKETS + 1), np.float32)
     for i in range(len(languages)):
         table[i, :BUCKETS] = np.log((np.maximum(counts[i] - discount, 0) + 0.1) / (totals[i] + 0.1 * BUCKETS))
-    shared = documents.sparkSession.sparkContext.broadcast((languages, counts, totals))
+    shared = documents.sparkSession.sparkContext.broadcast((counts, totals))
 
     def held_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, counts, totals = shared.value
+        counts, totals = shared.value
         for batch in batches:
             declared, fits = batch.column(1).to_pylist(), []
             for row, end, offsets, data in text_slices(batch.column(0)):
@@ -132,12 +137,12 @@ def fit_text_model(documents: DataFrame, text: str, declared: str | None, max_te
                 for i in range(row, end):
                     own = grams[offsets[i - row] : offsets[i - row + 1]]
                     own, n = np.unique(own[own < BUCKETS], return_counts=True)
-                    at = languages.index(declared[i])
-                    others = np.log((counts[at, own] - n + 0.1) / (totals[at] - n.sum() + 0.1 * BUCKETS))
+                    language = at[declared[i]]
+                    others = np.log((counts[language, own] - n + 0.1) / (totals[language] - n.sum() + 0.1 * BUCKETS))
                     fits.append(float(others @ n / n.sum()) if len(n) else None)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(fits, pa.float64())], names=["language", "fit"])
 
-    fits = sample.mapInArrow(held_out, "language string, fit double").groupBy("language").agg(F.percentile_approx("fit", low).alias("low"))
+    fits = texts.mapInArrow(held_out, "language string, fit double").groupBy("language").agg(F.percentile_approx("fit", low).alias("low"))
     lows = dict(fits.collect())  # one row per language
     random_bytes = table[:, :BUCKETS].mean(axis=1, dtype=np.float64)
     usual = np.array([random_bytes[i] if lows[x] is None else lows[x] for i, x in enumerate(languages)])
@@ -150,7 +155,7 @@ def fit_models(documents: DataFrame, text: str, declared: str | None) -> TextMod
     Up to a quarter of all texts may be noise without passing for a language.
     """
     unlabelled = documents.select(F.col(text).alias("text"), F.lit(UNDETERMINED).alias("any"))
-    return replace(fit_text_model(documents, text, declared), any_text=fit_text_model(unlabelled, "text", "any", max_texts=20_000, low=0.25, discount=1))
+    return replace(fit_text_model(documents, text, declared), any_text=fit_text_model(unlabelled, "text", "any", low=0.25, discount=1))
 
 
 def host_priors(evidence: DataFrame, languages: int, stages: Stages, strength: float = 20.0) -> DataFrame:

@@ -7,11 +7,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sealroll.llm.contamination import find_contained, without_contained
-from sealroll.llm.languages import fit_text_model, identify_languages, keep_languages
+from sealroll.llm.languages import BUCKETS, fit_models, fit_text_model, identify_languages, keep_languages
 from sealroll.llm.licenses import scan_licences
 from sealroll.llm.mixing import sample_mix
 from sealroll.llm.revisits import canonical_url, resolve_revisits
@@ -56,6 +57,15 @@ def test_rare_languages_are_learnt(spark):
     assert fit_text_model(table, "text", "lang", max_texts=20).languages == ["en", "fr"]
 
 
+def test_every_text_counts_in_the_model(spark):
+    table = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, "xyz").otherwise("abc").alias("text"), F.lit("en").alias("lang"))
+    smoothed = 30_000 + 0.1 * BUCKETS
+    for model in (fit_models(table, "text", "lang"), fit_models(table, "text", "lang").any_text):
+        discount = 0 if model.any_text else 1
+        found = np.sort(np.exp(model.table[0, :BUCKETS].astype(float)) * smoothed)[-3:]
+        assert found == pytest.approx([0.1, 10_000.1 - discount, 20_000.1 - discount], rel=1e-5)
+
+
 def test_languages_without_anything_to_learn(make_documents):
     assert identify_languages(make_documents([(1, "x")])).first().language == "und"
     assert keep_languages(make_documents([(1, "x")]).limit(0)).count() == 0
