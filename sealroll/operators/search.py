@@ -1,19 +1,24 @@
 """Search in encrypted columns: number ranges, and parts of texts.
 
 Both kinds of search find candidates by keyed tags and decrypt only those. The
-tags are HMACs under keys derived from the data key: without it nobody can
+tags are keyed hashes under keys derived from the data key: without it nobody can
 compute the tag of a value, and stored tags show no order and no text.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from hashlib import blake2s, sha256
+from itertools import chain
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType
 
 from sealroll.functions.crypto import hmac_sha256, open_cell, seal
 
@@ -21,8 +26,6 @@ RANGE_LABEL = "sealroll range search v1"
 TEXT_LABEL = "sealroll text search v1"
 #: Characters of the text parts that the index holds.
 GRAM = 3
-#: Parts into which the entries of one text part are numbered, so that a frequent one is no single group.
-STRANDS = 64
 
 
 def _tag(key: Column, *parts: Column) -> Column:
@@ -98,14 +101,54 @@ def folded(text: str) -> str:
     return unicodedata.normalize("NFC", text).lower()
 
 
-def grams(text: str) -> list[str]:
-    """Distinct runs of ``GRAM`` characters of a folded text."""
-    return sorted({text[i : i + GRAM] for i in range(len(text) - GRAM + 1)})
-
-
-@F.pandas_udf(ArrayType(StringType()))
-def _grams_of(text: pd.Series) -> pd.Series:
-    return text.map(lambda t: None if t is None else grams(folded(t)))
+def grams(text: str) -> set[str]:
+    """Runs of ``GRAM`` characters of a folded text."""
+    return {text[i : i + GRAM] for i in range(len(text) - GRAM + 1)}
+
+
+def _tags(part_key: bytes, rows: Iterable[bytes]) -> Iterator[bytes]:
+    """The tags of one text part in the entries of some rows."""
+    part_hash = blake2s(key=part_key, digest_size=8)
+    for row in rows:
+        tag = part_hash.copy()
+        tag.update(row)
+        yield tag.digest()
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _entry_tags(row: pa.Array, inner: pa.Array, outer: pa.Array, *texts: pa.Array) -> pa.Array:
+    """Tags of the distinct parts of each row's texts, in an order that says nothing about the parts."""
+    holders = defaultdict(list)  # rows that hold a part
+    for i, cells in enumerate(zip(*[t.to_pylist() for t in texts], strict=True)):
+        for part in set().union(*[grams(folded(t)) for t in cells if t]):
+            holders[part].append(i)
+    numbers = [n.tobytes() for n in row.to_numpy().astype("<i8")]
+    tags = []
+    for part, held in holders.items():
+        # HMAC-SHA256 from the key's blocks, which are the same in every row
+        part_key = sha256(outer[0].as_py() + sha256(inner[0].as_py() + part.encode()).digest()).digest()
+        tags += _tags(part_key, [numbers[i] for i in held])
+    tags = np.frombuffer(b"".join(tags), "<i8")
+    at = np.fromiter(chain.from_iterable(holders.values()), "int32", len(tags))
+    ends = np.append(0, np.cumsum(np.bincount(at, minlength=len(row))))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tags[np.lexsort((tags, at))]))
+
+
+def _part_found(part_keys: Sequence[bytes]) -> Callable[..., Column]:
+    """Function of an entry's row and tag: position of the key that gives the tag, NULL if none does."""
+
+    @F.arrow_udf(IntegerType())
+    def position(row: pa.Array, tag: pa.Array) -> pa.Array:
+        row, tag = row.to_numpy(), tag.to_numpy()
+        first = np.append(True, row[1:] != row[:-1])[: len(row)]  # a row's entries are stored together
+        numbers = [n.tobytes() for n in row[first].astype("<i8")]
+        found = np.full(len(tag), -1, "int32")
+        for i, key in enumerate(part_keys):
+            tags = np.frombuffer(b"".join(_tags(key, numbers)), "<i8")
+            found[tags[np.cumsum(first) - 1] == tag] = i
+        return pa.array(found, mask=found < 0)
+
+    return position
 
 
 @F.pandas_udf(BooleanType())
@@ -117,34 +160,30 @@ def write_text_searchable(table: DataFrame, path: str, id_column: str, columns:
     """Encrypt text columns and write an index of their parts.
 
     The index has one entry per row and part of three characters. An entry's
-    tag covers the part and a running number, so no two tags are equal and the
-    index doesn't even show how frequent a part is. How far the numbers run is
-    stored encrypted. ``id_column`` is unique; ``tag_key`` is the sub-key for
+    tag covers the part and the row, so a part has another tag in every row and
+    the index doesn't even show how frequent it is. Each row's entries depend on
+    that row alone. ``id_column`` is unique; ``tag_key`` is the sub-key for
     :data:`TEXT_LABEL`.
     """
     table.withColumns({c: seal(c, key["dek"], key["aad"]) for c in columns}).write.parquet(f"{path}/cells")
-    parts = F.array_distinct(F.flatten(F.array(*[F.coalesce(_grams_of(c), F.array().cast("array<string>")) for c in columns])))
-    entries = table.select(F.col(id_column).alias("id"), F.explode(parts).alias("gram"))
-    entries = entries.withColumn("strand", F.pmod(F.xxhash64("id"), F.lit(STRANDS)))
-    number = F.row_number().over(Window.partitionBy("gram", "strand").orderBy("id"))
-    entries.select("id", _tag(tag_key, F.col("gram"), F.col("strand"), number).alias("tag")).write.parquet(f"{path}/entries")
-    lengths = entries.groupBy("gram", "strand").agg(F.count("*").alias("n"))
-    lengths = lengths.select(_tag(tag_key, F.col("gram"), F.col("strand")).alias("tag"), seal("n", key["dek"], key["aad"]).alias("entries"))
-    lengths.write.parquet(f"{path}/lengths")
+    tags = _entry_tags(F.xxhash64(id_column), tag_key["inner"], tag_key["outer"], *columns)
+    table.select(F.col(id_column).alias("id"), F.explode(tags).alias("tag")).write.parquet(f"{path}/entries")
 
 
 def text_candidates(spark: SparkSession, path: str, fragments: Iterable[str], key: Column, tag_key: Column) -> DataFrame:
-    """``fragment`` and ``id`` of all rows that hold every indexed part of a fragment."""
-    wanted = [(f, g, len(grams(folded(f)))) for f in sorted(set(fragments)) for g in grams(folded(f))]
-    wanted = spark.createDataFrame(wanted, "fragment string, gram string, n_grams int")
-    strands = wanted.withColumn("strand", F.explode(F.sequence(F.lit(0), F.lit(STRANDS - 1))))
-    strands = strands.withColumn("tag", _tag(tag_key, F.col("gram"), F.col("strand")))
-    lengths = spark.read.parquet(f"{path}/lengths").join(F.broadcast(strands), "tag")
-    n = open_cell("entries", key["dek"], key["aad"]).cast("int")
-    numbered = lengths.select("fragment", "gram", "n_grams", "strand", F.explode(F.sequence(F.lit(1), n)).alias("number"))
-    tags = numbered.select("fragment", "n_grams", _tag(tag_key, F.col("gram"), F.col("strand"), F.col("number")).alias("tag"))
-    found = spark.read.parquet(f"{path}/entries").join(tags, "tag").groupBy("fragment", "id").agg(F.count("*").alias("n"), F.first("n_grams").alias("n_grams"))
-    return found.where("n = n_grams").select("fragment", "id")
+    """``fragment`` and ``id`` of all rows that hold every indexed part of a fragment.
+
+    Nothing is decrypted: of the two keys that a search takes, only ``tag_key`` is used.
+    """
+    parts = {f: grams(folded(f)) for f in set(fragments)}
+    names = sorted(set().union(*parts.values()))
+    numbered = spark.createDataFrame(list(enumerate(names)), "part int, name string")
+    part_keys = [bytes(r[1]) for r in sorted(numbered.select("part", hmac_sha256(tag_key, F.col("name"))).collect())]  # a few for each fragment
+    wanted = spark.createDataFrame([(f, names.index(p), len(parts[f])) for f in parts for p in parts[f]], "fragment string, part int, n_parts int")
+    entries = spark.read.parquet(f"{path}/entries")
+    found = entries.select("id", _part_found(part_keys)(F.xxhash64("id"), "tag").alias("part")).where("part IS NOT NULL")
+    found = found.join(F.broadcast(wanted), "part").groupBy("fragment", "id", "n_parts").agg(F.countDistinct("part").alias("n"))
+    return found.where("n = n_parts").select("fragment", "id")
 
 
 def search_text(
